@@ -26,7 +26,7 @@ from orderlens.functions import (
     strip_outer,
     year_month,
 )
-from orderlens.operators.medians import COUNT, VALUE, median_from_histogram
+from orderlens.operators.medians import group_and_global_medians, value_histogram
 
 CLEAN_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "region", "signup_date", "is_valid_email"]
 CLEAN_ORDER_COLUMNS = [
@@ -170,29 +170,6 @@ def typed_orders(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataF
     )
 
 
-def _fill_tables(
-    typed: DataFrame, keep_ungrouped: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Per-product medians and the one-row global median of the product-filled amounts."""
-    hist = typed.groupBy("product", F.col("amount").alias(VALUE)).agg(
-        F.count(F.lit(1)).alias(COUNT)
-    )
-    present = hist.where(F.col(VALUE).isNotNull())
-    product_median = median_from_histogram(
-        present.where(F.col("product").isNotNull()), ["product"], "product_median"
-    )
-    missing = hist.where(F.col(VALUE).isNull()).groupBy("product").agg(F.sum(COUNT).alias("_missing"))
-    filled = (
-        missing.where(F.col("product").isNotNull())
-        .join(product_median, "product")
-        .select(F.col("product_median").alias(VALUE), F.col("_missing").alias(COUNT))
-    )
-    kept = present if keep_ungrouped else present.where(F.col("product").isNotNull())
-    after_fill = kept.select(VALUE, COUNT).unionByName(filled)
-    global_median = median_from_histogram(after_fill, [], "global_median")
-    return product_median, global_median
-
-
 def impute_amounts(
     typed: DataFrame,
     keep_ungrouped: bool = False,
@@ -208,21 +185,23 @@ def impute_amounts(
     Rows that keep their amount never take part in a join: only rows to fill
     are joined to the per-product medians, so the fact table is not shuffled.
     """
-    product_median, global_median = _fill_tables(typed, keep_ungrouped)
+    hist = value_histogram(typed, "amount", ["product"])
+    product_median, _, global_median = group_and_global_medians(hist, "product", keep_ungrouped)
     ungrouped = F.col("product").isNull() & F.lit(not keep_ungrouped)
     needs_fill = F.col("amount").isNull() | ungrouped
     keep = typed.where(~needs_fill)
-    fill = typed.where(needs_fill).join(product_median, "product", "left")
-    fill_value = F.col("product_median")
+    pm = product_median.select(F.col("product").alias("_p"), "group_median")
+    fill = typed.where(needs_fill)
+    fill = fill.join(pm, fill["product"].eqNullSafe(pm["_p"]), "left")
+    value = F.when(
+        ~ungrouped,
+        F.coalesce(F.col("amount"), F.when(F.col("product").isNotNull(), F.col("group_median"))),
+    )
     if use_global:
         # One row by construction, so broadcasting it is safe.
         fill = fill.crossJoin(F.broadcast(global_median))
-        fill_value = F.coalesce(fill_value, F.col("global_median"))
-    fill = fill.withColumn(
-        "amount",
-        F.when(ungrouped, F.col("global_median") if use_global else F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.col("amount"), fill_value)),
-    )
+        value = F.coalesce(value, F.col("global_median"))
+    fill = fill.withColumn("amount", value)
     return keep.unionByName(fill.select(*typed.columns))
 
 

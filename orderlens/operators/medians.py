@@ -11,8 +11,13 @@ with map-side partial aggregation:
 2. Only the distinct values of those buckets are ranked, again per group,
    to pick the middle values exactly.
 
-Per-task work is bounded by the number of buckets and the distinct values of
-one bucket, not by group size.
+Per-task work is bounded by the number of buckets of a group and the distinct
+values of one bucket, not by group size.
+
+All consumers read the same histogram.  Joins are null-safe and conditions
+are applied inside aggregates rather than as filters on grouping keys, so the
+optimizer adds no filter below the histogram and Spark reuses its exchange
+instead of recomputing it for every consumer.
 """
 
 from __future__ import annotations
@@ -24,82 +29,146 @@ from pyspark.sql import functions as F
 
 VALUE = "_v"
 COUNT = "_n"
+BUCKET = ["_b1", "_b2", "_b3"]
 
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-null, non-NaN values of ``value`` per ``by`` group with their counts."""
-    v = F.col(value)
-    return (
-        df.where(v.isNotNull() & ~F.isnan(v))
-        .groupBy(*by, v.alias(VALUE))
-        .agg(F.count(F.lit(1)).alias(COUNT))
+    """Counts of each (``by``..., value) combination, null values included, with buckets."""
+    return with_buckets(
+        df.groupBy(*by, F.col(value).alias(VALUE)).agg(F.count(F.lit(1)).alias(COUNT))
     )
 
 
-def _bucket_columns(v: Column) -> list[Column]:
-    """Three integers whose lexicographic order never contradicts the order of ``v``."""
+def with_buckets(hist: DataFrame) -> DataFrame:
+    """``hist`` with three integer bucket columns whose order never contradicts the value order.
+
+    NaN and null values get null buckets and are ignored by the medians.
+    """
+    v = F.when(~F.isnan(F.col(VALUE)), F.col(VALUE))
     a = F.abs(v)
     sign = F.signum(v).cast("int")
     decade = F.when(a > 0, F.floor(F.log10(a)))
     lead = F.floor(a / F.pow(F.lit(10.0), decade - 3))
-    return [
+    return hist.select(
+        "*",
         sign.alias("_b1"),
-        F.when(sign < 0, -decade).when(sign > 0, decade).otherwise(F.lit(0)).alias("_b2"),
-        F.when(sign < 0, -lead).when(sign > 0, lead).otherwise(F.lit(0)).alias("_b3"),
-    ]
+        F.when(sign < 0, -decade).when(sign > 0, decade).when(sign == 0, F.lit(0)).alias("_b2"),
+        F.when(sign < 0, -lead).when(sign > 0, lead).when(sign == 0, F.lit(0)).alias("_b3"),
+    )
 
 
-_BUCKET = ["_b1", "_b2", "_b3"]
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
 
 
-def median_from_histogram(hist: DataFrame, by: Sequence[str] = (), out: str = "median") -> DataFrame:
-    """Exact median per ``by`` group of a histogram with columns ``_v`` and ``_n``.
+def _covers(start: Column, end: Column, rank: Column) -> Column:
+    return (start < rank) & (end >= rank)
 
-    For an even count the median is the mean of the two middle values, as
-    ``(a + b) / 2``.  Groups with no values get no row.
-    """
-    by = list(by)
-    hb = hist.select(*by, VALUE, COUNT, *_bucket_columns(F.col(VALUE)))
 
-    buckets = hb.groupBy(*by, *_BUCKET).agg(F.sum(COUNT).alias("_bn"))
-    running = Window.partitionBy(*by).orderBy(*_BUCKET).rowsBetween(
+def _middle_buckets(bucket_counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Buckets holding the lower and upper middle ranks of each group.
+
+    ``bucket_counts`` has ``by``, the bucket columns and ``_bn``; rows with a
+    null bucket (null values) carry no count toward the ranks.
+    """
+    counted = F.when(F.col("_b1").isNotNull(), F.col("_bn"))
+    running = Window.partitionBy(*by).orderBy(*BUCKET).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy(*by)
-    buckets = (
-        buckets.withColumn("_end", F.sum("_bn").over(running))
-        .withColumn("_total", F.sum("_bn").over(whole))
-        .withColumn("_start", F.col("_end") - F.col("_bn"))
+    ranked = (
+        bucket_counts.withColumn("_end", F.sum(counted).over(running))
+        .withColumn("_total", F.sum(counted).over(Window.partitionBy(*by)))
+        .withColumn("_start", F.col("_end") - counted)
         .withColumn("_lo", F.floor((F.col("_total") + 1) / 2))
         .withColumn("_hi", F.floor(F.col("_total") / 2) + 1)
     )
-
-    def covers(start: Column, end: Column, rank: str) -> Column:
-        return (start < F.col(rank)) & (end >= F.col(rank))
-
-    chosen = buckets.where(
-        covers(F.col("_start"), F.col("_end"), "_lo") | covers(F.col("_start"), F.col("_end"), "_hi")
-    ).select(*by, *_BUCKET, "_start", "_lo", "_hi")
-
-    within = Window.partitionBy(*by, *_BUCKET).orderBy(VALUE).rowsBetween(
+    return ranked.where(
+        _covers(F.col("_start"), F.col("_end"), F.col("_lo"))
+        | _covers(F.col("_start"), F.col("_end"), F.col("_hi"))
+    ).select(*by, *BUCKET, "_start", "_lo", "_hi")
+
+
+def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: str) -> DataFrame:
+    """Mean of the lower and upper middle values, ranking only the chosen buckets' values."""
+    keys = [*by, *BUCKET]
+    c = chosen.select(*[F.col(k).alias(f"_c{k}") for k in keys], "_start", "_lo", "_hi")
+    cond = None
+    for k in keys:
+        e = values[k].eqNullSafe(c[f"_c{k}"])
+        cond = e if cond is None else cond & e
+    joined = values.join(c, cond, "inner").select(*keys, VALUE, COUNT, "_start", "_lo", "_hi")
+    within = Window.partitionBy(*keys).orderBy(VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = (
-        hb.join(chosen, on=[*by, *_BUCKET], how="inner")
-        .withColumn("_vend", F.col("_start") + F.sum(COUNT).over(within))
-        .withColumn("_vstart", F.col("_vend") - F.col(COUNT))
-    )
-    return ranked.groupBy(*by).agg(
-        (
-            (
-                F.max(F.when(covers(F.col("_vstart"), F.col("_vend"), "_lo"), F.col(VALUE)))
-                + F.max(F.when(covers(F.col("_vstart"), F.col("_vend"), "_hi"), F.col(VALUE)))
-            )
-            / 2
-        ).alias(out)
+    ranked = joined.withColumn("_vend", F.col("_start") + F.sum(COUNT).over(within)).withColumn(
+        "_vstart", F.col("_vend") - F.col(COUNT)
     )
+    lo = F.max(F.when(_covers(F.col("_vstart"), F.col("_vend"), F.col("_lo")), F.col(VALUE)))
+    hi = F.max(F.when(_covers(F.col("_vstart"), F.col("_vend"), F.col("_hi")), F.col(VALUE)))
+    return ranked.groupBy(*by).agg(((lo + hi) / 2).alias(out))
+
+
+def median_from_histogram(hist: DataFrame, by: Sequence[str] = (), out: str = "median") -> DataFrame:
+    """Exact median per ``by`` group of a bucketed histogram (see :func:`value_histogram`).
+
+    For an even count the median is the mean of the two middle values, as
+    ``(a + b) / 2``.  Groups without values get no row (or, with no ``by``,
+    one row holding null).
+    """
+    by = list(by)
+    counts = hist.groupBy(*by, *BUCKET).agg(F.sum(COUNT).alias("_bn"))
+    chosen = _middle_buckets(counts, by)
+    return _pick_middle(hist, chosen, by, out)
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``by`` group (a one-row table when ``by`` is empty)."""
+    # Without ``by`` the final aggregate is global, so there is always one row.
     return median_from_histogram(value_histogram(df, value, by), by, out)
+
+
+def group_and_global_medians(
+    hist: DataFrame, group: str, keep_ungrouped: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-group medians, per-group missing counts and the one-row median after the group fill.
+
+    The per-group table may hold a row for the null group; callers ignore it.
+
+    ``hist`` is a bucketed histogram over (group, value) that includes null
+    values (their count is the group's number of missing values).  The global
+    median covers every present value of a non-null group (or of every row
+    with ``keep_ungrouped``) plus, for each group with a median, its median
+    counted once per missing value.
+    """
+    counts = hist.groupBy(group, *BUCKET).agg(F.sum(COUNT).alias("_bn"))
+    group_median = _pick_middle(hist, _middle_buckets(counts, [group]), [group], "group_median")
+
+    # A null group is no group: its missing values are filled from the global
+    # median, so they add no fill values here.
+    missing = counts.groupBy(group).agg(
+        F.sum(F.when(F.col("_b1").isNull() & F.col(group).isNotNull(), F.col("_bn"))).alias("_missing")
+    )
+    gm = group_median.select(F.col(group).alias("_g"), "group_median")
+    fills = with_buckets(
+        missing.join(gm, missing[group].eqNullSafe(gm["_g"]), "inner").select(
+            F.col("group_median").alias(VALUE), F.col("_missing").alias(COUNT)
+        )
+    ).select(VALUE, COUNT, *BUCKET)
+
+    in_global = F.lit(True) if keep_ungrouped else F.col(group).isNotNull()
+    global_counts = counts.groupBy(*BUCKET).agg(
+        F.sum(F.when(in_global & F.col("_b1").isNotNull(), F.col("_bn"))).alias("_bn")
+    ).unionByName(
+        fills.groupBy(*BUCKET).agg(F.sum(F.when(F.col(COUNT) > 0, F.col(COUNT))).alias("_bn"))
+    ).groupBy(*BUCKET).agg(F.sum("_bn").alias("_bn"))
+    chosen = _middle_buckets(global_counts, [])
+    global_values = hist.select(
+        VALUE, F.when(in_global, F.col(COUNT)).alias(COUNT), *BUCKET
+    ).unionByName(fills)
+    # A global aggregate: exactly one row, null when there are no values.
+    global_median = _pick_middle(global_values, chosen, [], "global_median")
+    return group_median, missing, global_median
