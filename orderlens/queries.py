@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderlens import functions as fx
 from orderlens.operators import churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
-from orderlens.sources import tables
+from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from orderlens.sources import landing, tables
 
 
 # --- column cleaning -------------------------------------------------------
@@ -308,3 +309,49 @@ def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard as JSON records."""
     return dashboard.json_records(top_customers(spark, data_dir))
+
+
+# --- landed files ----------------------------------------------------------
+
+
+def _landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.landing_files(spark, data_dir), tables.landing_lines(spark, data_dir)
+
+
+def input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per landed file."""
+    return landing.input_guard(*_landing(spark, data_dir))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every landed order file, parsed by its header."""
+    return landing.csv_scan(*_landing(spark, data_dir), kind="orders")
+
+
+def _accepted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    files, lines = _landing(spark, data_dir)
+    return landing.ingest_lines(landing.accepted_files(files, lines), lines, kind)[0]
+
+
+def landed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted order rows of all landed files (re-deliveries once, bad lines quarantined)."""
+    return _accepted(spark, data_dir, "orders")
+
+
+def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers over the extract and every accepted landed customer row."""
+    landed = _accepted(spark, data_dir, "customers").select(*CUSTOMER_COLUMNS)
+    raw = tables.raw_customers(spark, data_dir).select(*CUSTOMER_COLUMNS)
+    return cleaning.clean_customers(raw.unionByName(landed))
+
+
+def incremental_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders over the extract and every accepted landed order row."""
+    landed = _accepted(spark, data_dir, "orders").select(*ORDER_COLUMNS)
+    raw = tables.raw_orders(spark, data_dir).select(*ORDER_COLUMNS)
+    return cleaning.clean_orders(raw.unionByName(landed))
+
+
+def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: verdict, re-delivery and line and row quality counts."""
+    return landing.file_quality(*_landing(spark, data_dir))

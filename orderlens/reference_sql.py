@@ -314,3 +314,114 @@ SELECT (SELECT COALESCE(sum(total_revenue), 0) FROM monthly) AS total_revenue,
 MONTH_BOUNDS_SQL = _with(ENRICHED_CTE, """
 SELECT COALESCE(min(order_year_month), '') AS min_month, COALESCE(max(order_year_month), '') AS max_month
 FROM monthly""")
+
+
+# --- landed files ------------------------------------------------------------
+
+_ORDER_HEADER = "order_id,customer_id,product,amount,order_date,status"
+_CUSTOMER_HEADER = "customer_id,name,email,region,signup_date"
+
+LANDING_CTE = f"""
+landed_lines AS (
+  SELECT file_id, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM landing_lines
+),
+landed_per_file AS (
+  SELECT file_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE line_no > 1 AND text <> '') AS data_lines,
+         max(CASE WHEN line_no = 1 THEN text END) AS header,
+         string_agg(line, chr(1) ORDER BY line_no) AS body
+  FROM landed_lines GROUP BY file_id
+),
+landed_summary AS (
+  SELECT f.file_id, f.file_name, f.received_at, p.header, p.body,
+         CASE WHEN p.header = '{_ORDER_HEADER}' THEN 'orders'
+              WHEN p.header = '{_CUSTOMER_HEADER}' THEN 'customers' END AS kind,
+         CAST(COALESCE(p.n_lines, 0) AS BIGINT) AS n_lines,
+         CAST(COALESCE(p.data_lines, 0) AS BIGINT) AS data_lines,
+         CASE WHEN COALESCE(p.n_lines, 0) = 0 THEN 'zero_byte'
+              WHEN COALESCE(p.data_lines, 0) = 0 THEN 'header_only' ELSE 'ok' END AS verdict
+  FROM landing_files f LEFT JOIN landed_per_file p USING (file_id)
+),
+landed_marked AS (
+  SELECT s.*, s.verdict = 'ok' AND EXISTS (
+      SELECT 1 FROM landed_summary e
+      WHERE e.verdict = 'ok' AND e.body = s.body
+        AND (e.received_at < s.received_at OR (e.received_at = s.received_at AND e.file_id < s.file_id))
+    ) AS resend
+  FROM landed_summary s
+),
+landed_parsed AS (
+  SELECT l.file_id, l.line_no, l.line, m.kind, m.verdict, m.resend,
+         list_transform(
+           regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                     THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+  FROM landed_lines l JOIN landed_marked m USING (file_id)
+  WHERE l.line_no > 1 AND l.text <> '' AND l.text <> m.header
+),
+landed_orders AS (
+  SELECT file_id, line_no, resend, verdict, len(fields) AS n_fields,
+         {_m('fields[1]')} AS order_id, {_m('fields[2]')} AS customer_id, {_m('fields[3]')} AS product,
+         {_m('fields[4]')} AS amount, {_m('fields[5]')} AS order_date, {_m('fields[6]')} AS status
+  FROM landed_parsed WHERE kind = 'orders'
+),
+landed_customers AS (
+  SELECT file_id, line_no, resend, verdict, len(fields) AS n_fields,
+         {_m('fields[1]')} AS customer_id, {_m('fields[2]')} AS name, {_m('fields[3]')} AS email,
+         {_m('fields[4]')} AS region, {_m('fields[5]')} AS signup_date
+  FROM landed_parsed WHERE kind = 'customers'
+),
+accepted_orders AS (
+  SELECT file_id, line_no, order_id, customer_id, product, amount, order_date, status
+  FROM landed_orders WHERE verdict = 'ok' AND NOT resend AND n_fields <= 6
+),
+accepted_customers AS (
+  SELECT file_id, line_no, customer_id, name, email, region, signup_date
+  FROM landed_customers WHERE verdict = 'ok' AND NOT resend AND n_fields <= 5
+)"""
+
+INPUT_GUARD_SQL = _with(LANDING_CTE, "SELECT file_id, file_name, verdict, data_lines FROM landed_summary")
+
+CSV_SCAN_SQL = _with(LANDING_CTE, """
+SELECT file_id, line_no, order_id, customer_id, product, amount, order_date, status
+FROM landed_orders WHERE n_fields <= 6""")
+
+LANDED_FILE_INGEST_SQL = _with(LANDING_CTE, "SELECT * FROM accepted_orders")
+
+CUSTOMER_DIMENSION_UPSERT_SQL = _with(
+    LANDING_CTE + ",\nall_customers AS (SELECT customer_id, name, email, region, signup_date FROM customers_raw"
+    " UNION ALL SELECT customer_id, name, email, region, signup_date FROM accepted_customers),"
+    + CLEAN_CUSTOMERS_CTE.replace("FROM customers_raw", "FROM all_customers"),
+    "SELECT * FROM customers_clean",
+)
+
+INCREMENTAL_ORDER_REFRESH_SQL = _with(
+    LANDING_CTE + ",\nall_orders AS (SELECT order_id, customer_id, product, amount, order_date, status"
+    " FROM orders_raw UNION ALL SELECT order_id, customer_id, product, amount, order_date, status"
+    " FROM accepted_orders)," + CLEAN_ORDERS_CTE.replace("FROM orders_raw", "FROM all_orders"),
+    "SELECT * FROM orders_clean",
+)
+
+FILE_QUALITY_SQL = _with(LANDING_CTE, f"""
+SELECT s.file_id, s.verdict, s.resend,
+  CAST((SELECT count(*) FROM landed_lines l WHERE l.file_id = s.file_id AND l.line_no > 1 AND l.text = '') AS BIGINT)
+    AS blank_lines,
+  CAST((SELECT count(*) FROM landed_lines l WHERE l.file_id = s.file_id AND l.line_no > 1 AND l.text <> ''
+        AND l.text = s.header) AS BIGINT) AS header_repeats,
+  CAST((SELECT count(*) FROM landed_parsed p WHERE p.file_id = s.file_id
+        AND len(p.fields) > CASE p.kind WHEN 'orders' THEN 6 WHEN 'customers' THEN 5 END) AS BIGINT) AS quarantined,
+  CAST(CASE WHEN s.verdict = 'ok' AND NOT s.resend AND s.kind IS NOT NULL THEN
+    (SELECT count(*) FROM landed_parsed p WHERE p.file_id = s.file_id
+       AND len(p.fields) <= CASE p.kind WHEN 'orders' THEN 6 ELSE 5 END) ELSE 0 END AS BIGINT) AS accepted,
+  CAST((SELECT count(*) FROM accepted_orders a WHERE a.file_id = s.file_id
+        AND a.order_id IS NULL AND a.customer_id IS NULL) AS BIGINT) AS unidentified,
+  CAST((SELECT count(*) FROM accepted_orders a WHERE a.file_id = s.file_id
+        AND NOT (a.order_id IS NULL AND a.customer_id IS NULL)
+        AND a.order_date IS NOT NULL AND {_date('a.order_date')} IS NULL) AS BIGINT) AS bad_dates,
+  CAST((SELECT count(*) FROM accepted_orders a WHERE a.file_id = s.file_id
+        AND NOT (a.order_id IS NULL AND a.customer_id IS NULL)
+        AND a.amount IS NOT NULL AND {_amount('a.amount')} IS NULL) AS BIGINT) AS bad_amounts,
+  CAST((SELECT count(*) FROM accepted_orders a WHERE a.file_id = s.file_id
+        AND NOT (a.order_id IS NULL AND a.customer_id IS NULL)
+        AND a.status IS NOT NULL AND {_status('a.status')} IS NULL) AS BIGINT) AS unknown_status
+FROM landed_marked s""")
