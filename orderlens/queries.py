@@ -15,7 +15,8 @@ from orderlens import functions as fx
 from orderlens.operators import churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
 from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from orderlens.sources import landing, tables
+from orderlens.plans import jobs, store
+from orderlens.sources import csv_files, landing, tables
 
 
 # --- column cleaning -------------------------------------------------------
@@ -355,3 +356,73 @@ def incremental_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: verdict, re-delivery and line and row quality counts."""
     return landing.file_quality(*_landing(spark, data_dir))
+
+
+# --- jobs ------------------------------------------------------------------
+
+
+def cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job into a fresh workspace; the committed cleaned orders."""
+    root = store.new_workspace(spark, "cleaning")
+    run = jobs.cleaning_job(
+        spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir), root
+    )
+    return store.read_table(spark, root, run, jobs.ORDERS)
+
+
+def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, then report into a fresh workspace; one summary row per written report."""
+    cleaned = store.new_workspace(spark, "cleaning")
+    jobs.cleaning_job(spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir), cleaned)
+    root = store.new_workspace(spark, "analysis")
+    run = jobs.analysis_job(spark, cleaned, tables.products(spark, data_dir), root)
+    return jobs.report_summary(spark, root, run)
+
+
+def _nightly(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = store.new_workspace(spark, "nightly")
+    run = jobs.nightly_refresh(
+        spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir),
+        tables.products(spark, data_dir), root,
+    )
+    return root, run
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh; the headline totals over the freshly written reports."""
+    root, run = _nightly(spark, data_dir)
+    return store.read_table(spark, root, run, "kpi_totals")
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh; the published (report, record) rows."""
+    root, run = _nightly(spark, data_dir)
+    return store.read_table(spark, root, run, "dashboard_records")
+
+
+def quality_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and audit; the written data-quality table."""
+    root = store.new_workspace(spark, "quality")
+    run = jobs.quality_audit_job(
+        spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir),
+        tables.products(spark, data_dir), root,
+    )
+    return store.read_table(spark, root, run, "quality_audit")
+
+
+def report_lookup(spark: SparkSession, data_dir: str, name: str = "regional_analysis") -> DataFrame:
+    """Clean and report, then serve one stored report by name."""
+    cleaned = store.new_workspace(spark, "cleaning")
+    jobs.cleaning_job(spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir), cleaned)
+    root = store.new_workspace(spark, "analysis")
+    jobs.analysis_job(spark, cleaned, tables.products(spark, data_dir), root)
+    return jobs.report_lookup(spark, root, name)
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the leaderboard as CSV (twice, replacing) and read it back with its types."""
+    top = top_customers(spark, data_dir)
+    path = store.new_workspace(spark, "csv") + "/top_customers"
+    csv_files.write_report_csv(top, path)
+    csv_files.write_report_csv(top, path)
+    return csv_files.read_report_csv(spark, path, top.schema)
