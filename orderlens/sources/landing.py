@@ -216,7 +216,11 @@ def file_quality(files: DataFrame, lines: DataFrame) -> DataFrame:
     rows missing both ids, and bad_dates, bad_amounts and unknown_status count
     kept rows whose non-missing date, amount or status text does not parse.
     """
-    summary = accepted_files(files, lines)
+    return file_quality_of(accepted_files(files, lines), lines)
+
+
+def file_quality_of(summary: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`file_quality` for a summary already marked with ``resend``."""
     counts = file_quality_counts(summary, lines)
     ingested = (F.col("verdict") == "ok") & ~F.col("resend") & F.col("kind").isNotNull()
 
