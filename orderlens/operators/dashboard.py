@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import money_sum
+
 SORT_KEYS = ("name", "region", "total_spend", "churned")
 
 
@@ -60,7 +62,7 @@ def leaderboard_sort(top: DataFrame, sort_key: str = "total_spend", direction: s
 
 def kpi_totals(monthly: DataFrame, regional: DataFrame, category: DataFrame) -> DataFrame:
     """Headline totals taken from the reports themselves; empty reports give 0."""
-    revenue = monthly.agg(F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"))
+    revenue = monthly.agg(money_sum("total_revenue").alias("total_revenue"))
     region = regional.agg(
         F.coalesce(F.sum("num_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
         F.coalesce(F.sum("num_orders"), F.lit(0)).cast("bigint").alias("total_orders"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
 from orderlens.functions import email_is_valid, is_missing, parse_date
+from orderlens.functions.money import money_sum
 from orderlens.operators.cleaning import (
     customers_before_dedup,
     dedup_latest,
@@ -184,13 +185,13 @@ def report_totals_reconciliation(completed: DataFrame) -> DataFrame:
         "all": F.lit(True),
     }
     amount = F.col("amount")
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("_revenue")]
+    aggs = []
     for name, cond in keys.items():
         aggs += [
             F.count_if(cond).alias(f"{name}_rows"),
-            F.coalesce(F.sum(F.when(cond, amount)), F.lit(0.0)).alias(f"{name}_revenue"),
+            money_sum(F.when(cond, amount)).alias(f"{name}_revenue"),
             F.count_if(~cond).alias(f"{name}_lost_rows"),
-            F.coalesce(F.sum(F.when(~cond, amount)), F.lit(0.0)).alias(f"{name}_lost_revenue"),
+            money_sum(F.when(~cond, amount)).alias(f"{name}_lost_revenue"),
         ]
     row = completed.agg(*aggs)
     return row.select(F.inline(F.array(*[

@@ -11,11 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import CHURN_DAYS, TOP_K
-
-
-def money_sum(c: str) -> F.Column:
-    """Sum of a money column; 0 instead of null over no values."""
-    return F.coalesce(F.sum(c), F.lit(0.0))
+from orderlens.functions.money import money_sum
 
 
 def monthly_revenue(completed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import REPORT_NAMES, TOP_K
+from orderlens.functions.money import money_sum
 from orderlens.operators import cleaning, dashboard, enrich, quality, reports
 from orderlens.plans import store
 
@@ -88,7 +89,7 @@ def report_summary(spark: SparkSession, root: str, run_id: str) -> DataFrame:
         part = df.agg(
             F.lit(name).alias("report"),
             F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(REPORT_MONEY[name]), F.lit(0.0)).alias("total_revenue"),
+            money_sum(REPORT_MONEY[name]).alias("total_revenue"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -74,6 +74,15 @@ def _name(x: str) -> str:
     return f"NULLIF({_strip(_m(x))}, '')"
 
 
+def _msum(x: str) -> str:
+    """Exact money total: decimal sum converted to double; plain sum if a value overflows; 0 if none."""
+    d = f"TRY_CAST({x} AS DECIMAL(38,6))"
+    return (
+        f"COALESCE(CASE WHEN count(*) FILTER (WHERE ({x}) IS NOT NULL AND {d} IS NULL) > 0 "
+        f"THEN sum({x}) ELSE CAST(sum({d}) AS DOUBLE) END, 0)"
+    )
+
+
 def _median(x: str) -> str:
     """Exact median of x over the group, the mean of the two middle values for an even count."""
     lst = f"list_sort(list({x}) FILTER (WHERE {x} IS NOT NULL))"
@@ -132,7 +141,7 @@ orders_clean AS (
   FROM orders_group_filled CROSS JOIN global_median
 )"""
 
-ENRICHED_CTE = CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE + """,
+ENRICHED_CTE = CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE + f""",
 enriched AS (
   SELECT o.order_id, o.customer_id, o.product, o.amount, o.order_date, o.status, o.order_year_month,
          c.name, c.region, p.product_id, p.product_name, p.category, p.unit_price
@@ -153,27 +162,27 @@ active AS (
   WHERE customer_id IS NOT NULL AND order_date >= cutoff_date
 ),
 spend AS (
-  SELECT customer_id, name, region, COALESCE(sum(amount), 0) AS total_spend
+  SELECT customer_id, name, region, {_msum('amount')} AS total_spend
   FROM completed
   WHERE customer_id IS NOT NULL AND name IS NOT NULL AND region IS NOT NULL
   GROUP BY customer_id, name, region
 ),
 monthly AS (
-  SELECT order_year_month, COALESCE(sum(amount), 0) AS total_revenue
+  SELECT order_year_month, {_msum('amount')} AS total_revenue
   FROM completed WHERE order_year_month IS NOT NULL GROUP BY order_year_month
 ),
 category AS (
-  SELECT category, COALESCE(sum(amount), 0) AS total_revenue,
-         COALESCE(sum(amount), 0) / count(amount) AS avg_order_value,
+  SELECT category, {_msum('amount')} AS total_revenue,
+         {_msum('amount')} / count(amount) AS avg_order_value,
          CAST(count(amount) AS BIGINT) AS num_orders
   FROM completed WHERE category IS NOT NULL GROUP BY category
 ),
 regional AS (
   SELECT region, CAST(count(DISTINCT customer_id) AS BIGINT) AS num_customers,
          CAST(count(order_id) AS BIGINT) AS num_orders,
-         COALESCE(sum(amount), 0) AS total_revenue,
+         {_msum('amount')} AS total_revenue,
          CASE WHEN count(DISTINCT customer_id) > 0
-              THEN COALESCE(sum(amount), 0) / count(DISTINCT customer_id) END AS avg_revenue_per_customer
+              THEN {_msum('amount')} / count(DISTINCT customer_id) END AS avg_revenue_per_customer
   FROM completed WHERE region IS NOT NULL GROUP BY region
 ),
 top AS (
@@ -273,26 +282,28 @@ SELECT order_year_month, buyers, active, buyers - active AS churned FROM (
   FROM month_cutoffs mc)
 ORDER BY order_year_month""")
 
-UNMATCHED_AUDIT_SQL = _with(CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE, """
+_UNMATCHED_BODY = """
 SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM orders_clean o
      LEFT JOIN customers_clean c ON o.customer_id IS NOT DISTINCT FROM c.customer_id
    WHERE c.name IS NULL) AS missing_customers,
   (SELECT CAST(count(*) AS BIGINT) FROM orders_clean o
      LEFT JOIN products p ON o.product IS NOT DISTINCT FROM p.product_name
-   WHERE p.product_name IS NULL) AS missing_products""")
+   WHERE p.product_name IS NULL) AS missing_products"""
+
+UNMATCHED_AUDIT_SQL = _with(CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE, _UNMATCHED_BODY)
 
 UNMATCHED_ORDER_ROWS_SQL = _with(ENRICHED_CTE, """
 SELECT order_id, customer_id, product, status, order_date, amount,
        name IS NULL AS missing_customer, product_name IS NULL AS missing_product
 FROM enriched WHERE name IS NULL OR product_name IS NULL""")
 
-REPORT_TOTALS_RECONCILIATION_SQL = _with(ENRICHED_CTE, """
+REPORT_TOTALS_RECONCILIATION_SQL = _with(ENRICHED_CTE, f"""
 SELECT report,
   CAST(count(*) FILTER (WHERE covered) AS BIGINT) AS covered_rows,
-  COALESCE(sum(amount) FILTER (WHERE covered), 0) AS covered_revenue,
+  {_msum('CASE WHEN covered THEN amount END')} AS covered_revenue,
   CAST(count(*) FILTER (WHERE NOT covered) AS BIGINT) AS lost_rows,
-  COALESCE(sum(amount) FILTER (WHERE NOT covered), 0) AS lost_revenue
+  {_msum('CASE WHEN NOT covered THEN amount END')} AS lost_revenue
 FROM (
   SELECT 'monthly_revenue' AS report, order_year_month IS NOT NULL AS covered, amount FROM completed
   UNION ALL SELECT 'category_performance', category IS NOT NULL, amount FROM completed
@@ -306,8 +317,8 @@ LEADERBOARD_SORT_SQL = _with(ENRICHED_CTE, """
 SELECT CAST(row_number() OVER (ORDER BY lower(region) ASC, total_spend DESC, customer_id ASC) AS INTEGER)
          AS position, customer_id, name, region, total_spend, churned
 FROM top ORDER BY position""")
-KPI_TOTALS_SQL = _with(ENRICHED_CTE, """
-SELECT (SELECT COALESCE(sum(total_revenue), 0) FROM monthly) AS total_revenue,
+KPI_TOTALS_SQL = _with(ENRICHED_CTE, f"""
+SELECT (SELECT {_msum('total_revenue')} FROM monthly) AS total_revenue,
        (SELECT CAST(COALESCE(sum(num_customers), 0) AS BIGINT) FROM regional) AS total_customers,
        (SELECT CAST(COALESCE(sum(num_orders), 0) AS BIGINT) FROM regional) AS total_orders,
        (SELECT CAST(count(*) AS BIGINT) FROM category) AS total_categories""")
@@ -425,3 +436,94 @@ SELECT s.file_id, s.verdict, s.resend,
         AND NOT (a.order_id IS NULL AND a.customer_id IS NULL)
         AND a.status IS NOT NULL AND {_status('a.status')} IS NULL) AS BIGINT) AS unknown_status
 FROM landed_marked s""")
+
+
+# --- cleaning audits and job outputs -----------------------------------------
+
+_CUSTOMER_RAW_COLS = ["customer_id", "name", "email", "region", "signup_date"]
+
+
+def _report_rows(table: str, raw: str, clean: str, cols: list[str], dupes: bool) -> str:
+    dup = "(SELECT count(*) FROM {raw}) - (SELECT count(*) FROM {clean})" if dupes else "0"
+    parts = []
+    for c in cols:
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"CAST((SELECT count(*) FROM {raw}) AS BIGINT) AS rows_before, "
+            f"CAST((SELECT count(*) FROM {clean}) AS BIGINT) AS rows_after, "
+            f"CAST({dup.format(raw=raw, clean=clean)} AS BIGINT) AS duplicates_removed, "
+            f"CAST((SELECT count(*) FROM {raw} WHERE {_missing(c)}) AS BIGINT) AS nulls_before, "
+            f"CAST((SELECT count(*) FROM {clean} WHERE {c} IS NULL) AS BIGINT) AS nulls_after"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+_CLEANING_REPORT_BODY = (
+    _report_rows("customers", "customers_raw", "customers_clean", _CUSTOMER_RAW_COLS, True)
+    + "\nUNION ALL "
+    + _report_rows("orders", "orders_raw", "orders_clean", _RAW_ORDER_COLS, False)
+)
+
+CLEANING_REPORT_SQL = _with(CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE, _CLEANING_REPORT_BODY)
+
+_REGION_FILLED = f"({_missing('region')} OR {_missing(_strip('region'))})"
+
+COUNTER_CTES = CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE + f""",
+customers_flagged AS (
+  SELECT * FROM (
+    SELECT t.*, row_number() OVER (
+      PARTITION BY customer_id
+      ORDER BY signup_date DESC NULLS LAST, name ASC NULLS LAST, email ASC NULLS LAST,
+               region ASC NULLS LAST, region_filled ASC) AS rn
+    FROM (SELECT {_m('customer_id')} AS customer_id, {_name('name')} AS name, {_email('email')} AS email,
+                 {_region('region')} AS region, {_date(_m('signup_date'))} AS signup_date,
+                 {_REGION_FILLED} AS region_filled
+          FROM customers_raw) t)
+  WHERE rn = 1
+),
+counters AS (
+  SELECT 'customers_duplicates_removed' AS metric,
+         CAST((SELECT count(*) FROM customers_raw) - (SELECT count(*) FROM customers_clean) AS BIGINT) AS value
+  UNION ALL SELECT 'customers_invalid_emails',
+         CAST((SELECT count(*) FROM customers_clean WHERE NOT is_valid_email) AS BIGINT)
+  UNION ALL SELECT 'customers_regions_filled',
+         CAST((SELECT count(*) FROM customers_flagged WHERE region_filled) AS BIGINT)
+  UNION ALL SELECT 'customers_unparseable_dates',
+         CAST((SELECT count(*) FROM customers_raw
+               WHERE NOT {_missing('signup_date')} AND {_date('signup_date')} IS NULL) AS BIGINT)
+  UNION ALL SELECT 'orders_dropped',
+         CAST((SELECT count(*) FROM orders_raw WHERE {_missing('order_id')} AND {_missing('customer_id')}) AS BIGINT)
+  UNION ALL SELECT 'orders_amounts_missing',
+         CAST((SELECT count(*) FROM orders_raw WHERE NOT ({_missing('order_id')} AND {_missing('customer_id')})
+               AND {_missing('amount')}) AS BIGINT)
+  UNION ALL SELECT 'orders_unparseable_dates',
+         CAST((SELECT count(*) FROM orders_raw WHERE NOT ({_missing('order_id')} AND {_missing('customer_id')})
+               AND NOT {_missing('order_date')} AND {_date('order_date')} IS NULL) AS BIGINT)
+  UNION ALL SELECT 'orders_duplicates_removed', CAST(0 AS BIGINT)
+)"""
+
+CLEANING_COUNTERS_SQL = _with(COUNTER_CTES, "SELECT * FROM counters")
+
+CLEANING_JOB_SQL = CLEAN_ORDERS_SQL
+REPORT_LOOKUP_SQL = REGIONAL_ANALYSIS_SQL
+CSV_SINK_SQL = TOP_CUSTOMERS_SQL
+NIGHTLY_REFRESH_SQL = KPI_TOTALS_SQL
+
+ANALYSIS_JOB_SQL = _with(ENRICHED_CTE, f"""
+SELECT 'monthly_revenue' AS report, CAST(count(*) AS BIGINT) AS row_count,
+       {_msum('total_revenue')} AS total_revenue FROM monthly
+UNION ALL SELECT 'top_customers', CAST(count(*) AS BIGINT), {_msum('total_spend')} FROM top
+UNION ALL SELECT 'category_performance', CAST(count(*) AS BIGINT), {_msum('total_revenue')} FROM category
+UNION ALL SELECT 'regional_analysis', CAST(count(*) AS BIGINT), {_msum('total_revenue')} FROM regional""")
+
+QUALITY_AUDIT_JOB_SQL = _with(COUNTER_CTES + f""",
+report AS ({_CLEANING_REPORT_BODY}),
+unmatched AS ({_UNMATCHED_BODY})""", """
+SELECT 'counter' AS scope, CAST(NULL AS VARCHAR) AS column_name, metric, value FROM counters
+UNION ALL SELECT table_name, column_name, 'nulls_before', nulls_before FROM report
+UNION ALL SELECT table_name, column_name, 'nulls_after', nulls_after FROM report WHERE nulls_after IS NOT NULL
+UNION ALL SELECT DISTINCT table_name, CAST(NULL AS VARCHAR), 'rows_before', rows_before FROM report
+UNION ALL SELECT DISTINCT table_name, CAST(NULL AS VARCHAR), 'rows_after', rows_after FROM report
+UNION ALL SELECT DISTINCT table_name, CAST(NULL AS VARCHAR), 'duplicates_removed', duplicates_removed FROM report
+UNION ALL SELECT 'join', CAST(NULL AS VARCHAR), 'missing_customers', missing_customers FROM unmatched
+UNION ALL SELECT 'join', CAST(NULL AS VARCHAR), 'missing_products', missing_products FROM unmatched""")

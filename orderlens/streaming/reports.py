@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import email_is_valid
+from orderlens.functions.money import money_total
 from orderlens.operators import cleaning, enrich
 from orderlens.plans import store
 from orderlens.sources import landing
@@ -76,7 +77,7 @@ class MonthlyRevenueJob(StreamingJob):
             .where(F.col("order_year_month").isNotNull())
             .groupBy("order_year_month")
             .agg(
-                F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+                money_total("amount").alias("total_revenue"),
                 F.count(F.lit(1)).alias("num_orders"),
             )
         )
@@ -91,7 +92,9 @@ class MonthlyRevenueJob(StreamingJob):
             return self.spark.createDataFrame(
                 [], "order_year_month string, total_revenue double, num_orders bigint"
             )
-        return df.orderBy("order_year_month")
+        return df.select(
+            "order_year_month", F.col("total_revenue").cast("double").alias("total_revenue"), "num_orders"
+        ).orderBy("order_year_month")
 
 
 class CategoryPerformanceJob(StreamingJob):
@@ -103,7 +106,7 @@ class CategoryPerformanceJob(StreamingJob):
             .where(F.col("category").isNotNull())
             .groupBy("category")
             .agg(
-                F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+                money_total("amount").alias("total_revenue"),
                 F.count("amount").alias("num_orders"),
             )
         )
@@ -116,10 +119,11 @@ class CategoryPerformanceJob(StreamingJob):
         df = self.latest("category_state")
         if df is None:
             df = self.spark.createDataFrame([], "category string, total_revenue double, num_orders bigint")
+        revenue = F.col("total_revenue").cast("double")
         return df.select(
             "category",
-            "total_revenue",
-            F.when(F.col("num_orders") > 0, F.col("total_revenue") / F.col("num_orders"))
+            revenue.alias("total_revenue"),
+            F.when(F.col("num_orders") > 0, revenue / F.col("num_orders"))
             .alias("avg_order_value"),
             "num_orders",
         ).orderBy("category")
@@ -150,7 +154,7 @@ class RegionalAnalysisJob(StreamingJob):
         )
         sums = rows.groupBy("region").agg(
             F.count("order_id").alias("num_orders"),
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+            money_total("amount").alias("total_revenue"),
         )
         pairs = rows.where(F.col("customer_id").isNotNull()).select("region", "customer_id").distinct()
         seen = _read_runs(self.spark, self.root, "new_pairs", store.sequence_id(batch_id))
@@ -160,7 +164,7 @@ class RegionalAnalysisJob(StreamingJob):
             "region",
             F.coalesce("num_customers", F.lit(0)).alias("num_customers"),
             F.coalesce("num_orders", F.lit(0)).alias("num_orders"),
-            F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+            F.coalesce("total_revenue", F.lit(0).cast("decimal(38,6)")).alias("total_revenue"),
         )
         merged = _union(self.previous("regional_state", batch_id), delta).groupBy("region").agg(
             F.sum("num_customers").alias("num_customers"),
@@ -175,9 +179,10 @@ class RegionalAnalysisJob(StreamingJob):
             df = self.spark.createDataFrame(
                 [], "region string, num_customers bigint, num_orders bigint, total_revenue double"
             )
+        revenue = F.col("total_revenue").cast("double")
         return df.select(
-            "region", "num_customers", "num_orders", "total_revenue",
-            F.when(F.col("num_customers") > 0, F.col("total_revenue") / F.col("num_customers"))
+            "region", "num_customers", "num_orders", revenue.alias("total_revenue"),
+            F.when(F.col("num_customers") > 0, revenue / F.col("num_customers"))
             .alias("avg_revenue_per_customer"),
         ).orderBy("region")
 
@@ -196,7 +201,7 @@ class KpiTotalsJob(StreamingJob):
         if seen_k is not None:
             categories = categories.join(seen_k, "category", "left_anti")
         sums = rows.agg(
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+            money_total("amount").alias("total_revenue"),
             F.count("order_id").alias("total_orders"),
         )
         delta = sums.crossJoin(customers.agg(F.count(F.lit(1)).alias("total_customers"))).crossJoin(
@@ -218,7 +223,7 @@ class KpiTotalsJob(StreamingJob):
                 "total_revenue double, total_orders bigint, total_customers bigint, total_categories bigint",
             )
         return df.select(
-            F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+            F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
             F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
             F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
             F.coalesce("total_categories", F.lit(0)).cast("bigint").alias("total_categories"),
