@@ -12,7 +12,6 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -28,10 +27,16 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_report_csv` with its column types."""
+    """Read a report written by :func:`write_report_csv` with its column types.
+
+    An unquoted empty field reads as null and a quoted one as empty text: the
+    reader's null marker is a character that never occurs in a field, which
+    the parser reports for unquoted empty fields.
+    """
     return (
         spark.read.schema(schema)
         .options(**_OPTIONS)
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
