@@ -38,14 +38,21 @@ def _write_small(df: DataFrame, root: str, run_id: str, table: str) -> None:
     store.write_table(df.coalesce(1), root, run_id, table)
 
 
+def clean_tables_into(
+    spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str, run_id: str
+) -> None:
+    """Write cleaned customers and orders into a run."""
+    store.write_table(cleaning.clean_customers(raw_customers), root, run_id, CUSTOMERS)
+    store.write_table(cleaning.clean_orders(raw_orders), root, run_id, ORDERS)
+
+
 def clean_into(
     spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str, run_id: str
 ) -> None:
     """Write cleaned customers and orders, the cleaning report and the counters into a run."""
     require_rows(raw_customers, "customer extract")
     require_rows(raw_orders, "order extract")
-    store.write_table(cleaning.clean_customers(raw_customers), root, run_id, CUSTOMERS)
-    store.write_table(cleaning.clean_orders(raw_orders), root, run_id, ORDERS)
+    clean_tables_into(spark, raw_customers, raw_orders, root, run_id)
     customers = store.read_table(spark, root, run_id, CUSTOMERS)
     orders = store.read_table(spark, root, run_id, ORDERS)
     _write_small(

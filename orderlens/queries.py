@@ -139,9 +139,20 @@ def approx_group_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned orders and customers, written once to a fresh workspace, and the catalogue.
+
+    Report queries use the cleaned orders several times (spend, active
+    customers, cutoff); reading them back from a written table runs the
+    cleaning plan once and keeps the report plans short.
+    """
+    root = store.new_workspace(spark, "clean")
+    run = store.new_run_id()
+    jobs.clean_tables_into(
+        spark, tables.raw_customers(spark, data_dir), tables.raw_orders(spark, data_dir), root, run
+    )
     return (
-        cleaning.clean_orders(tables.raw_orders(spark, data_dir)),
-        cleaning.clean_customers(tables.raw_customers(spark, data_dir)),
+        store.read_table(spark, root, run, jobs.ORDERS),
+        store.read_table(spark, root, run, jobs.CUSTOMERS),
         tables.products(spark, data_dir),
     )
 
@@ -153,8 +164,7 @@ def _completed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders with the matching cleaned customer's columns."""
-    orders = cleaning.clean_orders(tables.raw_orders(spark, data_dir))
-    customers = cleaning.clean_customers(tables.raw_customers(spark, data_dir))
+    orders, customers, _ = _clean(spark, data_dir)
     return enrich.join_customers(orders, customers)
 
 
