@@ -15,11 +15,11 @@ from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
 # paragraph separators, narrow no-break space, medium mathematical space,
 # ideographic space) plus the information separators U+001C..U+001F, the set
 # Python's str.strip removes.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,7 @@ def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) ->
 
 def strip_outer(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner text is kept."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

@@ -206,14 +206,23 @@ def impute_amounts(
 
 
 def clean_orders(
-    df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep_ungrouped: bool = False
+    df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep_ungrouped: bool = False,
+    staging: str | None = None,
 ) -> DataFrame:
     """Typed order rows with imputed amounts, canonical statuses and a month key.
 
     Rows missing both ids are dropped; nothing is deduplicated.  Ids and
     product keep their raw text (missing tokens null).
+
+    Imputation reads the typed rows three times (the value histogram, the rows
+    that keep their amount, the rows to fill).  With ``staging`` (a folder in
+    shared storage) the typed rows are written there once and read back, so
+    the raw text is parsed once instead of three times.
     """
     typed = typed_orders(df, tokens)
+    if staging is not None:
+        typed.write.mode("overwrite").parquet(staging)
+        typed = df.sparkSession.read.parquet(staging)
     imputed = impute_amounts(typed, keep_ungrouped=keep_ungrouped)
     return imputed.withColumn("order_year_month", year_month("order_date")).select(
         *CLEAN_ORDER_COLUMNS

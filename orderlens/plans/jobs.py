@@ -43,7 +43,8 @@ def clean_tables_into(
 ) -> None:
     """Write cleaned customers and orders into a run."""
     store.write_table(cleaning.clean_customers(raw_customers), root, run_id, CUSTOMERS)
-    store.write_table(cleaning.clean_orders(raw_orders), root, run_id, ORDERS)
+    staging = store.run_path(root, run_id, "_typed_orders")
+    store.write_table(cleaning.clean_orders(raw_orders, staging=staging), root, run_id, ORDERS)
 
 
 def clean_into(

@@ -109,9 +109,13 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(tables.raw_customers(spark, data_dir))
 
 
+def _staging(spark: SparkSession) -> str:
+    return store.new_workspace(spark, "typed-orders")
+
+
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order table."""
-    return cleaning.clean_orders(tables.raw_orders(spark, data_dir))
+    return cleaning.clean_orders(tables.raw_orders(spark, data_dir), staging=_staging(spark))
 
 
 def impute_group_median(spark: SparkSession, data_dir: str, keep_ungrouped: bool = False) -> DataFrame:
@@ -205,7 +209,7 @@ def approx_regional_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest order date of any status and the churn cutoff."""
-    return reports.churn_cutoff(cleaning.clean_orders(tables.raw_orders(spark, data_dir)))
+    return reports.churn_cutoff(clean_orders(spark, data_dir))
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +260,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_c = tables.raw_customers(spark, data_dir)
     raw_o = tables.raw_orders(spark, data_dir)
     return quality.cleaning_report(
-        raw_c, cleaning.clean_customers(raw_c), raw_o, cleaning.clean_orders(raw_o)
+        raw_c, cleaning.clean_customers(raw_c), raw_o, cleaning.clean_orders(raw_o, staging=_staging(spark))
     )
 
 
@@ -360,7 +364,7 @@ def incremental_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders over the extract and every accepted landed order row."""
     landed = _accepted(spark, data_dir, "orders").select(*ORDER_COLUMNS)
     raw = tables.raw_orders(spark, data_dir).select(*ORDER_COLUMNS)
-    return cleaning.clean_orders(raw.unionByName(landed))
+    return cleaning.clean_orders(raw.unionByName(landed), staging=_staging(spark))
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

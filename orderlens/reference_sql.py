@@ -13,7 +13,7 @@ from __future__ import annotations
 from orderlens.config import MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-# The white space set of orderlens.functions.text.WHITE_SPACE_CLASS in RE2 syntax.
+# The white space set of orderlens.functions.text.WHITE_SPACE as an RE2 character class.
 _WS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
