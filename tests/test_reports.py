@@ -138,3 +138,22 @@ def test_json_records_keep_nulls(spark):
     df = spark.createDataFrame([("C1", None, 1.5, True)], "customer_id string, name string, total_spend double, churned boolean")
     (rec,) = dashboard.json_records(df).collect()
     assert json.loads(rec.record) == {"customer_id": "C1", "name": None, "total_spend": 1.5, "churned": True}
+
+
+def test_report_schemas_match_declared_types(spark):
+    from orderlens import schemas
+    o, c, p = _tables(spark)
+    done = enrich.completed_orders(enrich.enrich_orders(o, c, p))
+    active = reports.active_customers(done, reports.churn_cutoff(o))
+    built = {
+        "monthly_revenue": reports.monthly_revenue(done),
+        "top_customers": reports.top_customers(reports.customer_spend(done), active),
+        "category_performance": reports.category_performance(done),
+        "regional_analysis": reports.regional_analysis(done),
+    }
+    for name, df in built.items():
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [
+            (f.name, f.dataType) for f in schemas.REPORTS[name].fields
+        ], name
+    assert [f.dataType for f in o.schema.fields] == [f.dataType for f in schemas.CLEAN_ORDERS.fields]
+    assert [f.dataType for f in c.schema.fields] == [f.dataType for f in schemas.CLEAN_CUSTOMERS.fields]
