@@ -36,10 +36,7 @@ def impute_amounts_approx(typed: DataFrame, accuracy: int = DEFAULT_ACCURACY) ->
         .select(*typed.columns)
     )
     after_product = keep.unionByName(filled)
-    global_median = after_product.agg(
-        F.percentile_approx("amount", 0.5, accuracy).alias("global_median")
-    )
-    # One row by construction.
-    return after_product.crossJoin(F.broadcast(global_median)).withColumn(
-        "amount", F.coalesce(F.col("amount"), F.col("global_median"))
+    global_median = after_product.agg(F.percentile_approx("amount", 0.5, accuracy)).scalar()
+    return after_product.withColumn(
+        "amount", F.coalesce(F.col("amount"), global_median)
     ).select(*typed.columns)

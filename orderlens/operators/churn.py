@@ -22,14 +22,11 @@ def churn_flags_all_customers(
     joined = customers.select("customer_id").join(
         last, F.col("customer_id").eqNullSafe(F.col("_cid")), "left"
     )
-    # The cutoff table has exactly one row.
-    flagged = joined.crossJoin(F.broadcast(cutoff.select("cutoff_date")))
-    return flagged.select(
+    cutoff_date = cutoff.select(F.max("cutoff_date")).scalar()
+    return joined.select(
         "customer_id",
         "last_completed_date",
-        (~F.coalesce(F.col("last_completed_date") >= F.col("cutoff_date"), F.lit(False))).alias(
-            "churned"
-        ),
+        (~F.coalesce(F.col("last_completed_date") >= cutoff_date, F.lit(False))).alias("churned"),
     )
 
 

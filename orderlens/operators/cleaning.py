@@ -198,9 +198,8 @@ def impute_amounts(
         F.coalesce(F.col("amount"), F.when(F.col("product").isNotNull(), F.col("group_median"))),
     )
     if use_global:
-        # One row by construction, so broadcasting it is safe.
-        fill = fill.crossJoin(F.broadcast(global_median))
-        value = F.coalesce(value, F.col("global_median"))
+        # A global aggregate has exactly one row: a scalar subquery.
+        value = F.coalesce(value, global_median.select("global_median").scalar())
     fill = fill.withColumn("amount", value)
     return keep.unionByName(fill.select(*typed.columns))
 

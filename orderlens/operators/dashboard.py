@@ -62,15 +62,13 @@ def leaderboard_sort(top: DataFrame, sort_key: str = "total_spend", direction: s
 
 def kpi_totals(monthly: DataFrame, regional: DataFrame, category: DataFrame) -> DataFrame:
     """Headline totals taken from the reports themselves; empty reports give 0."""
-    revenue = monthly.agg(money_sum("total_revenue").alias("total_revenue"))
-    region = regional.agg(
-        F.coalesce(F.sum("num_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
-        F.coalesce(F.sum("num_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-    )
-    categories = category.agg(F.count(F.lit(1)).alias("total_categories"))
-    # Three single-row aggregates.
-    return revenue.crossJoin(region).crossJoin(categories).select(
-        "total_revenue", "total_customers", "total_orders", "total_categories"
+    return monthly.agg(money_sum("total_revenue").alias("total_revenue")).select(
+        "total_revenue",
+        regional.agg(F.coalesce(F.sum("num_customers"), F.lit(0)).cast("bigint")).scalar()
+        .alias("total_customers"),
+        regional.agg(F.coalesce(F.sum("num_orders"), F.lit(0)).cast("bigint")).scalar()
+        .alias("total_orders"),
+        category.agg(F.count(F.lit(1))).scalar().alias("total_categories"),
     )
 
 

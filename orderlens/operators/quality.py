@@ -29,9 +29,11 @@ def _table_report(name: str, raw: DataFrame, clean: DataFrame, tokens: list[str]
                   duplicates: bool) -> DataFrame:
     before = _one_row_nulls(raw, lambda c: is_missing(c, tokens))
     after = _one_row_nulls(clean, lambda c: c.isNull())
-    # Both sides are single-row aggregates.
-    both = before.select(*[F.col(c).alias(f"b_{c}") for c in before.columns]).crossJoin(
-        F.broadcast(after.select(*[F.col(c).alias(f"a_{c}") for c in after.columns]))
+    # The cleaned side's counts are one struct from a single-row aggregate.
+    after_row = after.select(F.struct(*after.columns)).scalar()
+    both = before.select(
+        *[F.col(c).alias(f"b_{c}") for c in before.columns],
+        *[after_row.getField(c).alias(f"a_{c}") for c in after.columns],
     )
     rows = [
         F.struct(
@@ -102,9 +104,10 @@ def customer_counters(
         F.count_if(~email_is_valid("email")).alias("customers_invalid_emails"),
         F.count_if("_region_filled").alias("customers_regions_filled"),
     )
-    both = before.crossJoin(F.broadcast(after)).withColumn(
-        "customers_duplicates_removed", F.col("_raw_rows") - F.col("_clean_rows")
-    )
+    after_row = after.select(F.struct(*after.columns)).scalar()
+    both = before.select(
+        "*", *[after_row.getField(c).alias(c) for c in after.columns]
+    ).withColumn("customers_duplicates_removed", F.col("_raw_rows") - F.col("_clean_rows"))
     return _metrics(both, [
         "customers_duplicates_removed", "customers_invalid_emails",
         "customers_regions_filled", "customers_unparseable_dates",
@@ -157,8 +160,8 @@ def unmatched_audit(orders: DataFrame, customers: DataFrame, products: DataFrame
     no_name = orders.join(named, orders["customer_id"].eqNullSafe(named["_cid"]), "left_anti")
     names = products.select(F.col("product_name").alias("_pname"))
     no_product = orders.join(names, orders["product"].eqNullSafe(names["_pname"]), "left_anti")
-    return no_name.agg(F.count(F.lit(1)).alias("missing_customers")).crossJoin(
-        no_product.agg(F.count(F.lit(1)).alias("missing_products"))
+    return no_name.agg(F.count(F.lit(1)).alias("missing_customers")).select(
+        "missing_customers", no_product.agg(F.count(F.lit(1))).scalar().alias("missing_products")
     )
 
 

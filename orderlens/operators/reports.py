@@ -117,13 +117,13 @@ def churn_cutoff(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
 def active_customers(completed: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Distinct customer ids with a completed order on or after the cutoff (inclusive).
 
-    The cutoff is a one-row table, so it is broadcast; undated orders and a
-    null cutoff never qualify.
+    The cutoff is a one-row table, read as a scalar subquery; undated orders
+    and a null cutoff never qualify.
     """
+    cutoff_date = cutoff.select(F.max("cutoff_date")).scalar()
     return (
         completed.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .crossJoin(F.broadcast(cutoff.select("cutoff_date")))
-        .where(F.col("order_date") >= F.col("cutoff_date"))
+        .where(F.col("order_date") >= cutoff_date)
         .select("customer_id")
         .distinct()
     )

@@ -204,8 +204,10 @@ class KpiTotalsJob(StreamingJob):
             money_total("amount").alias("total_revenue"),
             F.count("order_id").alias("total_orders"),
         )
-        delta = sums.crossJoin(customers.agg(F.count(F.lit(1)).alias("total_customers"))).crossJoin(
-            categories.agg(F.count(F.lit(1)).alias("total_categories"))
+        delta = sums.select(
+            "*",
+            customers.agg(F.count(F.lit(1))).scalar().alias("total_customers"),
+            categories.agg(F.count(F.lit(1))).scalar().alias("total_categories"),
         )
         merged = _union(self.previous("kpi_totals", batch_id), delta).agg(
             F.sum("total_revenue").alias("total_revenue"),
@@ -254,9 +256,8 @@ class ChurnStatusJob(StreamingJob):
             return self.spark.createDataFrame(
                 [], "customer_id string, last_completed_date date, churned boolean"
             )
-        # The latest-date table has one row.
-        cutoff = latest.select(F.date_sub("latest_date", 90).alias("cutoff_date"))
-        return last.crossJoin(F.broadcast(cutoff)).select(
+        cutoff = latest.select(F.date_sub(F.max("latest_date"), 90)).scalar().alias("cutoff_date")
+        return last.select("*", cutoff).select(
             "customer_id",
             "last_completed_date",
             (~F.coalesce(F.col("last_completed_date") >= F.col("cutoff_date"), F.lit(False))).alias("churned"),
