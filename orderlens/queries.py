@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from orderlens import functions as fx
 from orderlens.operators import churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
-from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from orderlens.plans import jobs, store
+from orderlens.plans import ingest, jobs, store
 from orderlens.sources import csv_files, landing, tables
 
 
@@ -343,28 +342,31 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.csv_scan(*_landing(spark, data_dir), kind="orders")
 
 
-def _accepted(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    """Ingest every landed file into a fresh store, twice: the second run must add nothing."""
     files, lines = _landing(spark, data_dir)
-    return landing.ingest_lines(landing.accepted_files(files, lines), lines, kind)[0]
+    root = store.new_workspace(spark, "ingest")
+    ingest.ingest_landed_files(spark, files, lines, root)
+    if ingest.ingest_landed_files(spark, files, lines, root) is not None:
+        raise RuntimeError("a second ingest over the same files found new files")
+    return root
 
 
 def landed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted order rows of all landed files (re-deliveries once, bad lines quarantined)."""
-    return _accepted(spark, data_dir, "orders")
+    return ingest.read_store(spark, _ingested(spark, data_dir), ingest.ORDERS)
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customers over the extract and every accepted landed customer row."""
-    landed = _accepted(spark, data_dir, "customers").select(*CUSTOMER_COLUMNS)
-    raw = tables.raw_customers(spark, data_dir).select(*CUSTOMER_COLUMNS)
-    return cleaning.clean_customers(raw.unionByName(landed))
+    root = _ingested(spark, data_dir)
+    return ingest.refresh_customers(spark, tables.raw_customers(spark, data_dir), root)
 
 
 def incremental_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders over the extract and every accepted landed order row."""
-    landed = _accepted(spark, data_dir, "orders").select(*ORDER_COLUMNS)
-    raw = tables.raw_orders(spark, data_dir).select(*ORDER_COLUMNS)
-    return cleaning.clean_orders(raw.unionByName(landed), staging=_staging(spark))
+    root = _ingested(spark, data_dir)
+    return ingest.refresh_orders(spark, tables.raw_orders(spark, data_dir), root, _staging(spark))
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,22 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     back = csv_files.read_report_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert len([p for p in os.listdir(path.replace("file:", "")) if p.endswith(".csv")]) == 1
+
+
+def test_ingest_is_exactly_once_and_independent_of_grouping(spark):
+    from orderlens.plans import ingest
+    body = [HEADER, "o1,c1,Lamp,5,2024-01-01,done", "o2,c2,Desk,6,2024-01-02,pending"]
+    other = [HEADER, "o3,c3,Lamp,7,2024-01-03,done"]
+    files, lines = _landing(spark, {1: (1, body), 2: (2, other), 3: (3, body), 4: (4, [])})
+    together = store.new_workspace(spark, "test-ingest-all")
+    assert ingest.ingest_landed_files(spark, files, lines, together) is not None
+    assert ingest.ingest_landed_files(spark, files, lines, together) is None
+    one_by_one = store.new_workspace(spark, "test-ingest-each")
+    for fid in (1, 2, 3, 4):
+        ingest.ingest_landed_files(spark, files.where(F.col("file_id") == fid), lines, one_by_one)
+    # A stopped run (written, never committed) changes nothing.
+    store.write_table(spark.range(1), one_by_one, store.new_run_id(), ingest.ORDERS)
+    a = sorted(map(tuple, ingest.read_store(spark, together, ingest.ORDERS).collect()))
+    b = sorted(map(tuple, ingest.read_store(spark, one_by_one, ingest.ORDERS).collect()))
+    assert a == b
+    assert [r[0] for r in a] == [1, 1, 2]
