@@ -204,6 +204,20 @@ def impute_amounts(
     return keep.unionByName(fill.select(*typed.columns))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when it has fewer partitions.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every row alone.  A table read in many partitions (the
+    normal case for large inputs) is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def clean_orders(
     df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep_ungrouped: bool = False,
     staging: str | None = None,
@@ -218,6 +232,8 @@ def clean_orders(
     shared storage) the typed rows are written there once and read back, so
     the raw text is parsed once instead of three times.
     """
+    if staging is not None:
+        df = spread_small_input(df)
     typed = typed_orders(df, tokens)
     if staging is not None:
         typed.write.mode("overwrite").parquet(staging)
