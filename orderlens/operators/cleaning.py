@@ -186,7 +186,7 @@ def impute_amounts(
     are joined to the per-product medians, so the fact table is not shuffled.
     """
     hist = value_histogram(typed, "amount", ["product"])
-    product_median, _, global_median = group_and_global_medians(hist, "product", keep_ungrouped)
+    product_median, global_median = group_and_global_medians(hist, "product", keep_ungrouped)
     ungrouped = F.col("product").isNull() & F.lit(not keep_ungrouped)
     needs_fill = F.col("amount").isNull() | ungrouped
     keep = typed.where(~needs_fill)

@@ -73,15 +73,18 @@ def _middle_buckets(bucket_counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Buckets holding the lower and upper middle ranks of each group.
 
     ``bucket_counts`` has ``by``, the bucket columns and ``_bn``; rows with a
-    null bucket (null values) carry no count toward the ranks.
+    null bucket (null values) carry no count toward the ranks, and their count
+    is returned as the group's ``_missing``.
     """
     counted = F.when(F.col("_b1").isNotNull(), F.col("_bn"))
     running = Window.partitionBy(*by).orderBy(*BUCKET).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    whole = Window.partitionBy(*by)
     ranked = (
         bucket_counts.withColumn("_end", F.sum(counted).over(running))
-        .withColumn("_total", F.sum(counted).over(Window.partitionBy(*by)))
+        .withColumn("_total", F.sum(counted).over(whole))
+        .withColumn("_missing", F.sum(F.when(F.col("_b1").isNull(), F.col("_bn"))).over(whole))
         .withColumn("_start", F.col("_end") - counted)
         .withColumn("_lo", F.floor((F.col("_total") + 1) / 2))
         .withColumn("_hi", F.floor(F.col("_total") / 2) + 1)
@@ -89,18 +92,23 @@ def _middle_buckets(bucket_counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranked.where(
         _covers(F.col("_start"), F.col("_end"), F.col("_lo"))
         | _covers(F.col("_start"), F.col("_end"), F.col("_hi"))
-    ).select(*by, *BUCKET, "_start", "_lo", "_hi")
+    ).select(*by, *BUCKET, "_start", "_lo", "_hi", "_missing")
 
 
 def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: str) -> DataFrame:
-    """Mean of the lower and upper middle values, ranking only the chosen buckets' values."""
+    """Mean of the lower and upper middle values, ranking only the chosen buckets' values.
+
+    Returns ``by``, ``out`` and the group's ``_missing`` count.
+    """
     keys = [*by, *BUCKET]
-    c = chosen.select(*[F.col(k).alias(f"_c{k}") for k in keys], "_start", "_lo", "_hi")
+    c = chosen.select(*[F.col(k).alias(f"_c{k}") for k in keys], "_start", "_lo", "_hi", "_missing")
     cond = None
     for k in keys:
         e = values[k].eqNullSafe(c[f"_c{k}"])
         cond = e if cond is None else cond & e
-    joined = values.join(c, cond, "inner").select(*keys, VALUE, COUNT, "_start", "_lo", "_hi")
+    joined = values.join(c, cond, "inner").select(
+        *keys, VALUE, COUNT, "_start", "_lo", "_hi", "_missing"
+    )
     within = Window.partitionBy(*keys).orderBy(VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -109,7 +117,7 @@ def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: s
     )
     lo = F.max(F.when(_covers(F.col("_vstart"), F.col("_vend"), F.col("_lo")), F.col(VALUE)))
     hi = F.max(F.when(_covers(F.col("_vstart"), F.col("_vend"), F.col("_hi")), F.col(VALUE)))
-    return ranked.groupBy(*by).agg(((lo + hi) / 2).alias(out))
+    return ranked.groupBy(*by).agg(((lo + hi) / 2).alias(out), F.max("_missing").alias("_missing"))
 
 
 def median_from_histogram(hist: DataFrame, by: Sequence[str] = (), out: str = "median") -> DataFrame:
@@ -122,7 +130,7 @@ def median_from_histogram(hist: DataFrame, by: Sequence[str] = (), out: str = "m
     by = list(by)
     counts = hist.groupBy(*by, *BUCKET).agg(F.sum(COUNT).alias("_bn"))
     chosen = _middle_buckets(counts, by)
-    return _pick_middle(hist, chosen, by, out)
+    return _pick_middle(hist, chosen, by, out).drop("_missing")
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
@@ -133,42 +141,40 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
 
 def group_and_global_medians(
     hist: DataFrame, group: str, keep_ungrouped: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-group medians, per-group missing counts and the one-row median after the group fill.
-
-    The per-group table may hold a row for the null group; callers ignore it.
+) -> tuple[DataFrame, DataFrame]:
+    """Per-group medians and the one-row median after the group fill.
 
     ``hist`` is a bucketed histogram over (group, value) that includes null
     values (their count is the group's number of missing values).  The global
     median covers every present value of a non-null group (or of every row
     with ``keep_ungrouped``) plus, for each group with a median, its median
-    counted once per missing value.
+    counted once per missing value.  The per-group table has columns
+    ``group``, ``group_median`` and ``_missing``; it may hold a row for the
+    null group, which callers ignore.
     """
     counts = hist.groupBy(group, *BUCKET).agg(F.sum(COUNT).alias("_bn"))
     group_median = _pick_middle(hist, _middle_buckets(counts, [group]), [group], "group_median")
 
-    # A null group is no group: its missing values are filled from the global
-    # median, so they add no fill values here.
-    missing = counts.groupBy(group).agg(
-        F.sum(F.when(F.col("_b1").isNull() & F.col(group).isNotNull(), F.col("_bn"))).alias("_missing")
-    )
-    gm = group_median.select(F.col(group).alias("_g"), "group_median")
+    # A null group is no group: its missing values take the global median, so
+    # they add no fill values.
     fills = with_buckets(
-        missing.join(gm, missing[group].eqNullSafe(gm["_g"]), "inner").select(
-            F.col("group_median").alias(VALUE), F.col("_missing").alias(COUNT)
+        group_median.select(
+            F.col("group_median").alias(VALUE),
+            F.when(F.col(group).isNotNull() & (F.col("_missing") > 0), F.col("_missing")).alias(COUNT),
         )
     ).select(VALUE, COUNT, *BUCKET)
 
     in_global = F.lit(True) if keep_ungrouped else F.col(group).isNotNull()
-    global_counts = counts.groupBy(*BUCKET).agg(
-        F.sum(F.when(in_global & F.col("_b1").isNotNull(), F.col("_bn"))).alias("_bn")
-    ).unionByName(
-        fills.groupBy(*BUCKET).agg(F.sum(F.when(F.col(COUNT) > 0, F.col(COUNT))).alias("_bn"))
-    ).groupBy(*BUCKET).agg(F.sum("_bn").alias("_bn"))
+    global_counts = (
+        counts.select(*BUCKET, F.when(in_global & F.col("_b1").isNotNull(), F.col("_bn")).alias("_bn"))
+        .unionByName(fills.select(*BUCKET, F.col(COUNT).alias("_bn")))
+        .groupBy(*BUCKET)
+        .agg(F.sum("_bn").alias("_bn"))
+    )
     chosen = _middle_buckets(global_counts, [])
     global_values = hist.select(
         VALUE, F.when(in_global, F.col(COUNT)).alias(COUNT), *BUCKET
     ).unionByName(fills)
     # A global aggregate: exactly one row, null when there are no values.
-    global_median = _pick_middle(global_values, chosen, [], "global_median")
-    return group_median, missing, global_median
+    global_median = _pick_middle(global_values, chosen, [], "global_median").drop("_missing")
+    return group_median, global_median
