@@ -189,19 +189,22 @@ def impute_amounts(
     product_median, global_median = group_and_global_medians(hist, "product", keep_ungrouped)
     ungrouped = F.col("product").isNull() & F.lit(not keep_ungrouped)
     needs_fill = F.col("amount").isNull() | ungrouped
+    # A global aggregate has exactly one row: a scalar subquery.
+    fallback = (
+        global_median.select("global_median").scalar() if use_global else F.lit(None).cast("double")
+    )
     keep = typed.where(~needs_fill)
+    # Rows with a product join its median; rows without one (which would all
+    # hash to a single reducer) need only the global median.
     pm = product_median.select(F.col("product").alias("_p"), "group_median")
-    fill = typed.where(needs_fill)
-    fill = fill.join(pm, fill["product"].eqNullSafe(pm["_p"]), "left")
-    value = F.when(
-        ~ungrouped,
-        F.coalesce(F.col("amount"), F.when(F.col("product").isNotNull(), F.col("group_median"))),
+    grouped = typed.where(needs_fill & F.col("product").isNotNull())
+    grouped = grouped.join(pm, grouped["product"] == pm["_p"], "left").withColumn(
+        "amount", F.coalesce(F.col("amount"), F.col("group_median"), fallback)
+    )
+    no_product = typed.where(needs_fill & F.col("product").isNull()).withColumn(
+        "amount", F.coalesce(F.when(~ungrouped, F.col("amount")), fallback)
     )
-    if use_global:
-        # A global aggregate has exactly one row: a scalar subquery.
-        value = F.coalesce(value, global_median.select("global_median").scalar())
-    fill = fill.withColumn("amount", value)
-    return keep.unionByName(fill.select(*typed.columns))
+    return keep.unionByName(grouped.select(*typed.columns)).unionByName(no_product.select(*typed.columns))
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

@@ -30,13 +30,27 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     The match is exact and null-safe: an order without a customer id matches
     the cleaned customer whose id is null, if any.  Customers hold one row per
     id, so every order row appears exactly once.  Adaptive execution picks the
-    join strategy at run time and splits a hot customer's partition.
+    join strategy at run time (broadcasting a small customer table after
+    measuring it) and splits a hot customer's partition.
     """
     c = customers.select(
         F.col("customer_id").alias("_cid"), *[F.col(x) for x in CUSTOMER_DETAIL_COLUMNS]
     )
-    joined = orders.join(c, orders["customer_id"].eqNullSafe(c["_cid"]), "left")
-    return joined.select(*orders.columns, *CUSTOMER_DETAIL_COLUMNS)
+    # Orders with an id join on it.  Orders without one would all hash to a
+    # single reducer, so instead they take the columns of the cleaned customer
+    # whose id is null: at most one row (ids are unique after cleaning), read
+    # as one scalar subquery.
+    with_id = orders.where(F.col("customer_id").isNotNull())
+    by_id = with_id.join(c, with_id["customer_id"] == c["_cid"], "left")
+    null_customer = (
+        c.where(F.col("_cid").isNull())
+        .select(F.max(F.struct(*CUSTOMER_DETAIL_COLUMNS)))
+        .scalar()
+    )
+    by_null = orders.where(F.col("customer_id").isNull()).select(
+        *orders.columns, *[null_customer.getField(x).alias(x) for x in CUSTOMER_DETAIL_COLUMNS]
+    )
+    return by_id.select(*orders.columns, *CUSTOMER_DETAIL_COLUMNS).unionByName(by_null)
 
 
 def join_products(
