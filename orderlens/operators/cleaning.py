@@ -26,6 +26,7 @@ from orderlens.functions import (
     strip_outer,
     year_month,
 )
+from orderlens.operators.enrich import spread_null_key
 from orderlens.operators.medians import group_and_global_medians, value_histogram
 
 CLEAN_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "region", "signup_date", "is_valid_email"]
@@ -194,17 +195,20 @@ def impute_amounts(
         global_median.select("global_median").scalar() if use_global else F.lit(None).cast("double")
     )
     keep = typed.where(~needs_fill)
-    # Rows with a product join its median; rows without one (which would all
-    # hash to a single reducer) need only the global median.
+    # Rows without a product (which would all hash to one reducer) get a
+    # salted key that matches no product and take the global median.
     pm = product_median.select(F.col("product").alias("_p"), "group_median")
-    grouped = typed.where(needs_fill & F.col("product").isNotNull())
-    grouped = grouped.join(pm, grouped["product"] == pm["_p"], "left").withColumn(
-        "amount", F.coalesce(F.col("amount"), F.col("group_median"), fallback)
+    fill = typed.where(needs_fill)
+    fill = fill.withColumn("_key", spread_null_key(F.col("product"), typed.columns))
+    fill = fill.join(pm, fill["_key"] == pm["_p"], "left").withColumn(
+        "amount",
+        F.coalesce(
+            F.when(~ungrouped, F.col("amount")),
+            F.when(F.col("product").isNotNull(), F.col("group_median")),
+            fallback,
+        ),
     )
-    no_product = typed.where(needs_fill & F.col("product").isNull()).withColumn(
-        "amount", F.coalesce(F.when(~ungrouped, F.col("amount")), fallback)
-    )
-    return keep.unionByName(grouped.select(*typed.columns)).unionByName(no_product.select(*typed.columns))
+    return keep.unionByName(fill.select(*typed.columns))
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

@@ -24,6 +24,18 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS)
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def spread_null_key(key: F.Column, row: list[str], buckets: int = 1024) -> F.Column:
+    """``key``, or for a null key a salt that matches no real key.
+
+    Rows with a null join key would all hash to one reducer.  The salt is a
+    hash of the row's columns, so it is deterministic (a retried task gets the
+    same value), spreads such rows over ``buckets`` keys, and starts with the
+    NUL character, which no id contains.
+    """
+    salt = F.concat(F.lit("\u0000"), (F.abs(F.xxhash64(*row)) % buckets).cast("string"))
+    return F.coalesce(key, salt)
+
+
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Left join of cleaned orders to cleaned customers on customer_id.
 
@@ -36,21 +48,23 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     c = customers.select(
         F.col("customer_id").alias("_cid"), *[F.col(x) for x in CUSTOMER_DETAIL_COLUMNS]
     )
-    # Orders with an id join on it.  Orders without one would all hash to a
-    # single reducer, so instead they take the columns of the cleaned customer
-    # whose id is null: at most one row (ids are unique after cleaning), read
-    # as one scalar subquery.
-    with_id = orders.where(F.col("customer_id").isNotNull())
-    by_id = with_id.join(c, with_id["customer_id"] == c["_cid"], "left")
+    # Orders without an id would all hash to one reducer: their key is salted
+    # so they spread out and match nothing, and they take the columns of the
+    # cleaned customer whose id is null instead, at most one row (ids are
+    # unique after cleaning), read as one scalar subquery.
+    keyed = orders.withColumn("_key", spread_null_key(F.col("customer_id"), orders.columns))
+    joined = keyed.join(c, keyed["_key"] == c["_cid"], "left")
     null_customer = (
         c.where(F.col("_cid").isNull())
         .select(F.max(F.struct(*CUSTOMER_DETAIL_COLUMNS)))
         .scalar()
     )
-    by_null = orders.where(F.col("customer_id").isNull()).select(
-        *orders.columns, *[null_customer.getField(x).alias(x) for x in CUSTOMER_DETAIL_COLUMNS]
+    no_id = F.col("customer_id").isNull()
+    return joined.select(
+        *orders.columns,
+        *[F.when(no_id, null_customer.getField(x)).otherwise(F.col(x)).alias(x)
+          for x in CUSTOMER_DETAIL_COLUMNS],
     )
-    return by_id.select(*orders.columns, *CUSTOMER_DETAIL_COLUMNS).unionByName(by_null)
 
 
 def join_products(
