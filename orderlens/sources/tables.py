@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
@@ -75,12 +74,3 @@ def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_customers_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw customer extract in CSV form."""
     return read_raw_csv(spark, path, CUSTOMER_COLUMNS)
-
-
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """``df`` itself, or a ValueError when it has no rows (reads at most one row)."""
-    if df.isEmpty():
-        raise ValueError(f"{what} has no rows")
-    return df
-
-

@@ -129,3 +129,20 @@ def test_ingest_is_exactly_once_and_independent_of_grouping(spark):
     b = sorted(map(tuple, ingest.read_store(spark, one_by_one, ingest.ORDERS).collect()))
     assert a == b
     assert [r[0] for r in a] == [1, 1, 2]
+
+
+def test_raw_csv_extract_is_read_as_text_as_written(spark):
+    # A made-up order extract with quoting, padding and missing tokens.
+    folder = store.new_workspace(spark, "test-raw-csv")
+    text = (
+        "order_id,customer_id,product,amount,order_date,status\n"
+        'O1,C1,"Desk, oak",1299.00,2022-06,  done \n'
+        "O2,,NA,,02/10/2024,\n"
+    )
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder + "/orders")
+    df = tables.read_raw_orders_csv(spark, folder + "/orders")
+    rows = [tuple(r) for r in df.collect()]
+    assert rows == [
+        ("O1", "C1", "Desk, oak", "1299.00", "2022-06", "  done "),
+        ("O2", None, "NA", None, "02/10/2024", None),
+    ]
