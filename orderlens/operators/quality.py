@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
 from orderlens.functions import email_is_valid, is_missing, parse_date
 from orderlens.functions.money import money_sum
+from orderlens.operators.enrich import spread_null_key
 from orderlens.operators.cleaning import (
     customers_before_dedup,
     dedup_latest,
@@ -156,12 +157,22 @@ def unmatched_audit(orders: DataFrame, customers: DataFrame, products: DataFrame
     customer counts as unmatched) but are computed with anti-joins, which
     carry no payload columns.
     """
-    named = customers.where(F.col("name").isNotNull()).select(F.col("customer_id").alias("_cid"))
-    no_name = orders.join(named, orders["customer_id"].eqNullSafe(named["_cid"]), "left_anti")
-    names = products.select(F.col("product_name").alias("_pname"))
-    no_product = orders.join(names, orders["product"].eqNullSafe(names["_pname"]), "left_anti")
-    return no_name.agg(F.count(F.lit(1)).alias("missing_customers")).select(
-        "missing_customers", no_product.agg(F.count(F.lit(1))).scalar().alias("missing_products")
+    def unmatched(key: str, right: DataFrame, right_key: str) -> F.Column:
+        # Null keys get a salt that matches nothing, so they spread over
+        # reducers; they are then counted only when no right row has a null
+        # key (a null key matches a null key).
+        keyed = orders.select(key, spread_null_key(F.col(key), orders.columns).alias("_key"))
+        rk = right.select(F.col(right_key).alias("_rk"))
+        left_over = keyed.join(rk, keyed["_key"] == rk["_rk"], "left_anti")
+        null_matches = rk.agg(F.count_if(F.col("_rk").isNull()) > 0).scalar()
+        return left_over.agg(
+            F.count_if(F.col(key).isNotNull() | ~null_matches).cast("bigint")
+        ).scalar()
+
+    named = customers.where(F.col("name").isNotNull())
+    return orders.sparkSession.range(1).select(
+        unmatched("customer_id", named, "customer_id").alias("missing_customers"),
+        unmatched("product", products, "product_name").alias("missing_products"),
     )
 
 
