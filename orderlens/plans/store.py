@@ -17,7 +17,6 @@ Files live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import datetime
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +31,12 @@ def _fs(spark: SparkSession, path: str):
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
-    When the session names none, a local session gets a fresh temporary
-    folder (as in tests); a cluster session is an error, because a
-    machine-local folder is not visible to every executor.
+    A session that names none writes under its warehouse folder, which every
+    executor of a Spark installation can read as well.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="orderlens-")
-    sc.setCheckpointDir(folder)
-    return folder
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch").rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
@@ -53,6 +45,17 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/orderlens/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet into a fresh shared folder and read back.
+
+    Later steps neither repeat its computation nor depend on the executors
+    that did it.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     """A run id that sorts after earlier ones: UTC time to the microsecond and a random suffix."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
