@@ -75,7 +75,7 @@ def repeated_cells(
 
     merged = df.mapInArrow(share, "block int, cells binary").repartition("block").mapInArrow(_merge, "block int, cells binary")
     bits = np.zeros((1 << (cell_bits - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
-    for row in merged.toLocalIterator():  # at most 2**cell_bits bits in all
+    for row in merged.collect():  # at most 2**cell_bits bits in all
         bits[row.block] = np.frombuffer(row.cells, np.uint8)
     return df.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
@@ -101,7 +101,7 @@ def members(df: DataFrame, column: str) -> Broadcast:
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     held = np.zeros(((1 << MEMBER_BITS) // 32768, 4096), np.uint8)
-    for row in parts.toLocalIterator():  # at most 512 rows
+    for row in parts.collect():  # at most 512 rows
         held[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return df.sparkSession.sparkContext.broadcast(held.reshape(-1))
 

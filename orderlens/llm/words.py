@@ -62,6 +62,9 @@ class Words(NamedTuple):
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    text: np.ndarray  # the rows' bytes, and where each word starts and ends in them
+    starts: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -103,7 +106,8 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         begin, rows = offsets[first], offsets[first : last + 1] - offsets[first]
         text = data[begin : offsets[last]]
         if not len(text):
-            yield Words(first, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64))
+            none = np.zeros(0, np.int64)
+            yield Words(first, none.astype(np.uint64), np.zeros(last - first + 1, np.int64), text, none, none)
             continue
         cut = np.zeros(len(text) + 1, dtype=bool)
         cut[rows] = True
@@ -115,7 +119,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         total = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum(code[text] * up, out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-        yield Words(first, hashes, np.searchsorted(starts, rows))
+        yield Words(first, hashes, np.searchsorted(starts, rows), text, starts, ends)
 
 
 def sequences(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,3 +138,20 @@ def sequences(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         inside[begin : max(begin, end - n + 1)] = True
     at = np.flatnonzero(inside)
     return mix((total[at + n] - total[at]) * down[at]), at
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """Number of words of each text; 0 for null."""
+    data, offsets = text_buffers(texts)
+    counts = np.zeros(len(texts), np.int64)
+    for first, last in row_slices(offsets):
+        rows, text = offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
+        if len(text):
+            inside = ~_IS_SPACE[text]
+            starts = inside.copy()
+            starts[1:] &= ~inside[:-1]
+            begins = rows[:-1][rows[:-1] < rows[1:]]
+            starts[begins] = inside[begins]
+            total = np.concatenate([[0], np.cumsum(starts)])
+            counts[first:last] = total[rows[1:]] - total[rows[:-1]]
+    return pa.array(counts)
