@@ -14,13 +14,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import sketch
 from orderlens.llm.components import connected_components
-from orderlens.llm.words import Words, hashed_words, mix, sequences
+from orderlens.llm.words import Words, hashed_words, mix, row_slices, sequences
 from orderlens.plans import store
 
 NGRAM = 5
@@ -173,13 +174,14 @@ def _features(texts: DataFrame, heat: Broadcast, ngram: int, min_percent: int) -
 def _repeated_pieces(sets: DataFrame) -> DataFrame:
     """(piece, doc_id) for the pieces that more than one document may have."""
     pieces = sets.select("doc_id", "pieces")
-    bits = sketch.repeated_cells(pieces, lambda batch: [batch["pieces"].flatten().to_numpy().view(np.uint64)])
+    # Documents keep pieces with small codes, so these are scrambled to spread over the sketch.
+    bits = sketch.repeated_cells(pieces, lambda batch: [mix(batch["pieces"].flatten().to_numpy().view(np.uint64))])
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch["pieces"].flatten().to_numpy()
             owners = np.repeat(batch["doc_id"].to_numpy(), batch["pieces"].value_lengths().to_numpy())
-            kept = sketch.maybe_repeated(bits.value, codes.view(np.uint64))
+            kept = sketch.maybe_repeated(bits.value, mix(codes.view(np.uint64)))
             yield pa.record_batch([codes[kept], owners[kept]], names=["piece", "doc_id"])
 
     return pieces.mapInArrow(repeated, "piece long, doc_id long")
@@ -188,34 +190,50 @@ def _repeated_pieces(sets: DataFrame) -> DataFrame:
 def _may_link(a: str, b: str, min_percent: int) -> Column:
     """False where sizes or short sketches prove two sets too different."""
     apart = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SHORT_SKETCH))
-    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return apart * (100 + min_percent) <= sizes * (100 - min_percent)
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * min_percent) & (
+        apart * (100 + min_percent) <= (sizes[0] + sizes[1]) * (100 - min_percent)
+    )
+
+
+def _in_common(a: pa.Array, b: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of two text columns: shingles in both texts, and the sizes of the two sets added up."""
+    lengths = pc.add(pc.binary_length(a), pc.binary_length(b)).to_numpy()
+    common, total = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+    for first, last in row_slices(_bounds(lengths.astype(np.int64))):
+        keys = []
+        for texts in (a, b):
+            for words in hashed_words(texts.slice(first, last - first), fold_case=True):
+                shingles, sizes = shingle_sets(words, ngram)
+                keys.append(np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64) << _HASH_BITS | shingles)
+                total[first + words.first : first + words.first + len(sizes)] += sizes
+        keys = np.sort(np.concatenate(keys))
+        both = keys[1:][keys[1:] == keys[:-1]] >> _HASH_BITS
+        common[first:last] = np.bincount(both.astype(np.int64), minlength=last - first)
+    return common, total
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, ngram: int, min_percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets overlap enough, counted exactly."""
     wanted = sketch.members(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")), "doc_id")
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(sketch.maybe_member(wanted.value, batch["place"].to_numpy())))
-            for words in hashed_words(batch["text"], fold_case=True):
-                shingles, sizes = shingle_sets(words, ngram)
-                yield pa.record_batch(
-                    [batch["doc_id"].slice(words.first, len(sizes)),
-                     pa.ListArray.from_arrays(pa.array(_bounds(sizes).astype(np.int32)), pa.array(shingles.view(np.int64)))],
-                    names=["doc_id", "shingles"],
-                )
+            yield batch.filter(pa.array(sketch.maybe_member(wanted.value, batch["place"].to_numpy()))).select(["doc_id", "text"])
 
-    held = texts.where("doc_id is not null").select("doc_id", "text", sketch.member_place("doc_id").alias("place")).mapInArrow(
-        sets, "doc_id long, shingles array<long>"
-    )
+    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, total = _in_common(batch["a"], batch["b"], ngram)
+            yield batch.filter(pa.array(common * 100 >= (total - common) * min_percent)).select(["u", "v"])
+
+    held = texts.where("doc_id is not null and text is not null").select(
+        "doc_id", "text", sketch.member_place("doc_id").alias("place")
+    ).mapInArrow(needed, "doc_id long, text string")
     both = (
-        pairs.join(held.withColumnsRenamed({"doc_id": "u", "shingles": "a"}), "u")
-        .join(held.withColumnsRenamed({"doc_id": "v", "shingles": "b"}), "v")
+        pairs.join(held.withColumnsRenamed({"doc_id": "u", "text": "a"}), "u")
+        .join(held.withColumnsRenamed({"doc_id": "v", "text": "b"}), "v")
     )
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(common * 100 >= (F.size("a") + F.size("b") - common) * min_percent).select("u", "v")
+    return both.select("u", "v", "a", "b").mapInArrow(similar, "u long, v long")
 
 
 def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -239,19 +257,20 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     sets = known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = known.select("doc_id", "digest", "digest2", "n_shingles").join(sets, ["digest", "digest2", "n_shingles"])
     copies = store.staged(copies.where("doc_id <> first").select("doc_id", "first"), "near-duplicates")
-    nodes = known.join(copies, "doc_id", "left_anti")
 
-    pieces = store.staged(_repeated_pieces(nodes), "near-duplicates")
-    sketches = nodes.select("doc_id", "n_shingles", "sketch")
+    pieces = _repeated_pieces(known)
+    sketches = known.select("doc_id", "n_shingles", "sketch").join(copies, "doc_id", "left_anti")
+    pieces = store.staged(pieces, "near-duplicates")
+    first = pieces.groupBy("piece").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
+    pieces = store.staged(pieces.join(first.select("piece", "u"), "piece"), "near-duplicates")
 
-    # Every document is compared with the first one that has the same piece ...
-    hubs = pieces.groupBy("piece").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
-    tried = pieces.join(hubs, "piece").where("u < doc_id").select("u", F.col("doc_id").alias("v")).distinct()
+    # A document is compared with that of the first holders of its pieces which shares most of them ...
+    tried = pieces.where("u < doc_id").groupBy("u", F.col("doc_id").alias("v")).agg(F.count(F.lit(1)).alias("shared"))
     tried = (
         tried.join(sketches.alias("a"), F.col("u") == F.col("a.doc_id")).join(sketches.alias("b"), F.col("v") == F.col("b.doc_id"))
-        .where(_may_link("a", "b", min_percent)).select("u", "v")
+        .where(_may_link("a", "b", min_percent)).groupBy("v").agg(F.max_by("u", F.struct("shared", -F.col("u"))).alias("u"))
     )
-    tried = store.staged(tried, "near-duplicates")
+    tried = store.staged(tried.select("u", "v"), "near-duplicates")
     links = store.staged(_verified(tried, texts, ngram, min_percent), "near-duplicates")
     groups = connected_components(links)
 
@@ -262,13 +281,28 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     mixed = grouped.groupBy("piece").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = store.staged(grouped.join(mixed.select("piece"), "piece").join(sketches, "doc_id"), "near-duplicates")
     a, b = apart.alias("a"), apart.alias("b")
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     more = a.join(
         b,
         (F.col("a.piece") == F.col("b.piece")) & (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b", min_percent),
-    ).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
+    ).groupBy(
+        F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"), F.least("a.component", "b.component").alias("low"),
+        F.greatest("a.component", "b.component").alias("high"), F.least(*sizes).alias("less"), (sizes[0] + sizes[1]).alias("total"),
+    ).agg(F.count(F.lit(1)).alias("shared"))
+    # Similar documents differ in a bounded number of pieces, so they share all the others of those kept.
+    differing = F.floor(F.col("total") * (100 - min_percent) / (100 + min_percent))
+    more = more.where(F.col("shared") >= F.floor(F.col("less") * (100 - min_percent) / min_percent) + 1 - differing)
     more = store.staged(more.join(tried, ["u", "v"], "left_anti"), "near-duplicates")
-    links = links.union(_verified(more, texts, ngram, min_percent)).union(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
+    # One pair may join two groups; the others between them are looked at only if they are still apart.
+    best = more.groupBy("low", "high").agg(F.max_by(F.struct("u", "v"), F.struct("shared", "u", "v")).alias("pair")).select("pair.*")
+    best = store.staged(best, "near-duplicates")
+    links = store.staged(links.union(_verified(best, texts, ngram, min_percent)), "near-duplicates")
+    groups = connected_components(links)
+    of = {name: groups.select(F.col("node").alias(name), F.col("component").alias(f"_{name}")) for name in "uv"}
+    rest = more.select("u", "v").join(best, ["u", "v"], "left_anti").join(of["u"], "u", "left").join(of["v"], "v", "left")
+    rest = store.staged(rest.where(F.coalesce("_u", "u") != F.coalesce("_v", "v")).select("u", "v"), "near-duplicates")
+    links = links.union(_verified(rest, texts, ngram, min_percent)).union(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
     groups = connected_components(links)
     return features.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").select(
