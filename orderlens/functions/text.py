@@ -50,13 +50,12 @@ def clean_text(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Colum
 
 
 def normalize_email(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """Lower-cased, stripped address; null when missing before or after.
+    """Lower-cased, stripped address; null when empty or then a missing token.
 
-    Checking the tokens again after normalising keeps the result idempotent:
-    ``'NULL '`` and ``'Nan'`` normalise to a token and so to null.
+    Tokens are compared in lower case too, so the case of the input does not
+    matter and normalising twice changes nothing.
     """
-    normalized = strip_outer(F.lower(null_if_missing(c, tokens)))
-    return null_if_missing(normalized, tokens)
+    return null_if_missing(strip_outer(F.lower(_col(c))), sorted({t.lower() for t in tokens}))
 
 
 def email_is_valid(email: Column | str) -> Column:

@@ -47,7 +47,7 @@ def with_buckets(hist: DataFrame) -> DataFrame:
     v = F.when(~F.isnan(F.col(VALUE)), F.col(VALUE))
     a = F.abs(v)
     sign = F.signum(v).cast("int")
-    decade = F.when(a > 0, F.floor(F.log10(a)))
+    decade = F.when(a > 0, F.greatest(F.floor(F.log10(a)), F.lit(-300)))  # smaller powers of ten round to zero
     lead = F.floor(a / F.pow(F.lit(10.0), decade - 3))
     return hist.select(
         "*",

@@ -78,10 +78,10 @@ def regional_analysis(completed: DataFrame) -> DataFrame:
     return _regional(completed, F.count_distinct("customer_id"))
 
 
-def approx_regional_analysis(completed: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_regional_analysis(completed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Regional report with HyperLogLog++ distinct-customer counts.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.02 keeps the count
+    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps the count
     well within 5% of the exact one.  Where the sketch estimates fewer than
     ``exact_below`` customers, a region's exact count is used instead; only
     those small regions pay for an exact distinct.

@@ -45,8 +45,8 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
     """Ingest the landed files that no committed run has taken; returns the new run id or None.
 
     Re-deliveries are judged against every file seen so far: a new file is a
-    re-delivery when an earlier accepted file (this run's or a committed
-    one's) has the same content.
+    re-delivery when a committed run's accepted file, or an earlier one of
+    this run, has the same content.  ``lines`` needs only the new files' lines.
     """
     seen = read_store(spark, root, REGISTRY).select("file_id")
     new_files = files.join(seen, "file_id", "left_anti")
@@ -54,21 +54,14 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
         return None
     new_lines = lines.join(new_files.select("file_id"), "file_id", "left_semi")
     summary = landing.file_summary(new_files, new_lines)
-    # Earlier accepted files take part in the re-delivery check through their
-    # registry entries (fingerprints) and their lines, so a copy of an already
-    # ingested file is caught too.
-    earlier = read_store(spark, root, REGISTRY).where((F.col("verdict") == "ok") & ~F.col("resend"))
-    earlier_summary = earlier.select(
-        *[
-            F.col(c) if c in earlier.columns else F.lit(None).cast(summary.schema[c].dataType).alias(c)
-            for c in summary.columns
-        ]
-    )
-    check_lines = lines.join(
-        earlier.select("file_id").unionByName(new_files.select("file_id")), "file_id", "left_semi"
-    )
-    marked_all = landing.mark_redeliveries(summary.unionByName(earlier_summary), check_lines)
-    marked = marked_all.join(summary.select("file_id"), "file_id", "left_semi")
+    # An ingested file outranks any new one, whenever either arrived; its
+    # fingerprint in the registry stands for its lines, which may be gone.
+    fingerprint = ["_fp_xx", "_fp_mm", "_fp_len", "n_lines"]
+    ingested = read_store(spark, root, REGISTRY).where((F.col("verdict") == "ok") & ~F.col("resend"))
+    ingested = ingested.select(*fingerprint).distinct().withColumn("_ingested", F.lit(True))
+    marked = landing.mark_redeliveries(summary, new_lines).join(ingested, fingerprint, "left")
+    again = F.col("resend") | ((F.col("verdict") == "ok") & F.coalesce("_ingested", F.lit(False)))
+    marked = marked.withColumn("resend", again).select(*summary.columns, "resend")
 
     run = store.new_run_id()
     orders, order_q = landing.ingest_lines(marked, new_lines, "orders")

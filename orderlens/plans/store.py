@@ -86,6 +86,11 @@ def commit(spark: SparkSession, root: str, run_id: str) -> None:
         fs.create(p, False).close()
 
 
+def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
+    """True when the run is visible to readers."""
+    return exists(spark, f"{root}/_commits/{run_id}")
+
+
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
     """Ids of the committed runs, oldest first."""
     fs, p = _fs(spark, f"{root}/_commits")

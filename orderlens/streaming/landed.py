@@ -183,6 +183,8 @@ class LandedOrdersJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         run = store.sequence_id(batch_id)
+        if store.is_committed(self.spark, self.root, run):
+            return  # a replayed batch; readers may be using its files
         landed = LandedBatch(batch, self.registry(batch_id))
         store.write_table(landed.accepted_files(), self.root, run, REGISTRY)
         store.write_table(landed.clean_orders(), self.root, run, "orders")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import email_is_valid
-from orderlens.functions.money import money_total
+from orderlens.config import CHURN_DAYS
+from orderlens.functions.money import MONEY_TYPE, merged_money, money_parts, money_value
 from orderlens.operators import cleaning, enrich
 from orderlens.plans import store
 from orderlens.sources import landing
@@ -52,6 +53,8 @@ class StreamingJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         run = store.sequence_id(batch_id)
+        if store.is_committed(self.spark, self.root, run):
+            return  # a replayed batch; readers may be using its files
         landed = self.landed(batch, batch_id)
         store.write_table(landed.accepted_files(), self.root, run, REGISTRY)
         for table, df in self.update(landed, batch_id).items():
@@ -77,12 +80,12 @@ class MonthlyRevenueJob(StreamingJob):
             .where(F.col("order_year_month").isNotNull())
             .groupBy("order_year_month")
             .agg(
-                money_total("amount").alias("total_revenue"),
+                money_parts("amount").alias("total_revenue"),
                 F.count(F.lit(1)).alias("num_orders"),
             )
         )
         merged = _union(self.previous("monthly_revenue", batch_id), delta).groupBy("order_year_month").agg(
-            F.sum("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")
+            merged_money("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")
         )
         return {"monthly_revenue": merged.coalesce(1)}
 
@@ -93,7 +96,7 @@ class MonthlyRevenueJob(StreamingJob):
                 [], "order_year_month string, total_revenue double, num_orders bigint"
             )
         return df.select(
-            "order_year_month", F.col("total_revenue").cast("double").alias("total_revenue"), "num_orders"
+            "order_year_month", money_value("total_revenue").alias("total_revenue"), "num_orders"
         ).orderBy("order_year_month")
 
 
@@ -106,20 +109,20 @@ class CategoryPerformanceJob(StreamingJob):
             .where(F.col("category").isNotNull())
             .groupBy("category")
             .agg(
-                money_total("amount").alias("total_revenue"),
+                money_parts("amount").alias("total_revenue"),
                 F.count("amount").alias("num_orders"),
             )
         )
         merged = _union(self.previous("category_state", batch_id), delta).groupBy("category").agg(
-            F.sum("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")
+            merged_money("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders")
         )
         return {"category_state": merged.coalesce(1)}
 
     def result(self) -> DataFrame:
         df = self.latest("category_state")
         if df is None:
-            df = self.spark.createDataFrame([], "category string, total_revenue double, num_orders bigint")
-        revenue = F.col("total_revenue").cast("double")
+            df = self.spark.createDataFrame([], "category string, total_revenue struct<exact: decimal(38,6), rest: double>, num_orders bigint")
+        revenue = money_value("total_revenue")
         return df.select(
             "category",
             revenue.alias("total_revenue"),
@@ -154,7 +157,7 @@ class RegionalAnalysisJob(StreamingJob):
         )
         sums = rows.groupBy("region").agg(
             F.count("order_id").alias("num_orders"),
-            money_total("amount").alias("total_revenue"),
+            money_parts("amount").alias("total_revenue"),
         )
         pairs = rows.where(F.col("customer_id").isNotNull()).select("region", "customer_id").distinct()
         seen = _read_runs(self.spark, self.root, "new_pairs", store.sequence_id(batch_id))
@@ -164,12 +167,12 @@ class RegionalAnalysisJob(StreamingJob):
             "region",
             F.coalesce("num_customers", F.lit(0)).alias("num_customers"),
             F.coalesce("num_orders", F.lit(0)).alias("num_orders"),
-            F.coalesce("total_revenue", F.lit(0).cast("decimal(38,6)")).alias("total_revenue"),
+            F.coalesce("total_revenue", F.struct(F.lit(0).cast(MONEY_TYPE).alias("exact"), F.lit(0.0).alias("rest"))).alias("total_revenue"),
         )
         merged = _union(self.previous("regional_state", batch_id), delta).groupBy("region").agg(
             F.sum("num_customers").alias("num_customers"),
             F.sum("num_orders").alias("num_orders"),
-            F.sum("total_revenue").alias("total_revenue"),
+            merged_money("total_revenue").alias("total_revenue"),
         )
         return {"new_pairs": new_pairs, "regional_state": merged.coalesce(1)}
 
@@ -177,9 +180,9 @@ class RegionalAnalysisJob(StreamingJob):
         df = self.latest("regional_state")
         if df is None:
             df = self.spark.createDataFrame(
-                [], "region string, num_customers bigint, num_orders bigint, total_revenue double"
+                [], "region string, num_customers bigint, num_orders bigint, total_revenue struct<exact: decimal(38,6), rest: double>"
             )
-        revenue = F.col("total_revenue").cast("double")
+        revenue = money_value("total_revenue")
         return df.select(
             "region", "num_customers", "num_orders", revenue.alias("total_revenue"),
             F.when(F.col("num_customers") > 0, revenue / F.col("num_customers"))
@@ -201,7 +204,7 @@ class KpiTotalsJob(StreamingJob):
         if seen_k is not None:
             categories = categories.join(seen_k, "category", "left_anti")
         sums = rows.agg(
-            money_total("amount").alias("total_revenue"),
+            money_parts("amount").alias("total_revenue"),
             F.count("order_id").alias("total_orders"),
         )
         delta = sums.select(
@@ -210,7 +213,7 @@ class KpiTotalsJob(StreamingJob):
             categories.agg(F.count(F.lit(1))).scalar().alias("total_categories"),
         )
         merged = _union(self.previous("kpi_totals", batch_id), delta).agg(
-            F.sum("total_revenue").alias("total_revenue"),
+            merged_money("total_revenue").alias("total_revenue"),
             F.sum("total_orders").alias("total_orders"),
             F.sum("total_customers").alias("total_customers"),
             F.sum("total_categories").alias("total_categories"),
@@ -225,7 +228,7 @@ class KpiTotalsJob(StreamingJob):
                 "total_revenue double, total_orders bigint, total_customers bigint, total_categories bigint",
             )
         return df.select(
-            F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+            F.coalesce(money_value("total_revenue"), F.lit(0.0)).alias("total_revenue"),
             F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
             F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
             F.coalesce("total_categories", F.lit(0)).cast("bigint").alias("total_categories"),
@@ -256,7 +259,7 @@ class ChurnStatusJob(StreamingJob):
             return self.spark.createDataFrame(
                 [], "customer_id string, last_completed_date date, churned boolean"
             )
-        cutoff = latest.select(F.date_sub(F.max("latest_date"), 90)).scalar().alias("cutoff_date")
+        cutoff = latest.select(F.date_sub(F.max("latest_date"), CHURN_DAYS)).scalar().alias("cutoff_date")
         return last.select("*", cutoff).select(
             "customer_id",
             "last_completed_date",
