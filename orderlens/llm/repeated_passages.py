@@ -79,9 +79,9 @@ def _repeated_starts(texts: DataFrame, window: int) -> DataFrame:
                 yield pa.record_batch([hashes.view(np.int64), ids[words.first + rows], start], names=["window", "doc_id", "start"])
 
     windows = store.staged(texts.mapInArrow(candidates, "window long, doc_id long, start int"), "repeated-passages")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
     return (
-        windows.join(first.select("window", "first"), "window").where("doc_id > first")
+        windows.join(first, "window").where("doc_id > first")
         .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     )
 
