@@ -22,6 +22,7 @@ CAPACITY = 4096
 END_ID = 1
 PACKED_TOGETHER = 40_000  # pieces that one task packs at a time
 _CACHED_WORDS = 300_000
+_MARKS = b".,;:!?*$%&#"
 _ROWS_OUT = 256  # pieces in one Arrow batch; each has up to CAPACITY ids
 _PATIENCE = 25  # sequences in a row that could not be emptied before the search ends
 
@@ -41,6 +42,11 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
+        letters = word.rstrip(_MARKS)
+        if len(letters) < len(word) and letters.isalpha():  # the tokenizer splits marks from letters
+            found = self[letters] + self[word[len(letters) :]]
+            self[word] = found
+            return found
         if word.isalpha():  # ASCII letters only: nothing to normalize or split
             ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
         else:
