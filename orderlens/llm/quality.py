@@ -128,7 +128,7 @@ class QualityNetwork:
         aside = draw.random(len(labels)) < 0.2
         given, truth = ((vectors - self.mean) / self.scale)[~aside], labels[~aside]
         steps = Adam(p, 0.005)
-        for _ in range(epochs):
+        for _ in range(max(epochs, 60_000 // max(1, len(truth)))):  # few examples are seen more often
             for part in np.array_split(draw.permutation(len(truth)), max(1, len(truth) // 128)):
                 x = given[part]
                 hidden = np.tanh(x @ p["first"] + p["shift"])

@@ -222,8 +222,9 @@ def train_network(texts: pa.Array, labels: np.ndarray, rounds: int = 3, epochs:
             examples.append(np.where(taken[order[chosen], :, None] >= 0, rows[taken[order[chosen]]], -1).astype(np.int32))
             truth.append(label[chosen])
         examples, truth = np.concatenate(examples), np.concatenate(truth)
-        for _ in range(epochs):
-            for part in np.array_split(draw.permutation(len(truth)), max(1, len(truth) // 256)):
+        size = int(np.clip(len(truth) // 30, 64, 256))
+        for _ in range(max(epochs, 20_000 // len(truth))):  # few examples are seen more often
+            for part in np.array_split(draw.permutation(len(truth)), max(1, len(truth) // size)):
                 rows = examples[part].reshape(-1, PARTS)
                 inside = rows[:, 0] >= 0
                 taken = np.where(inside, np.cumsum(inside) - 1, -1).reshape(len(part), WINDOW)
