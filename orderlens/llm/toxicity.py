@@ -23,7 +23,7 @@ BEGINNINGS = range(3, 10)  # lengths in bytes
 PARTS = len(BEGINNINGS) + 2
 ROW_BITS = 16  # table rows shared by words, beginnings and endings
 INPUT, STATE = 8, 8
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 4_000
 _EMPTY_SCORE = 0.0
 
 
@@ -47,7 +47,7 @@ def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     place[order] = np.cumsum(new) - 1
     starts, ends = words.starts[order[new]], words.ends[order[new]]
     text = words.text | ((words.text >= 65) & (words.text <= 90)).astype(np.uint8) << 5  # A-Z count as a-z
-    rows = np.full((len(starts), PARTS), 1 << ROW_BITS, np.int64)
+    rows = np.full((len(starts), PARTS), 1 << ROW_BITS, np.int32)
     rows[:, 0] = ranked[new] >> np.uint64(64 - ROW_BITS)
     code, last = np.zeros(len(starts), np.uint64), len(text) - 1
     for length in range(1, BEGINNINGS[-1] + 1):
