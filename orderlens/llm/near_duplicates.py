@@ -215,20 +215,14 @@ def _in_common(a: pa.Array, b: pa.Array, ngram: int) -> tuple[np.ndarray, np.nda
 
 def _verified(pairs: DataFrame, texts: DataFrame, ngram: int, min_percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets overlap enough, counted exactly."""
-    wanted = sketch.members(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")), "doc_id")
-
-    def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(sketch.maybe_member(wanted.value, batch["place"].to_numpy()))).select(["doc_id", "text"])
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common, total = _in_common(batch["a"], batch["b"], ngram)
             yield batch.filter(pa.array(common * 100 >= (total - common) * min_percent)).select(["u", "v"])
 
-    held = texts.where("doc_id is not null and text is not null").select(
-        "doc_id", "text", sketch.member_place("doc_id").alias("place")
-    ).mapInArrow(needed, "doc_id long, text string")
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))
+    held = sketch.maybe_among(texts.where("doc_id is not null and text is not null"), wanted, ["doc_id"])
     both = (
         pairs.join(held.withColumnsRenamed({"doc_id": "u", "text": "a"}), "u")
         .join(held.withColumnsRenamed({"doc_id": "v", "text": "b"}), "v")
@@ -236,6 +230,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, ngram: int, min_percent: int)
     return both.select("u", "v", "a", "b").mapInArrow(similar, "u long, v long")
 
 
+def _in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (u, v) that the groups found so far do not join."""
+    of = {name: groups.select(F.col("node").alias(name), F.col("component").alias(f"_{name}")) for name in "uv"}
+    both = pairs.select("u", "v").join(of["u"], "u", "left").join(of["v"], "v", "left")
+    return both.where(F.coalesce("_u", "u") != F.coalesce("_v", "v")).select("u", "v")
+
+
 def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents linked by similar shingle sets.
 
@@ -254,20 +255,22 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
 
     # Equal sets are one node of the graph from here on.
     known = features.where("doc_id is not null and n_shingles > 0")
-    sets = known.groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("first"))
-    copies = known.select("doc_id", "digest", "digest2", "n_shingles").join(sets, ["digest", "digest2", "n_shingles"])
-    copies = store.staged(copies.where("doc_id <> first").select("doc_id", "first"), "near-duplicates")
-
-    pieces = _repeated_pieces(known)
-    sketches = known.select("doc_id", "n_shingles", "sketch").join(copies, "doc_id", "left_anti")
-    pieces = store.staged(pieces, "near-duplicates")
+    same_set = ["digest", "digest2", "n_shingles"]
+    sets = known.groupBy(same_set).agg(F.min("doc_id").alias("first"))
+    copies = known.select("doc_id", *same_set).join(sets, same_set).where("doc_id <> first")
+    copies = store.staged(copies, "near-duplicates")
+    nodes = known.join(copies, ["doc_id", *same_set], "left_anti")
+    sketches = nodes.select("doc_id", "n_shingles", "sketch")
+
+    pieces = store.staged(_repeated_pieces(nodes), "near-duplicates")
     first = pieces.groupBy("piece").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
     pieces = store.staged(pieces.join(first.select("piece", "u"), "piece"), "near-duplicates")
 
     # A document is compared with that of the first holders of its pieces which shares most of them ...
-    tried = pieces.where("u < doc_id").groupBy("u", F.col("doc_id").alias("v")).agg(F.count(F.lit(1)).alias("shared"))
+    pairs = pieces.where("u < doc_id").groupBy("u", F.col("doc_id").alias("v")).agg(F.count(F.lit(1)).alias("shared"))
+    pairs = store.staged(pairs, "near-duplicates")
     tried = (
-        tried.join(sketches.alias("a"), F.col("u") == F.col("a.doc_id")).join(sketches.alias("b"), F.col("v") == F.col("b.doc_id"))
+        pairs.join(sketches.alias("a"), F.col("u") == F.col("a.doc_id")).join(sketches.alias("b"), F.col("v") == F.col("b.doc_id"))
         .where(_may_link("a", "b", min_percent)).groupBy("v").agg(F.max_by("u", F.struct("shared", -F.col("u"))).alias("u"))
     )
     tried = store.staged(tried.select("u", "v"), "near-duplicates")
@@ -275,11 +278,13 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     groups = connected_components(links)
 
     # ... and then with those that have the same piece but are in another group so far.
-    grouped = pieces.join(groups, pieces["doc_id"] == groups["node"], "left").select(
-        "piece", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("piece").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = store.staged(grouped.join(mixed.select("piece"), "piece").join(sketches, "doc_id"), "near-duplicates")
+    unjoined = store.staged(_in_different_groups(pairs, groups), "near-duplicates")
+    holders = pieces.select("piece", "u", F.col("doc_id").alias("v"))
+    mixed = sketch.maybe_among(holders, unjoined, ["u", "v"]).join(unjoined, ["u", "v"], "left_semi").select("piece").distinct()
+    mixed = store.staged(mixed, "near-duplicates")
+    apart = sketch.maybe_among(pieces.select("piece", "doc_id"), mixed, ["piece"]).join(mixed, "piece", "left_semi")
+    apart = apart.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(sketches, "doc_id")
+    apart = store.staged(apart.withColumn("component", F.coalesce("component", "doc_id")), "near-duplicates")
     a, b = apart.alias("a"), apart.alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     more = a.join(
@@ -299,9 +304,8 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     best = store.staged(best, "near-duplicates")
     links = store.staged(links.union(_verified(best, texts, ngram, min_percent)), "near-duplicates")
     groups = connected_components(links)
-    of = {name: groups.select(F.col("node").alias(name), F.col("component").alias(f"_{name}")) for name in "uv"}
-    rest = more.select("u", "v").join(best, ["u", "v"], "left_anti").join(of["u"], "u", "left").join(of["v"], "v", "left")
-    rest = store.staged(rest.where(F.coalesce("_u", "u") != F.coalesce("_v", "v")).select("u", "v"), "near-duplicates")
+    rest = _in_different_groups(more.join(best, ["u", "v"], "left_anti"), groups)
+    rest = store.staged(rest, "near-duplicates")
     links = links.union(_verified(rest, texts, ngram, min_percent)).union(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
     groups = connected_components(links)

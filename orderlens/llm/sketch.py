@@ -89,14 +89,14 @@ def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 MEMBER_BITS = 24
 
 
-def member_place(column: str) -> Column:
-    """The bit, counted from 1, that stands for a value in a membership filter."""
-    return F.pmod(F.xxhash64(column), F.lit(1 << MEMBER_BITS)) + 1
+def _member_place(columns: list[str]) -> Column:
+    """The bit, counted from 1, that stands for a row's values in a membership filter."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << MEMBER_BITS)) + 1
 
 
-def members(df: DataFrame, column: str) -> Broadcast:
-    """A 2 MB filter of a column's values: true for each of them, rarely for others."""
-    place = member_place(column)
+def _members(df: DataFrame, columns: list[str]) -> Broadcast:
+    """A 2 MB filter of the values in some columns."""
+    place = _member_place(columns)
     parts = df.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
@@ -106,7 +106,18 @@ def members(df: DataFrame, column: str) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast(held.reshape(-1))
 
 
-def maybe_member(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """True where a place is set in the filter."""
-    places = places - 1
-    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+def maybe_among(df: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` may also occur in ``wanted``.
+
+    None of those that do is lost and few others stay, so a join that follows
+    shuffles little else.  The columns must have the same types in both.
+    """
+    names, bits = df.columns, _members(wanted, columns)
+
+    def matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["_place"].to_numpy() - 1
+            found = bits.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(found.astype(bool))).select(names)
+
+    return df.withColumn("_place", _member_place(columns)).mapInArrow(matching, df.schema)
