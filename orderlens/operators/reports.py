@@ -78,6 +78,27 @@ def regional_analysis(completed: DataFrame) -> DataFrame:
     return _regional(completed, F.count_distinct("customer_id"))
 
 
+def revenue_drilldown(completed: DataFrame) -> DataFrame:
+    """Revenue, orders and customers for every combination of month, category and region, with subtotals.
+
+    The three flags tell which of them a row is broken down by.  A missing value
+    is a group of its own: null with its flag true.
+    """
+    return (
+        completed.cube("order_year_month", "category", "region")
+        .agg(
+            (F.grouping("order_year_month") == 0).alias("by_month"),
+            (F.grouping("category") == 0).alias("by_category"),
+            (F.grouping("region") == 0).alias("by_region"),
+            money_sum("amount").alias("total_revenue"),
+            F.count("order_id").alias("num_orders"),
+            F.count_distinct("customer_id").alias("num_customers"),
+        )
+        .select("by_month", "by_category", "by_region", "order_year_month", "category", "region",
+                "total_revenue", "num_orders", "num_customers")
+    )
+
+
 def approx_regional_analysis(completed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Regional report with HyperLogLog++ distinct-customer counts.
 

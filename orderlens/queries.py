@@ -201,6 +201,11 @@ def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.regional_analysis(completed_orders(spark, data_dir))
 
 
+def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue, orders and customers by month, category and region, with all subtotals."""
+    return reports.revenue_drilldown(completed_orders(spark, data_dir))
+
+
 def approx_regional_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional report with sketch-based distinct-customer counts."""
     return reports.approx_regional_analysis(completed_orders(spark, data_dir))

@@ -246,6 +246,12 @@ MONTHLY_REVENUE_SQL = _with(ENRICHED_CTE, "SELECT * FROM monthly ORDER BY order_
 CUSTOMER_SPEND_SQL = _with(ENRICHED_CTE, "SELECT * FROM spend")
 CATEGORY_PERFORMANCE_SQL = _with(ENRICHED_CTE, "SELECT * FROM category ORDER BY category")
 REGIONAL_ANALYSIS_SQL = _with(ENRICHED_CTE, "SELECT * FROM regional ORDER BY region")
+REVENUE_DRILLDOWN_SQL = _with(ENRICHED_CTE, f"""
+SELECT GROUPING(order_year_month) = 0 AS by_month, GROUPING(category) = 0 AS by_category,
+       GROUPING(region) = 0 AS by_region, order_year_month, category, region,
+       {_msum('amount')} AS total_revenue, count(order_id) AS num_orders,
+       count(DISTINCT customer_id) AS num_customers
+FROM completed GROUP BY CUBE (order_year_month, category, region)""")
 CHURN_CUTOFF_SQL = _with(ENRICHED_CTE, "SELECT * FROM cutoff")
 ACTIVE_CUSTOMERS_SQL = _with(ENRICHED_CTE, "SELECT * FROM active")
 CHURN_FLAG_SQL = _with(ENRICHED_CTE, """
