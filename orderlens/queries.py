@@ -2,8 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the Parquet tables
 (``customers_raw``, ``orders_raw``, ``products``, ``landing_files``,
-``landing_lines``) and returns a lazy DataFrame.  They compose the operators
-of :mod:`orderlens.operators` the way the cleaning and reporting jobs do.
+``landing_lines``) and returns a DataFrame.  They compose the operators of
+:mod:`orderlens.operators` the way the cleaning and reporting jobs do.  Most
+report queries write the cleaned tables to the session's shared folder when
+called; the rest is computed when the result is read.
 """
 
 from __future__ import annotations
