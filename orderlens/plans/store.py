@@ -51,9 +51,34 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps neither repeat its computation nor depend on the executors
     that did it.
     """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(name).staged(df)
+
+
+class Scratch:
+    """Intermediate tables of one job, removed as soon as nothing reads them any more.
+
+    Every table gets a fresh folder named here, and ``drop`` removes only those.
+    Drop a table after what was computed from it is itself written: a DataFrame
+    that still reads it would fail.
+    """
+
+    def __init__(self, name: str):
+        self._name = name
+        self._paths: dict[DataFrame, str] = {}
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        """``df`` written once as Parquet into a fresh shared folder and read back."""
+        path = new_workspace(df.sparkSession, self._name)
+        df.write.parquet(path)
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``staged`` returned."""
+        for table in tables:
+            fs, p = _fs(table.sparkSession, self._paths.pop(table))
+            fs.delete(p, True)
 
 
 def new_run_id() -> str:
