@@ -35,13 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component) for every node that has an edge to another one.
     Alternating star steps halve the height of every tree, so the number of
     passes grows with the logarithm of the longest chain; each pass is written
-    to the shared folder.
+    to the shared folder and replaces the one before.
     """
-    edges = store.staged(edges.select("u", "v").where("u <> v").distinct(), "components")
+    scratch = store.Scratch("components")
+    edges = scratch.staged(edges.select("u", "v").where("u <> v").distinct())
     before = None
     while True:
         sums = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first()
         if sums == before or not sums[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = sums
-        edges = store.staged(_stars(_stars(edges, small=False), small=True), "components")
+        moved = scratch.staged(_stars(_stars(edges, small=False), small=True))
+        scratch.drop(edges)
+        edges = moved

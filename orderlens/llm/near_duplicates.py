@@ -251,40 +251,44 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     a component.  An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    features = store.staged(_features(texts, _frequent_shingles(texts, ngram), ngram, min_percent), "near-duplicates")
+    scratch = store.Scratch("near-duplicates")
+    features = scratch.staged(_features(texts, _frequent_shingles(texts, ngram), ngram, min_percent))
 
     # Equal sets are one node of the graph from here on.
     known = features.where("doc_id is not null and n_shingles > 0")
     same_set = ["digest", "digest2", "n_shingles"]
     sets = known.groupBy(same_set).agg(F.min("doc_id").alias("first"))
     copies = known.select("doc_id", *same_set).join(sets, same_set).where("doc_id <> first")
-    copies = store.staged(copies, "near-duplicates")
+    copies = scratch.staged(copies)
     nodes = known.join(copies, ["doc_id", *same_set], "left_anti")
-    sketches = nodes.select("doc_id", "n_shingles", "sketch")
+    repeated = scratch.staged(_repeated_pieces(nodes))
+    sketches = scratch.staged(nodes.select("doc_id", "n_shingles", "sketch"))
+    documents = scratch.staged(features.select("doc_id", "n_shingles"))
+    scratch.drop(features)  # most of it are pieces that one document has alone
 
-    pieces = store.staged(_repeated_pieces(nodes), "near-duplicates")
-    first = pieces.groupBy("piece").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
-    pieces = store.staged(pieces.join(first.select("piece", "u"), "piece"), "near-duplicates")
+    first = repeated.groupBy("piece").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
+    pieces = scratch.staged(repeated.join(first.select("piece", "u"), "piece"))
+    scratch.drop(repeated)
 
     # A document is compared with that of the first holders of its pieces which shares most of them ...
     pairs = pieces.where("u < doc_id").groupBy("u", F.col("doc_id").alias("v")).agg(F.count(F.lit(1)).alias("shared"))
-    pairs = store.staged(pairs, "near-duplicates")
+    pairs = scratch.staged(pairs)
     tried = (
         pairs.join(sketches.alias("a"), F.col("u") == F.col("a.doc_id")).join(sketches.alias("b"), F.col("v") == F.col("b.doc_id"))
         .where(_may_link("a", "b", min_percent)).groupBy("v").agg(F.max_by("u", F.struct("shared", -F.col("u"))).alias("u"))
     )
-    tried = store.staged(tried.select("u", "v"), "near-duplicates")
-    links = store.staged(_verified(tried, texts, ngram, min_percent), "near-duplicates")
+    tried = scratch.staged(tried.select("u", "v"))
+    links = scratch.staged(_verified(tried, texts, ngram, min_percent))
     groups = connected_components(links)
 
     # ... and then with those that have the same piece but are in another group so far.
-    unjoined = store.staged(_in_different_groups(pairs, groups), "near-duplicates")
+    unjoined = scratch.staged(_in_different_groups(pairs, groups))
     holders = pieces.select("piece", "u", F.col("doc_id").alias("v"))
     mixed = sketch.maybe_among(holders, unjoined, ["u", "v"]).join(unjoined, ["u", "v"], "left_semi").select("piece").distinct()
-    mixed = store.staged(mixed, "near-duplicates")
+    mixed = scratch.staged(mixed)
     apart = sketch.maybe_among(pieces.select("piece", "doc_id"), mixed, ["piece"]).join(mixed, "piece", "left_semi")
     apart = apart.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(sketches, "doc_id")
-    apart = store.staged(apart.withColumn("component", F.coalesce("component", "doc_id")), "near-duplicates")
+    apart = scratch.staged(apart.withColumn("component", F.coalesce("component", "doc_id")))
     a, b = apart.alias("a"), apart.alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     more = a.join(
@@ -298,17 +302,18 @@ def jaccard_components(docs: DataFrame, ngram: int = NGRAM, min_percent: int = M
     # Similar documents differ in a bounded number of pieces, so they share all the others of those kept.
     differing = F.floor(F.col("total") * (100 - min_percent) / (100 + min_percent))
     more = more.where(F.col("shared") >= F.floor(F.col("less") * (100 - min_percent) / min_percent) + 1 - differing)
-    more = store.staged(more.join(tried, ["u", "v"], "left_anti"), "near-duplicates")
+    more = scratch.staged(more.join(tried, ["u", "v"], "left_anti"))
+    scratch.drop(pieces, apart)
     # One pair may join two groups; the others between them are looked at only if they are still apart.
     best = more.groupBy("low", "high").agg(F.max_by(F.struct("u", "v"), F.struct("shared", "u", "v")).alias("pair")).select("pair.*")
-    best = store.staged(best, "near-duplicates")
-    links = store.staged(links.union(_verified(best, texts, ngram, min_percent)), "near-duplicates")
+    best = scratch.staged(best)
+    links = scratch.staged(links.union(_verified(best, texts, ngram, min_percent)))
     groups = connected_components(links)
     rest = _in_different_groups(more.join(best, ["u", "v"], "left_anti"), groups)
-    rest = store.staged(rest, "near-duplicates")
+    rest = scratch.staged(rest)
     links = links.union(_verified(rest, texts, ngram, min_percent)).union(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
     groups = connected_components(links)
-    return features.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    return documents.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
