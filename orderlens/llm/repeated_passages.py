@@ -62,7 +62,7 @@ def _anchors(batch: pa.RecordBatch, window: int) -> Iterator[np.ndarray]:
 
 
 def _repeated_starts(texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, starts): the windows of each document that also stand in an earlier one."""
+    """(doc_id, _starts): the windows of each document that also stand in an earlier one."""
     bits = sketch.repeated_cells(texts, lambda batch: _anchors(batch, window))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,12 +78,15 @@ def _repeated_starts(texts: DataFrame, window: int) -> DataFrame:
                 start = (at[kept] - words.bounds[rows]).astype(np.int32)
                 yield pa.record_batch([hashes.view(np.int64), ids[words.first + rows], start], names=["window", "doc_id", "start"])
 
-    windows = store.staged(texts.mapInArrow(candidates, "window long, doc_id long, start int"), "repeated-passages")
+    scratch = store.Scratch("repeated-passages")
+    windows = scratch.staged(texts.mapInArrow(candidates, "window long, doc_id long, start int"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-    return (
+    starts = scratch.staged(
         windows.join(first, "window").where("doc_id > first")
-        .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+        .groupBy("doc_id").agg(F.collect_set("start").alias("_starts"))
     )
+    scratch.drop(windows)
+    return starts
 
 
 def _kept_words(words: list[bytes], starts: np.ndarray, window: int) -> list[bytes]:
@@ -134,7 +137,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     starts = _repeated_starts(texts, window).withColumnRenamed("doc_id", "_of")
-    joined = docs.join(starts, docs["doc_id"] == F.col("_of"), "left").withColumn("_left", _cut(window)("text", "starts"))
+    # Only texts that may lose words are shuffled to meet their windows.
+    may_lose = sketch.may_occur([docs["doc_id"].cast("long")], starts.select("_of"))
+    joined = docs.where(may_lose).join(starts, docs["doc_id"] == F.col("_of"), "left").drop("_of")
+    joined = joined.union(docs.where(~may_lose).withColumn("_starts", F.lit(None).cast("array<int>")))
+    joined = joined.withColumn("_left", _cut(window)("text", "_starts"))
     added = ["n_words", "n_removed", "kept_sha256"]
-    kept = [F.col("_left.text").alias("text") if name == "text" else docs[name] for name in docs.columns if name not in added]
+    kept = [F.col("_left.text").alias("text") if name == "text" else F.col(name) for name in docs.columns if name not in added]
     return joined.select(*kept, *(f"_left.{name}" for name in added))

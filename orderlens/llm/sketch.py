@@ -89,21 +89,31 @@ def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 MEMBER_BITS = 24
 
 
-def _member_place(columns: list[str]) -> Column:
-    """The bit, counted from 1, that stands for a row's values in a membership filter."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << MEMBER_BITS)) + 1
-
-
-def _members(df: DataFrame, columns: list[str]) -> Broadcast:
-    """A 2 MB filter of the values in some columns."""
-    place = _member_place(columns)
-    parts = df.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+def _members(places: DataFrame) -> Broadcast:
+    """A 2 MB filter of the bits, counted from 1, that a table's one column holds."""
+    parts = places.toDF("place").groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     held = np.zeros(((1 << MEMBER_BITS) // 32768, 4096), np.uint8)
     for row in parts.collect():  # at most 512 rows
         held[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return df.sparkSession.sparkContext.broadcast(held.reshape(-1))
+    return places.sparkSession.sparkContext.broadcast(held.reshape(-1))
+
+
+def may_occur(keys: list[Column], wanted: DataFrame) -> Column:
+    """False where ``keys`` are certainly no row of ``wanted``, which has the same types; never null."""
+
+    def place(columns: list[Column]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(1 << MEMBER_BITS)) + 1
+
+    bits = _members(wanted.select(place([F.col(name) for name in wanted.columns])))
+
+    @F.arrow_udf("boolean")
+    def found(places: pa.Array) -> pa.Array:
+        at = places.to_numpy() - 1
+        return pa.array((bits.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return found(place(keys))
 
 
 def maybe_among(df: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
@@ -112,12 +122,4 @@ def maybe_among(df: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFra
     None of those that do is lost and few others stay, so a join that follows
     shuffles little else.  The columns must have the same types in both.
     """
-    names, bits = df.columns, _members(wanted, columns)
-
-    def matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch["_place"].to_numpy() - 1
-            found = bits.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
-            yield batch.filter(pa.array(found.astype(bool))).select(names)
-
-    return df.withColumn("_place", _member_place(columns)).mapInArrow(matching, df.schema)
+    return df.where(may_occur([df[name] for name in columns], wanted.select(*columns)))
