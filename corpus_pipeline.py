@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), works on
 all that the step before kept and returns documents with the same columns; the
 last one returns the packed pieces.  ``run`` writes every step's result to the
-session's shared folder before the next one reads it.
+session's shared folder before the next one reads it, and removes it afterwards.
 """
 
 from __future__ import annotations
@@ -77,6 +77,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    scratch, before = store.Scratch("corpus-pipeline"), []
     for _, stage in STAGES:
-        docs = store.staged(stage(spark, docs, sf_dir), "corpus-pipeline")
+        docs = scratch.staged(stage(spark, docs, sf_dir))
+        scratch.drop(*before)
+        before = [docs]
     return docs
