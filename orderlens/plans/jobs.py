@@ -15,9 +15,11 @@ from orderlens.config import REPORT_NAMES, TOP_K
 from orderlens.functions.money import money_sum
 from orderlens.operators import cleaning, dashboard, enrich, quality, reports
 from orderlens.plans import store
+from orderlens.sources import tables
 
 CUSTOMERS = "customers_clean"
 ORDERS = "orders_clean"
+PRODUCTS = "products"
 COMPLETED = "completed_orders"
 REPORT_MONEY = {
     "monthly_revenue": "total_revenue",
@@ -214,6 +216,33 @@ def nightly_refresh(
     return run_id
 
 
+def csv_extracts_job(spark: SparkSession, customers_csv: str, orders_csv: str, products_csv: str, root: str) -> str:
+    """Clean and report from three CSV extracts as one committed run; returns its id.
+
+    An extract that is missing, empty or has only a header fails the job before
+    anything is written.
+    """
+    raw_customers = tables.read_raw_customers_csv(spark, customers_csv)
+    raw_orders = tables.read_raw_orders_csv(spark, orders_csv)
+    products = tables.read_products_csv(spark, products_csv)
+    for df, what in ((raw_customers, "customer extract"), (raw_orders, "order extract"), (products, "catalogue")):
+        require_rows(df, what)
+    run_id = store.new_run_id()
+    clean_into(spark, raw_customers, raw_orders, root, run_id)
+    # A row without a name can match no order.
+    store.write_table(products.where("product_name is not null"), root, run_id, PRODUCTS)
+    customers, orders, products = (store.read_table(spark, root, run_id, name) for name in (CUSTOMERS, ORDERS, PRODUCTS))
+    analyse_into(spark, customers, orders, products, root, run_id)
+    store.commit(spark, root, run_id)
+    return run_id
+
+
+def enriched_orders(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Orders of all statuses with their customer and catalogue columns, from a run of :func:`csv_extracts_job`."""
+    customers, orders, products = (store.read_table(spark, root, run_id, name) for name in (CUSTOMERS, ORDERS, PRODUCTS))
+    return enrich.join_products(enrich.join_customers(orders, customers), products)
+
+
 def quality_audit_job(
     spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, products: DataFrame, root: str
 ) -> str:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from orderlens.operators.cleaning import blank_to_null
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,30 +41,28 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
-def text_schema(columns: Sequence[str]) -> T.StructType:
-    """All-string schema for a raw extract."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A headered raw CSV extract with every column as text.
+    """The named columns of a headered CSV extract, all as text.
 
-    Types are never inferred (inference reads '2022-06' as a timestamp);
-    doubled quotes are unescaped and outer spaces are kept, so cleaning sees
-    the text as written.  Missing tokens stay text here; cleaning nulls them.
+    Columns are found by the header's names, in whatever order; one that is
+    missing is an error.  Quoted fields may span lines, so a file is read by
+    one task: large extracts should come as several files with the same header.
+    Doubled quotes are unescaped and outer spaces kept.  Empty fields are null;
+    missing tokens stay text here and are nulled by cleaning.
     """
-    return (
-        spark.read.schema(text_schema(columns))
-        .option("header", "true")
+    table = (
+        spark.read.option("header", "true")
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .csv(path)
     )
+    missing = [name for name in columns if name not in table.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return table.select(*columns)
 
 
 def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,3 +73,8 @@ def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_customers_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw customer extract in CSV form."""
     return read_raw_csv(spark, path, CUSTOMER_COLUMNS)
+
+
+def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A product catalogue in CSV form: missing tokens are null, prices are numbers."""
+    return blank_to_null(read_raw_csv(spark, path, PRODUCT_COLUMNS)).withColumn("unit_price", F.expr("try_cast(unit_price as double)"))
