@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), works on
 all that the step before kept and returns documents with the same columns; the
-last one returns the packed pieces.  ``run`` writes every step's result to the
+last one returns the packed pieces with their token ids.  ``run`` writes every step's result to the
 session's shared folder before the next one reads it, and removes it afterwards.
 """
 
@@ -60,9 +60,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents and their places in sequences of at most 4096 tokens."""
+    """Token pieces of all documents, with their ids, and their places in sequences of at most 4096 tokens."""
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack_pieces(store.staged(pieces.drop("ids"), "packing"))
+    # Documents may occur twice or lack a doc_id, so each piece gets a key of its own.
+    pieces = store.staged(pieces.withColumn("_key", F.monotonically_increasing_id()), "packing")
+    places = store.staged(packing.pack_pieces(pieces.select("_key", "doc_id", "piece", "length")).select("_key", "sequence_id", "offset"), "packing")
+    return pieces.join(places, "_key").drop("_key")
 
 
 STAGES = [

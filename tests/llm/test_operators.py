@@ -131,6 +131,21 @@ def test_packing_is_gapless_and_tight(spark, docs):
         assert held.sum() <= packing.CAPACITY and (np.cumsum(held) - held == offset[of == k][order]).all()
 
 
+def test_packed_sequences_hold_the_tokens(spark, docs):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    few = docs.where("doc_id between 3 and 25")
+    rows = corpus_pipeline.pack_sequences(spark, few.union(few.where("doc_id > 20")).union(few.where("doc_id > 22").withColumn("doc_id", F.lit(None).cast("long"))), "").collect()
+    sequences = [np.frombuffer(b"".join(r.ids for r in sorted(held, key=lambda r: r.offset)), "<u4").tolist()
+                 for _, held in itertools.groupby(sorted(rows, key=lambda r: r.sequence_id), key=lambda r: r.sequence_id)]
+    assert all(len(s) <= packing.CAPACITY for s in sequences)
+    packed = sorted(" ".join(map(str, s)) for sequence in sequences for s in np.split(sequence, np.flatnonzero(np.array(sequence) == 1) + 1) if len(s))
+    given = [texts()[i] or "" for i in [*range(3, 26), *range(21, 26), *range(23, 26)]]
+    assert packed == sorted(" ".join(map(str, [*tokenizer.encode(t, add_special_tokens=False).ids, 1])) for t in given)
+
+
 def test_shards_are_exact_and_repeatable(docs, nothing):
     first, again = (sorted(map(tuple, sharding.shuffle_into_shards(docs.select("doc_id", "text"), 4, part_rows=7).select("doc_id", "shard", "slot").collect())) for _ in range(2))
     sizes = [sorted(slot for _, shard, slot in first if shard == k) for k in range(4)]
