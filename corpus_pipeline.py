@@ -2,8 +2,9 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), works on
 all that the step before kept and returns documents with the same columns; the
-last one returns the packed pieces with their token ids.  ``run`` writes every step's result to the
-session's shared folder before the next one reads it, and removes it afterwards.
+last one returns the packed pieces with their token ids.  ``run`` writes every
+step's result to the session's shared folder before the next one reads it, and
+removes it afterwards.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import mixing, packing
 from orderlens.llm.near_duplicates import jaccard_components
+from orderlens.llm.queries import POSITIVE_FROM
 from orderlens.llm.repeated_passages import drop_repeated_passages
 from orderlens.llm.toxicity import toxicity_scorer
 from orderlens.plans import store
 
-TOXIC_FROM = 0.5
 MIX_SHARE = 1.5  # words of the mix over the words given
 SOURCE_WEIGHTS = (3, 1, 2)  # repeated over the sources in order of their names
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below ``TOXIC_FROM``; texts without words stay."""
+    """Documents whose toxicity score stays below ``POSITIVE_FROM``; texts without words stay."""
     score = toxicity_scorer(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.where(score("text") < TOXIC_FROM)
+    return docs.where(score("text") < POSITIVE_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

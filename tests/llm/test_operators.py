@@ -187,6 +187,15 @@ def test_classifiers_on_held_out_documents(spark, docs, nothing, scorer, name, b
     assert scorer(docs, labels.where("false"))("text") is not None and nothing.select(score("text")).count() == 0
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "toxicity_scorer", lambda docs, labels: lambda text: F.col(text).cast("double"))
+    scores = spark.createDataFrame([(1, "0.29"), (2, "0.3"), (3, "0.45"), (4, "0.9")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, scores, str(tmp_path)).collect()] == [1]
+
+
 def test_likelihood_prefers_the_corpus_order(spark, docs):
     rows = [(i, " ".join(["the", "red", "fox", "ran", "home"] * 20)) for i in range(50)]
     shuffled = rows[0][1].split()
