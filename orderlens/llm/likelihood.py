@@ -1,16 +1,23 @@
 """Pseudo-likelihood of documents under a masked model of the corpus.
 
-Every word is hidden in turn and predicted from the two words on either side.
-Words fall into classes: the most frequent ones have their own, the others share
-one by their ending.  Spark counts, over every word of the corpus, how often each
-class stands in each surrounding; a small network is trained in numpy on these
-counts, which is the same as training on every window.  A word's probability is
-that of its class in its surroundings times its share of the class.
+Every word is hidden in turn and predicted from the words on either side, first
+its class, then the word within the class.  The most frequent words are a class
+of their own, the others share one by their ending.  A small network, trained in
+numpy on how often each class stands in each surrounding, predicts the class from
+two words on either side.  The word within it follows from how often the corpus
+has it after the word before and ahead of the word after, and, the less is known
+of these pairs, from its own frequency.  The hidden place itself is not counted,
+so a word or pair that stands nowhere else finds no support in itself.
+
+Words and pairs are counted by 48 bits of their hashes, however many there are.  The
+corpus is cut into blocks of whole documents.  Each block sends its distinct
+hashes, split by range, to be added up, and gets back their totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +25,159 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.training import Adam
-from orderlens.llm.words import Words, hashed_words, mix
+from orderlens.llm.words import hashed_words, mix
+from orderlens.plans import store
 
-ROW_BITS = 16  # word counts kept
 CLASSES, OWN_CLASS = 32, 20  # class 0 stands for the space around a text
 OUTER = 4  # coarser classes of the second word on either side
 SIZE, HIDDEN = 8, 32
+BLOCK_WORDS = 1 << 20
+BACK_OFF = 5.0  # a word's own frequency weighs as much as so many pairs
+UNSEEN = 0.5  # added to every word's count
+_KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # of a hash that is counted
 _GROUP = 4_096  # counts that travel together
+_BLOCK = "doc_ids array<long>, lengths binary, words binary, endings binary, tokens binary"
 
 
-def _rows(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first, which compresses small or sorted numbers well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _word_counts(words: Words) -> np.ndarray:
-    return np.bincount(_rows(words), minlength=1 << ROW_BITS)
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
-def summed_counts(texts: DataFrame, counts_of, size: int) -> np.ndarray:
-    """Add up, over all texts, an array of ``size`` counts that ``counts_of`` gives for some words."""
+def _word_blocks(docs: DataFrame) -> DataFrame:
+    """The corpus as blocks of whole documents, stored once.
+
+    A block has its documents' ids and numbers of words, its distinct words'
+    hashes in order, the class each would share by its ending, and for every
+    place the number of its word among them.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, lengths, hashes, endings, held = [], [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            words, first, tokens = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            doc_ids = pa.concat_arrays(ids)
+            columns = [np.concatenate(lengths).astype(np.int64), words, np.concatenate(endings)[first], tokens.astype(np.uint32)]
+            return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids), *(pa.array([_packed(c)], pa.binary()) for c in columns)],
+                                   names=["doc_ids", "lengths", "words", "endings", "tokens"])
+
+        for batch in batches:
+            for words in hashed_words(batch["text"]):
+                last = words.ends - 1
+                ending = words.text[last].astype(np.uint64) * np.uint64(256) + words.text[np.maximum(last - 1, words.starts)] if len(last) else np.zeros(0, np.uint64)
+                ids.append(batch["doc_id"].slice(words.first, len(words.counts)))
+                lengths.append(words.counts)
+                hashes.append(words.hashes)
+                endings.append((1 + OWN_CLASS + mix(ending) % np.uint64(CLASSES - 1 - OWN_CLASS)).astype(np.uint8))
+                held += len(words.hashes)
+                if held >= BLOCK_WORDS:
+                    yield block()
+                    ids, lengths, hashes, endings, held = [], [], [], [], 0
+        if ids:
+            yield block()
+
+    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _BLOCK)
+    return store.staged(blocks.withColumn("block", F.monotonically_increasing_id()), "likelihood")
+
+
+class Block(NamedTuple):
+    """A block's words in a row, with two empty places before, between and after its documents."""
+
+    lengths: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+    places: np.ndarray  # where each token stands in the row
+    hashes: np.ndarray  # of the row; 0 at empty places
+    classes: np.ndarray
+
+    @classmethod
+    def read(cls, table: pa.RecordBatch | pa.Table, i: int, own: np.ndarray) -> Block:
+        """``own`` has the hashes of the words with a class of their own, from class 1 on."""
+        lengths, words, endings, tokens = (_unpacked(table[name][i], kind) for name, kind in (("lengths", np.int64), ("words", np.uint64), ("endings", np.uint8), ("tokens", np.uint32)))
+        class_of = endings.astype(np.int64)
+        for k, word in enumerate(own):
+            class_of[words == word] = k + 1
+        places = np.arange(len(tokens)) + 2 * (np.repeat(np.arange(len(lengths)), lengths) + 1)
+        hashes, classes = np.zeros(len(tokens) + 2 * len(lengths) + 2, np.uint64), np.zeros(len(tokens) + 2 * len(lengths) + 2, np.int64)
+        hashes[places], classes[places] = words[tokens], class_of[tokens]
+        return cls(lengths, words, tokens, places, hashes, classes)
+
+    def surroundings(self) -> np.ndarray:
+        """One number for the classes of the two words before and after each word."""
+        outer = lambda c: np.where(c == 0, 0, 1 + (c > OWN_CLASS // 2) + (c > OWN_CLASS))
+        at = lambda step: self.classes[self.places + step]
+        return ((outer(at(-2)) * CLASSES + at(-1)) * CLASSES + at(1)) * OUTER + outer(at(2))
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes of all that is counted, in order, how often each occurs, and the number of each among them.
+
+        These are, for neighbours in the row, both words, the first word and the
+        second's class, the first's class and the second word; then the single words.
+        """
+        pair = lambda kind, a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(kind))
+        before, after = self.hashes[:-1], self.hashes[1:]
+        found = [pair(1, before, after), pair(2, before, self.classes[1:]), pair(3, after, self.classes[:-1]), self.words]
+        keys, number = np.unique(np.concatenate(found) & _KEPT_BITS, return_inverse=True)
+        times = np.bincount(number[: 3 * len(before)], minlength=len(keys))
+        times[number[3 * len(before) :]] += np.bincount(self.tokens, minlength=len(self.words))
+        return keys, times, number
+
+
+def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
+    """(block, part, totals): how often each of a block's keys occurs in the corpus, in the keys' order."""
+    bits = max(4, blocks.count().bit_length() - 1)  # about as many parts as blocks, so none outgrows a task
+
+    def asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                keys, times, _ = Block.read(batch, i, own).keys()
+                cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                split = lambda values: pa.array([_packed(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+                yield pa.record_batch([pa.array([batch["block"][i].as_py()] * (1 << bits), pa.int64()), pa.array(range(1 << bits), pa.int32()), split(keys), split(times)],
+                                      names=["block", "part", "keys", "times"])
+
+    def added(table: pa.Table) -> pa.Table:
+        keys = [_unpacked(k, np.uint64) for k in table["keys"]]
+        times = np.concatenate([_unpacked(t, np.int64) for t in table["times"]])
+        number = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        totals = np.bincount(number, weights=times).astype(np.int64)[number]
+        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        return table.select(["block", "part"]).append_column("totals", pa.array([_packed(p) for p in parts], pa.binary()))
+
+    asked_for = blocks.mapInArrow(asked, "block long, part int, keys binary, times binary")
+    return asked_for.groupBy("part").applyInArrow(added, "block long, part int, totals binary")
+
+
+def _vocabulary(blocks: DataFrame) -> DataFrame:
+    """(word, ending, n): every distinct word's hash, the class of its ending and how often it occurs."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, endings, tokens in zip(batch["words"], batch["endings"], batch["tokens"]):
+                words = _unpacked(words, np.int64)
+                n = np.bincount(_unpacked(tokens, np.uint32), minlength=len(words))
+                yield pa.record_batch([pa.array(words), pa.array(_unpacked(endings, np.uint8).astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
+
+    counts = blocks.select("words", "endings", "tokens").mapInArrow(counted, "word long, ending int, n long")
+    return store.staged(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "likelihood")
+
+
+def _class_counts(blocks: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often each class stands in each surrounding; their number is fixed."""
+    size = OUTER * CLASSES * CLASSES * OUTER * CLASSES
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for words in hashed_words(batch["text"]):
-                if len(words.hashes):
-                    total += counts_of(words)
+            for i in range(len(batch)):
+                block = Block.read(batch, i, own)
+                total += np.bincount(block.surroundings() * CLASSES + block.classes[block.places], minlength=size)
         parts = total.reshape(-1, _GROUP)
         yield pa.record_batch([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
@@ -56,31 +190,9 @@ def summed_counts(texts: DataFrame, counts_of, size: int) -> np.ndarray:
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["part", "counts"])
 
     out = np.zeros((size // _GROUP, _GROUP), np.int64)
-    for row in texts.mapInArrow(counted, "part int, counts binary").repartition("part").mapInArrow(added, "part int, counts binary").collect():
+    for row in blocks.mapInArrow(counted, "part int, counts binary").repartition("part").mapInArrow(added, "part int, counts binary").collect():
         out[row.part] = np.frombuffer(row.counts, np.int64)  # `size` numbers in all
-    return out.reshape(-1)
-
-
-def _classes(words: Words, own: np.ndarray) -> np.ndarray:
-    """Class of each word; ``own`` has the class of the table rows with one to themselves, 0 for others."""
-    last = words.ends - 1
-    ending = words.text[last].astype(np.uint64) * np.uint64(256) + words.text[np.maximum(last - 1, words.starts)]
-    shared = 1 + OWN_CLASS + (mix(ending) % np.uint64(CLASSES - 1 - OWN_CLASS)).astype(np.int64)
-    found = own[_rows(words)]
-    return np.where(found > 0, found, shared)
-
-
-def _surroundings(words: Words, classes: np.ndarray) -> np.ndarray:
-    """One number for the classes of the two words before and after each word."""
-    rows = words.row_of_word()
-
-    def at(step: int) -> np.ndarray:
-        other = np.clip(np.arange(len(classes)) + step, 0, len(classes) - 1)
-        inside = (rows[other] == rows) & (other == np.arange(len(classes)) + step)
-        return np.where(inside, classes[other], 0)
-
-    outer = lambda c: np.where(c == 0, 0, 1 + (c > OWN_CLASS // 2) + (c > OWN_CLASS))
-    return ((outer(at(-2)) * CLASSES + at(-1)) * CLASSES + at(1)) * OUTER + outer(at(2))
+    return out.reshape(-1, CLASSES)
 
 
 def train_window_network(counts: np.ndarray, passes: int = 60, seed: int = 1) -> np.ndarray:
@@ -119,38 +231,39 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text.  Returns doc_id, n_words, log_likelihood (the
     sum of every word's log-probability given the words around it) and
     mean_log_likelihood (per word; comparable between lengths).  Null and blank
-    texts have no words, a sum of 0 and no mean.
+    texts have no words, a sum of 0 and no mean.  Texts that the corpus repeats
+    support each other.
     """
-    texts = docs.select("text")
-    word_counts = summed_counts(texts, _word_counts, 1 << ROW_BITS)
-    own = np.zeros(1 << ROW_BITS, np.int64)
-    own[np.argsort(-word_counts, kind="stable")[:OWN_CLASS]] = np.arange(1, OWN_CLASS + 1)
-    size = OUTER * CLASSES * CLASSES * OUTER
-
-    def class_counts(words: Words) -> np.ndarray:
-        classes = _classes(words, own)
-        return np.bincount(_surroundings(words, classes) * CLASSES + classes, minlength=size * CLASSES)
-
-    counts = summed_counts(texts, class_counts, size * CLASSES).reshape(size, CLASSES)
-    log_p = train_window_network(counts).astype(np.float32)
-    per_class = np.log(np.maximum(counts.sum(axis=0), 1))
-    held = docs.sparkSession.sparkContext.broadcast((own, log_p, per_class, np.log(np.maximum(word_counts, 1))))
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, log_p, per_class, per_word = held.value
-        for batch in batches:
-            for words in hashed_words(batch["text"]):
-                n, total = words.counts, np.zeros(len(words.counts))
-                if len(words.hashes):
-                    classes = _classes(words, own)
-                    # A word that shares its table row with others may outnumber its class.
-                    share = np.minimum(per_word[_rows(words)] - per_class[classes], 0)
-                    sums = np.concatenate([[0], np.cumsum(log_p[_surroundings(words, classes), classes] + share)])
-                    total = sums[words.bounds[1:]] - sums[words.bounds[:-1]]
-                mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-                yield pa.record_batch([batch["doc_id"].slice(words.first, len(n)), pa.array(n), pa.array(total), mean],
-                                      names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    blocks = _word_blocks(docs)
+    vocabulary = _vocabulary(blocks)
+    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
+    own = np.array([row.word for row in frequent], np.int64).view(np.uint64)
+    # Distinct words and places of each class.
+    distinct, places = np.zeros(CLASSES), np.zeros(CLASSES)
+    for row in vocabulary.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+        distinct[row.ending], places[row.ending] = row.words, row.n
+    for k, row in enumerate(frequent):
+        distinct[[k + 1, row.ending]] += 1, -1
+        places[[k + 1, row.ending]] += row.n, -row.n
+    log_p = train_window_network(_class_counts(blocks, own)).astype(np.float32)
+    held = docs.sparkSession.sparkContext.broadcast((own, log_p, distinct, places))
+
+    def scored(held_block: pa.Table, totals: pa.Table) -> pa.Table:
+        own, log_p, distinct, places = held.value
+        block = Block.read(held_block, 0, own)
+        number, at, kind = block.keys()[2], block.places, block.classes[block.places]
+        total = np.concatenate([_unpacked(t, np.int64) for t in totals.sort_by("part")["totals"]])[number] - 1  # without the place itself
+        pairs, class_after, class_before = total[: 3 * (len(block.hashes) - 1)].reshape(3, -1)
+        alone = (total[3 * len(pairs) :][block.tokens] + UNSEEN) / (places[kind] - 1 + UNSEEN * distinct[kind])
+        given = lambda pair, among: (pair + BACK_OFF * alone) / (among + BACK_OFF)
+        within = (given(pairs[at - 1], class_after[at - 1]) + given(pairs[at], class_before[at])) / 2
+        sums = np.concatenate([[0], np.cumsum(log_p[block.surroundings(), kind] + np.log(within))])
+        ends = np.cumsum(block.lengths)
+        score = sums[ends] - sums[ends - block.lengths]
+        mean = pa.array(score / np.maximum(block.lengths, 1), mask=block.lengths == 0)
+        return pa.table([held_block["doc_ids"].combine_chunks().flatten(), pa.array(block.lengths), pa.array(score), mean],
+                        names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+
+    return blocks.groupBy("block").cogroup(_corpus_totals(blocks, own).groupBy("block")).applyInArrow(
         scored, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
     )

@@ -205,6 +205,15 @@ def test_likelihood_prefers_the_corpus_order(spark, docs):
     assert found[0].log_likelihood > found[99].log_likelihood and found[100].mean_log_likelihood is None and found[100].n_words == 0
 
 
+def test_likelihood_knows_which_word_follows(spark):
+    first, second = ([f"{stem}{k}{end}" for k in range(60)] for stem, end in (("a", "xx"), ("b", "yy")))
+    draw, frequent = random.Random(1), " ".join(f"often{k}" for k in range(25)) + " "
+    rows = [(i, 3 * frequent + " ".join(f"{first[k]} {second[k]}" for k in draw.choices(range(60), k=50))) for i in range(60)]
+    swapped = " ".join(w if w[0] != "b" else second[(int(w[1:-2]) + 1) % 60] for w in rows[0][1].split())  # same endings
+    found = {r.doc_id: r.mean_log_likelihood for r in score_likelihood(spark.createDataFrame([*rows, (99, swapped)], "doc_id long, text string")).collect()}
+    assert len(found) == 61 and found[0] > found[99] + 1
+
+
 def test_word_counts():
     column = pa.array(["a b", None, "", " c\x0bd e ", "f"])
     assert count_words(column).to_pylist() == [2, 0, 0, 2, 1] and count_words(column.slice(3)).to_pylist() == [2, 1]
