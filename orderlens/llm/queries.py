@@ -19,6 +19,7 @@ from orderlens.llm.neighbours import nearest_vectors
 from orderlens.llm.quality import quality_scorer
 from orderlens.llm.repeated_passages import drop_repeated_passages
 from orderlens.llm.sharding import shuffle_into_shards
+from orderlens.llm.token_index import indexed_documents, read_token_index, write_token_index
 from orderlens.llm.toxicity import toxicity_scorer
 from orderlens.plans import store
 
@@ -98,3 +99,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document's words follow from those around them, by the corpus's own statistics."""
     return score_likelihood(_table(spark, data_dir, "documents"))
+
+
+def indexed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to index files; where each document stands in them, read back from the files."""
+    path = store.new_workspace(spark, "token-index")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_index(_table(spark, data_dir, "documents"), path, tokenizer)
+    documents = indexed_documents(read_token_index(spark, path))
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
