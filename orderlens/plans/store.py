@@ -80,6 +80,10 @@ class Scratch:
             fs, p = _fs(table.sparkSession, self._paths.pop(table))
             fs.delete(p, True)
 
+    def drop_all(self) -> None:
+        """Remove every table that ``staged`` returned and that is still there."""
+        self.drop(*self._paths)
+
 
 def new_run_id() -> str:
     """A run id that sorts after earlier ones: UTC time to the microsecond and a random suffix."""
