@@ -16,11 +16,13 @@ from orderlens.llm import mixing, packing
 from orderlens.llm.likelihood import score_likelihood
 from orderlens.llm.near_duplicates import jaccard_components
 from orderlens.llm.neighbours import nearest_vectors
+from orderlens.llm.phrases import collocations
 from orderlens.llm.quality import quality_scorer
 from orderlens.llm.repeated_passages import drop_repeated_passages
 from orderlens.llm.sharding import shuffle_into_shards
 from orderlens.llm.token_index import indexed_documents, read_token_index, write_token_index
 from orderlens.llm.toxicity import toxicity_scorer
+from orderlens.llm.vector_codes import compress_vectors
 from orderlens.plans import store
 
 POSITIVE_FROM = 0.3  # scores from here on count as label 1
@@ -108,3 +110,13 @@ def indexed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     write_token_index(_table(spark, data_dir, "documents"), path, tokenizer)
     documents = indexed_documents(read_token_index(spark, path))
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as codes of four codebook entries, with their errors."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two and three words in each language."""
+    return collocations(_table(spark, data_dir, "documents"))
