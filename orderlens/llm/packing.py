@@ -1,7 +1,7 @@
 """Packing of tokenized documents into sequences of a fixed length.
 
-Documents are tokenized word by word, cut only where they are longer than a
-sequence, and the pieces packed by best fit.  A local search then takes the
+Documents are cut only where they have more tokens than a sequence, and the
+pieces packed by best fit.  A local search then takes the
 emptiest sequences apart: it moves pieces into fuller ones, or exchanges one or
 two pieces there for a longer one, as long as that increases the sum of squared
 fills, until sequences are empty and can go.
@@ -9,6 +9,7 @@ fills, until sequences are empty and can go.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -16,48 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from orderlens.llm.encoding import text_encoder
 
 CAPACITY = 4096
 END_ID = 1
 PACKED_TOGETHER = 40_000  # pieces that one task packs at a time
-_CACHED_WORDS = 300_000
-_MARKS = b".,;:!?*$%&#"
-_ROWS_OUT = 256  # pieces in one Arrow batch; each has up to CAPACITY ids
+_ROWS_OUT = 1024  # pieces in one Arrow batch; each has up to CAPACITY ids
 _PATIENCE = 25  # sequences in a row that could not be emptied before the search ends
 
 
-class WordTokenizer(dict):
-    """Ids of words as little-endian unsigned 32-bit bytes, remembered for frequent reuse.
-
-    The tokenizer drops white space and never joins what stands on both sides
-    of it, so a text's ids are those of its words one after another.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        letters = word.rstrip(_MARKS)
-        if len(letters) < len(word) and letters.isalpha():  # the tokenizer splits marks from letters
-            found = self[letters] + self[word[len(letters) :]]
-            self[word] = found
-            return found
-        if word.isalpha():  # ASCII letters only: nothing to normalize or split
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join([self[word] for word in (text or "").encode().split()])
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize texts, end each with ``end_id`` and cut what is longer than ``capacity``.
 
@@ -65,27 +34,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     ids of its document before it, its length and its ids as little-endian
     unsigned 32-bit numbers.  A null or empty text is one piece with the end id.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, rows = WordTokenizer(tokenizer_path), []
-
-        def emitted() -> pa.RecordBatch:
-            columns = zip(*rows)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids"])
-
+        encoder = text_encoder(tokenizer_path, end_id)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text.as_py()) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start : start + 4 * capacity]
-                    rows.append((doc_id.as_py(), piece, start // 4, len(part) // 4, part))
-                    if len(rows) == _ROWS_OUT:
-                        yield emitted()
-                        rows.clear()
-        if rows:
-            yield emitted()
+            for first, ids, bounds in encoder.encode(batch["text"]):
+                pieces = -(-np.diff(bounds) // capacity)
+                doc = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                places = np.append(bounds[doc] + piece * capacity, bounds[-1])
+                length = np.diff(places)
+                for at in range(0, len(doc), _ROWS_OUT):
+                    to = min(at + _ROWS_OUT, len(doc))
+                    some = pa.py_buffer(ids[places[at] : places[to]].astype("<u4"))
+                    parts = pa.BinaryArray.from_buffers(pa.binary(), to - at, [None, pa.py_buffer((4 * (places[at : to + 1] - places[at])).astype(np.int32)), some])
+                    columns = [batch["doc_id"].take(pa.array(first + doc[at:to])), pa.array(piece[at:to].astype(np.int32)), pa.array(piece[at:to] * capacity), pa.array(length[at:to]), parts]
+                    yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
@@ -114,6 +78,17 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _exchangeable(items: list[int], lengths: np.ndarray) -> list[int]:
+    """Two pieces of each length: others would only repeat what these can be exchanged for."""
+    seen = Counter()
+    kept = []
+    for item in items:
+        seen[int(lengths[item])] += 1
+        if seen[int(lengths[item])] <= 2:
+            kept.append(item)
+    return kept
+
+
 def _swap_search(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Empty the least filled bins by moves and exchanges that increase the sum of squared fills."""
     fill = np.array([lengths[items].sum() for items in bins], np.int64)
@@ -123,7 +98,7 @@ def _swap_search(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> l
             break
         # What a fuller bin could give: nothing, one piece or two.
         open_bins = np.flatnonzero((fill < capacity) & (fill > 0) & (np.arange(len(bins)) != donor))
-        offers = [(b, given) for b in open_bins.tolist() for k in (0, 1, 2) if k == 0 or len(bins[b]) <= 16 for given in combinations(bins[b], k)]
+        offers = [(b, given) for b in open_bins.tolist() for k in (0, 1, 2) for given in combinations(_exchangeable(bins[b], lengths), k)]
         if not offers:
             break
         at = np.array([b for b, _ in offers])
