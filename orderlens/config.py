@@ -12,6 +12,13 @@ MISSING_TOKENS: tuple[str, ...] = (
     "", "NA", "N/A", "null", "NULL", "None", "nan", "NaN", "#N/A", "<NA>",
 )
 
+# What counts as "no value" in customer names, emails and regions, and in every
+# column of an extract that comes as a CSV file.
+MISSING_TEXT_TOKENS: tuple[str, ...] = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Accepted spellings (after stripping and lower-casing) of the four order
 # statuses.
 STATUS_SPELLINGS: dict[str, tuple[str, ...]] = {

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 # A double-quoted text with doubled quotes inside.  Possessive repeats keep the
 # matcher from recursing, so a quoted text may be as long as a line.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-# One field, preceded by the comma that opens it: a quoted text and whatever
-# follows it, or any run of characters other than a comma.  The line is read with
+# One field, preceded by the comma that opens it.  A comma separates fields when
+# an even number of quotes stands before it, so a field is made of characters
+# other than commas and of texts between two quotes, wherever they stand in it; a
+# last quote without a partner takes the rest of the line.  The line is read with
 # a leading comma added, so every match is non-empty and empty fields are kept.
-_FIELD = rf",({_QUOTED}[^,]*+|[^,]*+)"
+_FIELD = r',((?:[^",]++|"[^"]*+")*+(?:"[^"]*+)?+)'
 
 
 def strip_carriage_return(line: Column | str) -> Column:
@@ -23,7 +25,7 @@ def strip_carriage_return(line: Column | str) -> Column:
 def split_csv_line(line: Column | str) -> Column:
     """Array of the line's fields with CSV quoting removed.
 
-    Commas inside double quotes do not split; a quoted field loses its outer
+    Commas behind an odd number of double quotes do not split; a quoted field loses its outer
     quotes and doubled quotes become one.  Text after the closing quote is kept,
     and so is unquoted text, spaces included.  The array length is the line's
     field count.

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
+from orderlens.config import MISSING_TEXT_TOKENS, MISSING_TOKENS, UNKNOWN_REGION
 
 # Characters stripped from the ends of text: the Unicode white space
 # characters (tab, line feed, vertical tab, form feed, carriage return, space,
@@ -43,13 +43,13 @@ def strip_outer(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def clean_text(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+def clean_text(c: Column | str, tokens: Iterable[str] = MISSING_TEXT_TOKENS) -> Column:
     """Missing tokens to null, then strip; text empty after stripping is null."""
     stripped = strip_outer(null_if_missing(c, tokens))
     return F.when(stripped != F.lit(""), stripped)
 
 
-def normalize_email(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+def normalize_email(c: Column | str, tokens: Iterable[str] = MISSING_TEXT_TOKENS) -> Column:
     """Lower-cased, stripped address; null when empty or then a missing token.
 
     Tokens are compared in lower case too, so the case of the input does not
@@ -66,7 +66,7 @@ def email_is_valid(email: Column | str) -> Column:
 
 def region_or_unknown(
     c: Column | str,
-    tokens: Iterable[str] = MISSING_TOKENS,
+    tokens: Iterable[str] = MISSING_TEXT_TOKENS,
     unknown: str = UNKNOWN_REGION,
 ) -> Column:
     """Stripped region, or ``unknown`` when it is missing before or after stripping."""

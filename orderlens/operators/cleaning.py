@@ -8,11 +8,12 @@ operators are lazy ``DataFrame -> DataFrame`` functions.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
+from orderlens.config import MISSING_TEXT_TOKENS, MISSING_TOKENS, UNKNOWN_REGION
 from orderlens.functions import (
     clean_text,
     email_is_valid,
@@ -26,8 +27,9 @@ from orderlens.functions import (
     strip_outer,
     year_month,
 )
-from orderlens.operators.enrich import spread_null_key
+from orderlens.operators.enrich import small_enough_to_broadcast, spread_null_key
 from orderlens.operators.medians import group_and_global_medians, value_histogram
+from orderlens.plans.store import Scratch, staged
 
 CLEAN_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "region", "signup_date", "is_valid_email"]
 CLEAN_ORDER_COLUMNS = [
@@ -49,7 +51,7 @@ def blank_to_null(
 
 
 def trim_text(
-    df: DataFrame, columns: Sequence[str] = ("name", "region"), tokens: Iterable[str] = MISSING_TOKENS
+    df: DataFrame, columns: Sequence[str] = ("name", "region"), tokens: Iterable[str] = MISSING_TEXT_TOKENS
 ) -> DataFrame:
     """Missing tokens become null, then outer Unicode white space is stripped.
 
@@ -106,7 +108,7 @@ def latest_per_key(
     )
 
 
-def region_is_filled(c, tokens: Iterable[str] = MISSING_TOKENS):
+def region_is_filled(c, tokens: Iterable[str] = MISSING_TEXT_TOKENS):
     """True when a raw region is missing before or after stripping, so it becomes the default."""
     tokens = list(tokens)
     return is_missing(c, tokens) | is_missing(strip_outer(c), tokens)
@@ -114,19 +116,20 @@ def region_is_filled(c, tokens: Iterable[str] = MISSING_TOKENS):
 
 def customers_before_dedup(
     df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, unknown: str = UNKNOWN_REGION,
-    keep: Sequence[str] = (),
+    keep: Sequence[str] = (), text_tokens: Iterable[str] = MISSING_TEXT_TOKENS,
 ) -> DataFrame:
     """Typed customer rows with every clean_customers rule except deduplication.
 
+    ``text_tokens`` are missing in name, email and region, ``tokens`` elsewhere.
     Columns named in ``keep`` are carried through unchanged after the five
     customer columns.
     """
-    tokens = list(tokens)
+    tokens, text_tokens = list(tokens), list(text_tokens)
     return df.select(
         null_if_missing("customer_id", tokens).alias("customer_id"),
-        clean_text("name", tokens).alias("name"),
-        normalize_email("email", tokens).alias("email"),
-        region_or_unknown("region", tokens, unknown).alias("region"),
+        clean_text("name", text_tokens).alias("name"),
+        normalize_email("email", text_tokens).alias("email"),
+        region_or_unknown("region", text_tokens, unknown).alias("region"),
         parse_date(null_if_missing("signup_date", tokens)).alias("signup_date"),
         *[F.col(c) for c in keep],
     )
@@ -171,6 +174,48 @@ def typed_orders(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataF
     )
 
 
+class AmountMedians(NamedTuple):
+    """What missing amounts are filled with: (product, group_median), written once, and the overall median."""
+
+    by_product: DataFrame
+    overall: float | None
+
+
+def amount_medians(counts: DataFrame, keep_ungrouped: bool = False) -> AmountMedians:
+    """Exact medians from a histogram of amounts per product (see :func:`value_histogram`).
+
+    Both are written in one job, as the overall median builds on the others.
+    """
+    by_product, overall = group_and_global_medians(counts, "product", keep_ungrouped)
+    by_product = by_product.where("product is not null and group_median is not null").select("product", "group_median")
+    medians = staged(by_product.unionByName(overall.select(F.lit(None).cast("string").alias("product"), F.col("global_median").alias("group_median"))), "amount-medians")
+    return AmountMedians(medians.where("product is not null"), medians.where("product is null").first()["group_median"])
+
+
+def needs_amount(keep_ungrouped: bool = False) -> Column:
+    """True for order rows whose amount is filled: it is missing, or the row has no product to belong to."""
+    return F.col("amount").isNull() | (F.col("product").isNull() & F.lit(not keep_ungrouped))
+
+
+def fill_amounts(rows: DataFrame, medians: AmountMedians, keep_ungrouped: bool = False, use_global: bool = True) -> DataFrame:
+    """``rows`` with the amounts that :func:`needs_amount` marks replaced by medians.
+
+    Few products have medians, so they are normally broadcast and the rows pass
+    through once.  Where they are many, only the rows to fill are shuffled.
+    """
+    missing = needs_amount(keep_ungrouped)
+    by_product = medians.by_product.withColumnRenamed("product", "_p")
+    filled = F.coalesce("group_median", F.when(F.col("product").isNull() & F.lit(keep_ungrouped), F.col("amount")),
+                        F.lit(medians.overall if use_global else None).cast("double"))
+    if small_enough_to_broadcast(by_product):
+        joined = rows.join(F.broadcast(by_product), missing & (F.col("product") == F.col("_p")), "left")
+        return joined.withColumn("amount", F.when(missing, filled).otherwise(F.col("amount"))).select(*rows.columns)
+    # Rows without a product would all hash to one reducer: their key is salted and matches none.
+    fill = rows.where(missing).withColumn("_key", spread_null_key(F.col("product"), rows.columns))
+    fill = fill.join(by_product, F.col("_key") == F.col("_p"), "left").withColumn("amount", filled)
+    return rows.where(~missing).unionByName(fill.select(*rows.columns))
+
+
 def impute_amounts(
     typed: DataFrame,
     keep_ungrouped: bool = False,
@@ -183,69 +228,26 @@ def impute_amounts(
     amount (it belongs to no product group) and takes the global median.  The
     global median covers all amounts after the product fill.
 
-    Rows that keep their amount never take part in a join: only rows to fill
-    are joined to the per-product medians, so the fact table is not shuffled.
+    The medians are computed when this is called, from the product and amount
+    columns alone, and written as one small table.
     """
-    hist = value_histogram(typed, "amount", ["product"])
-    product_median, global_median = group_and_global_medians(hist, "product", keep_ungrouped)
-    ungrouped = F.col("product").isNull() & F.lit(not keep_ungrouped)
-    needs_fill = F.col("amount").isNull() | ungrouped
-    # A global aggregate has exactly one row: a scalar subquery.
-    fallback = (
-        global_median.select("global_median").scalar() if use_global else F.lit(None).cast("double")
-    )
-    keep = typed.where(~needs_fill)
-    # Rows without a product (which would all hash to one reducer) get a
-    # salted key that matches no product and take the global median.
-    pm = product_median.select(F.col("product").alias("_p"), "group_median")
-    fill = typed.where(needs_fill)
-    fill = fill.withColumn("_key", spread_null_key(F.col("product"), typed.columns))
-    fill = fill.join(pm, fill["_key"] == pm["_p"], "left").withColumn(
-        "amount",
-        F.coalesce(
-            F.when(~ungrouped, F.col("amount")),
-            F.when(F.col("product").isNotNull(), F.col("group_median")),
-            fallback,
-        ),
-    )
-    return keep.unionByName(fill.select(*typed.columns))
+    scratch = Scratch("amount-counts")
+    counts = scratch.staged(value_histogram(typed, "amount", ["product"]))
+    medians = amount_medians(counts, keep_ungrouped)
+    scratch.drop(counts)
+    return fill_amounts(typed, medians, keep_ungrouped, use_global)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's default parallelism when it has fewer partitions.
-
-    A table stored as one large row group is read by a single task, which
-    would then parse every row alone.  A table read in many partitions (the
-    normal case for large inputs) is returned unchanged, so no shuffle is
-    added at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def finished_orders(imputed: DataFrame) -> DataFrame:
+    """Typed rows with their amounts filled, in the columns of the cleaned order table."""
+    return imputed.withColumn("order_year_month", year_month("order_date")).select(*CLEAN_ORDER_COLUMNS)
 
 
-def clean_orders(
-    df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep_ungrouped: bool = False,
-    staging: str | None = None,
-) -> DataFrame:
+def clean_orders(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep_ungrouped: bool = False) -> DataFrame:
     """Typed order rows with imputed amounts, canonical statuses and a month key.
 
     Rows missing both ids are dropped; nothing is deduplicated.  Ids and
-    product keep their raw text (missing tokens null).
-
-    Imputation reads the typed rows three times (the value histogram, the rows
-    that keep their amount, the rows to fill).  With ``staging`` (a folder in
-    shared storage) the typed rows are written there once and read back, so
-    the raw text is parsed once instead of three times.
+    product keep their raw text (missing tokens null).  Medians are computed when
+    this is called (see :func:`impute_amounts`), the rows when the result is read.
     """
-    if staging is not None:
-        df = spread_small_input(df)
-    typed = typed_orders(df, tokens)
-    if staging is not None:
-        typed.write.mode("overwrite").parquet(staging)
-        typed = df.sparkSession.read.parquet(staging)
-    imputed = impute_amounts(typed, keep_ungrouped=keep_ungrouped)
-    return imputed.withColumn("order_year_month", year_month("order_date")).select(
-        *CLEAN_ORDER_COLUMNS
-    )
+    return finished_orders(impute_amounts(typed_orders(df, tokens), keep_ungrouped=keep_ungrouped))

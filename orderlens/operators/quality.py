@@ -89,7 +89,7 @@ def customer_counters(
     """Customer cleaning counters as (metric, value) rows."""
     tokens = list(tokens)
     raw = raw_customers.withColumn(
-        "_region_filled", region_is_filled(F.col("region"), tokens)
+        "_region_filled", region_is_filled(F.col("region"))
     ).withColumn(
         "_bad_date",
         ~is_missing(F.col("signup_date"), tokens) & parse_date(F.col("signup_date")).isNull(),

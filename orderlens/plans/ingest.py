@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from orderlens.operators import cleaning
 from orderlens.plans import store
 from orderlens.sources import landing
 
@@ -34,7 +33,12 @@ _EMPTY = {
 
 def read_store(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Union of ``table`` over every committed ingest run (empty when there is none)."""
-    paths = [store.run_path(root, r, table) for r in store.committed_runs(spark, root)]
+    return read_runs(spark, root, table, store.committed_runs(spark, root))
+
+
+def read_runs(spark: SparkSession, root: str, table: str, runs: list[str]) -> DataFrame:
+    """Union of ``table`` over the given ingest runs (empty when there is none)."""
+    paths = [store.run_path(root, r, table) for r in runs]
     paths = [p for p in paths if store.exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], _EMPTY[table])
@@ -75,20 +79,3 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
     )
     store.commit(spark, root, run)
     return run
-
-
-def refresh_orders(spark: SparkSession, raw_orders: DataFrame, ingest_root: str, staging: str) -> DataFrame:
-    """Cleaned orders over the extract and every ingested landed order row.
-
-    Medians are recomputed over all rows, so amounts filled before a landed
-    file arrived are refreshed by it.  The result does not depend on how the
-    landed files were grouped into ingest runs.
-    """
-    landed = read_store(spark, ingest_root, ORDERS).select(*ORDER_COLUMNS)
-    return cleaning.clean_orders(raw_orders.select(*ORDER_COLUMNS).unionByName(landed), staging=staging)
-
-
-def refresh_customers(spark: SparkSession, raw_customers: DataFrame, ingest_root: str) -> DataFrame:
-    """Cleaned customers over the extract and every ingested landed customer row."""
-    landed = read_store(spark, ingest_root, CUSTOMERS).select(*CUSTOMER_COLUMNS)
-    return cleaning.clean_customers(raw_customers.select(*CUSTOMER_COLUMNS).unionByName(landed))

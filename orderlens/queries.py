@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens import functions as fx
 from orderlens.operators import churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
-from orderlens.plans import ingest, jobs, store
+from orderlens.plans import ingest, jobs, refresh, store
 from orderlens.sources import csv_files, landing, tables
 
 
@@ -110,13 +110,9 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(tables.raw_customers(spark, data_dir))
 
 
-def _staging(spark: SparkSession) -> str:
-    return store.new_workspace(spark, "typed-orders")
-
-
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order table."""
-    return cleaning.clean_orders(tables.raw_orders(spark, data_dir), staging=_staging(spark))
+    return cleaning.clean_orders(tables.raw_orders(spark, data_dir))
 
 
 def impute_group_median(spark: SparkSession, data_dir: str, keep_ungrouped: bool = False) -> DataFrame:
@@ -266,7 +262,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_c = tables.raw_customers(spark, data_dir)
     raw_o = tables.raw_orders(spark, data_dir)
     return quality.cleaning_report(
-        raw_c, cleaning.clean_customers(raw_c), raw_o, cleaning.clean_orders(raw_o, staging=_staging(spark))
+        raw_c, cleaning.clean_customers(raw_c), raw_o, cleaning.clean_orders(raw_o)
     )
 
 
@@ -365,15 +361,60 @@ def landed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned customers over the extract and every accepted landed customer row."""
-    root = _ingested(spark, data_dir)
-    return ingest.refresh_customers(spark, tables.raw_customers(spark, data_dir), root)
+    """The stored customer table, started from the extract and merged with every accepted landed customer row."""
+    customers = refresh.CustomerTable(spark, store.new_workspace(spark, "customer-table"))
+    customers.start(tables.raw_customers(spark, data_dir))
+    customers.refresh(_ingested(spark, data_dir))
+    return customers.read()
 
 
 def incremental_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned orders over the extract and every accepted landed order row."""
-    root = _ingested(spark, data_dir)
-    return ingest.refresh_orders(spark, tables.raw_orders(spark, data_dir), root, _staging(spark))
+    """The stored order table, started from the extract and refreshed with every accepted landed order row."""
+    return _refreshed_orders(spark, data_dir, _ingested(spark, data_dir)).read()
+
+
+def _refreshed_orders(spark: SparkSession, data_dir: str, ingested: str) -> refresh.OrderTable:
+    orders = refresh.OrderTable(spark, store.new_workspace(spark, "order-table"))
+    orders.start(tables.raw_orders(spark, data_dir))
+    orders.refresh(ingested)
+    return orders
+
+
+def incremental_histogram_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table after landed files moved the medians that its stored amount counts give.
+
+    The landed files arrive in two batches; neither reads the extract again.
+    """
+    files, lines = _landing(spark, data_dir)
+    orders = refresh.OrderTable(spark, store.new_workspace(spark, "order-table"))
+    orders.start(tables.raw_orders(spark, data_dir))
+    root = store.new_workspace(spark, "ingest")
+    middle = files.select(F.percentile_approx("file_id", 0.5)).scalar()
+    for batch in (files.where(F.col("file_id") <= middle), files):
+        ingest.ingest_landed_files(spark, batch, lines, root)
+        orders.refresh(root)
+    return orders.read()
+
+
+def current_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed order as it was last sent, with its status before and how often it was sent."""
+    states = refresh.OrderStates(spark, store.new_workspace(spark, "order-states"))
+    states.refresh(_ingested(spark, data_dir))
+    return states.read()
+
+
+def landed_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue in every report row before and after all landed files were taken in."""
+    root, products = store.new_workspace(spark, "refresh"), tables.products(spark, data_dir)
+    customers, orders = refresh.CustomerTable(spark, f"{root}/customers"), refresh.OrderTable(spark, f"{root}/orders")
+    customers.start(tables.raw_customers(spark, data_dir))
+    orders.start(tables.raw_orders(spark, data_dir))
+    before = refresh.publish_reports(spark, customers, orders, products, f"{root}/reports")
+    landed = _ingested(spark, data_dir)
+    customers.refresh(landed)
+    orders.refresh(landed)
+    after = refresh.publish_reports(spark, customers, orders, products, f"{root}/reports")
+    return refresh.report_changes(spark, f"{root}/reports", before, after)
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

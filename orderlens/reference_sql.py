@@ -10,9 +10,16 @@ whole lists and deduplication uses windows.
 
 from __future__ import annotations
 
-from orderlens.config import MISSING_TOKENS
-
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_TOKENS = "'', 'NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN', '#N/A', '<NA>'"
+# Missing in names, emails and regions; the second list is for lower-cased text.
+_TEXT_TOKENS = (
+    "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A', '#N/A N/A', "
+    "'#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
+)
+_LOWER_TOKENS = (
+    "'', 'na', 'n/a', 'null', 'none', 'nan', '-nan', '<na>', '#n/a', '#n/a n/a', '#na', "
+    "'1.#ind', '-1.#ind', '1.#qnan', '-1.#qnan'"
+)
 # The white space set of orderlens.functions.text.WHITE_SPACE as an RE2 character class.
 _WS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -20,12 +27,12 @@ _WS = (
 )
 
 
-def _missing(x: str) -> str:
-    return f"({x} IS NULL OR {x} IN ({_TOKENS}))"
+def _missing(x: str, tokens: str = _TOKENS) -> str:
+    return f"({x} IS NULL OR {x} IN ({tokens}))"
 
 
-def _m(x: str) -> str:
-    return f"(CASE WHEN {_missing(x)} THEN NULL ELSE {x} END)"
+def _m(x: str, tokens: str = _TOKENS) -> str:
+    return f"(CASE WHEN {_missing(x, tokens)} THEN NULL ELSE {x} END)"
 
 
 def _strip(x: str) -> str:
@@ -61,17 +68,15 @@ def _status(x: str) -> str:
 
 
 def _email(x: str) -> str:
-    e = _strip(f"lower({_m(x)})")
-    return f"(CASE WHEN {_missing(e)} THEN NULL ELSE {e} END)"
+    return _m(_strip(f"lower({x})"), _LOWER_TOKENS)
 
 
 def _region(x: str) -> str:
-    r = _strip(_m(x))
-    return f"COALESCE(CASE WHEN {_missing(r)} THEN NULL ELSE {r} END, 'Unknown')"
+    return f"COALESCE({_m(_strip(_m(x, _TEXT_TOKENS)), _TEXT_TOKENS)}, 'Unknown')"
 
 
 def _name(x: str) -> str:
-    return f"NULLIF({_strip(_m(x))}, '')"
+    return f"NULLIF({_strip(_m(x, _TEXT_TOKENS))}, '')"
 
 
 def _msum(x: str) -> str:
@@ -199,7 +204,7 @@ def _with(ctes: str, body: str) -> str:
 _RAW_ORDER_COLS = ["order_id", "customer_id", "product", "amount", "order_date", "status"]
 
 TRIM_TEXT_SQL = f"""
-SELECT customer_id, {_strip(_m('name'))} AS name, {_strip(_m('region'))} AS region
+SELECT customer_id, {_strip(_m('name', _TEXT_TOKENS))} AS name, {_strip(_m('region', _TEXT_TOKENS))} AS region
 FROM customers_raw"""
 
 BLANK_TO_NULL_SQL = "SELECT " + ", ".join(f"{_m(c)} AS {c}" for c in _RAW_ORDER_COLS) + " FROM orders_raw"
@@ -370,7 +375,7 @@ landed_marked AS (
 landed_parsed AS (
   SELECT l.file_id, l.line_no, l.line, m.kind, m.verdict, m.resend,
          list_transform(
-           regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           regexp_extract_all(',' || l.text, ',((?:[^",]|"[^"]*")*(?:"[^"]*)?)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                      THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM landed_lines l JOIN landed_marked m USING (file_id)
@@ -419,6 +424,38 @@ INCREMENTAL_ORDER_REFRESH_SQL = _with(
     "SELECT * FROM orders_clean",
 )
 
+INCREMENTAL_HISTOGRAM_REFRESH_SQL = INCREMENTAL_ORDER_REFRESH_SQL
+
+CURRENT_ORDER_STATE_SQL = _with(LANDING_CTE, f"""
+, sent AS (
+  SELECT a.order_id, a.customer_id, a.product, {_amount('a.amount')} AS amount, {_date('a.order_date')} AS order_date,
+         {_status('a.status')} AS status, a.file_id, a.line_no,
+         row_number() OVER (PARTITION BY a.order_id ORDER BY f.received_at DESC, a.file_id DESC, a.line_no DESC) AS back,
+         count(*) OVER (PARTITION BY a.order_id) AS times_sent
+  FROM accepted_orders a JOIN landing_files f USING (file_id) WHERE a.order_id IS NOT NULL
+)
+SELECT s.order_id, s.customer_id, s.product, s.amount, s.order_date, s.status, p.status AS previous_status,
+       s.times_sent, s.file_id, s.line_no
+FROM sent s LEFT JOIN sent p ON p.order_id = s.order_id AND p.back = 2 WHERE s.back = 1""")
+
+_REPORT_ROWS = """
+SELECT 'monthly_revenue' AS report, order_year_month AS report_key, total_revenue AS revenue FROM monthly
+UNION ALL SELECT 'top_customers', customer_id, total_spend FROM top
+UNION ALL SELECT 'category_performance', category, total_revenue FROM category
+UNION ALL SELECT 'regional_analysis', region, total_revenue FROM regional"""
+
+LANDED_REPORT_REFRESH_SQL = f"""
+WITH before AS ({_with(ENRICHED_CTE, _REPORT_ROWS)}),
+after AS ({_with(
+    LANDING_CTE + ",\nall_orders AS (SELECT order_id, customer_id, product, amount, order_date, status FROM orders_raw"
+    " UNION ALL SELECT order_id, customer_id, product, amount, order_date, status FROM accepted_orders),"
+    "\nall_customers AS (SELECT customer_id, name, email, region, signup_date FROM customers_raw"
+    " UNION ALL SELECT customer_id, name, email, region, signup_date FROM accepted_customers),"
+    + ENRICHED_CTE.replace("FROM orders_raw", "FROM all_orders").replace("FROM customers_raw", "FROM all_customers"),
+    _REPORT_ROWS)})
+SELECT report, report_key, b.revenue AS revenue_before, a.revenue AS revenue_after
+FROM before b FULL JOIN after a USING (report, report_key)"""
+
 FILE_QUALITY_SQL = _with(LANDING_CTE, f"""
 SELECT s.file_id, s.verdict, s.resend,
   CAST((SELECT count(*) FROM landed_lines l WHERE l.file_id = s.file_id AND l.line_no > 1 AND l.text = '') AS BIGINT)
@@ -472,7 +509,7 @@ _CLEANING_REPORT_BODY = (
 
 CLEANING_REPORT_SQL = _with(CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE, _CLEANING_REPORT_BODY)
 
-_REGION_FILLED = f"({_missing('region')} OR {_missing(_strip('region'))})"
+_REGION_FILLED = f"({_missing('region', _TEXT_TOKENS)} OR {_missing(_strip('region'), _TEXT_TOKENS)})"
 
 COUNTER_CTES = CLEAN_CUSTOMERS_CTE + "," + CLEAN_ORDERS_CTE + f""",
 customers_flagged AS (

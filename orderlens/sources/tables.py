@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.config import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from orderlens.config import CUSTOMER_COLUMNS, MISSING_TEXT_TOKENS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from orderlens.operators.cleaning import blank_to_null
 
 
@@ -47,8 +47,8 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     Columns are found by the header's names, in whatever order; one that is
     missing is an error.  Quoted fields may span lines, so a file is read by
     one task: large extracts should come as several files with the same header.
-    Doubled quotes are unescaped and outer spaces kept.  Empty fields are null;
-    missing tokens stay text here and are nulled by cleaning.
+    Doubled quotes are unescaped and outer spaces kept.  Empty fields and
+    missing tokens are null.
     """
     table = (
         spark.read.option("header", "true")
@@ -62,7 +62,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     missing = [name for name in columns if name not in table.columns]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return table.select(*columns)
+    return blank_to_null(table.select(*columns), tokens=MISSING_TEXT_TOKENS)
 
 
 def read_raw_orders_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -77,4 +77,4 @@ def read_raw_customers_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
     """A product catalogue in CSV form: missing tokens are null, prices are numbers."""
-    return blank_to_null(read_raw_csv(spark, path, PRODUCT_COLUMNS)).withColumn("unit_price", F.expr("try_cast(unit_price as double)"))
+    return read_raw_csv(spark, path, PRODUCT_COLUMNS).withColumn("unit_price", F.expr("try_cast(unit_price as double)"))
