@@ -125,7 +125,9 @@ class LandedBatch:
         return clean_landed_orders(self.orders)
 
     def quarantine(self) -> DataFrame:
-        return self.order_quarantine.unionByName(self.customer_quarantine)
+        """Lines with too many fields, with the ``kind`` of their file."""
+        orders = self.order_quarantine.withColumn("kind", F.lit("orders"))
+        return orders.unionByName(self.customer_quarantine.withColumn("kind", F.lit("customers")))
 
 
 def _read_runs(spark: SparkSession, root: str, table: str, before: str | None) -> DataFrame | None:
@@ -202,3 +204,14 @@ class LandedOrdersJob:
             ])
             return self.spark.createDataFrame([], schema)
         return df.select(*LANDED_ORDER_COLUMNS)
+
+    def quarantined_orders(self) -> DataFrame:
+        """All committed order lines with too many fields, as they landed: file_id, line_no, line, field_count.
+
+        They are written and committed together with the batch's cleaned rows, so
+        a line is in one of the two tables once, whatever was stopped or repeated.
+        """
+        df = _read_runs(self.spark, self.root, "quarantine", None)
+        if df is None:
+            return self.spark.createDataFrame([], "file_id bigint, line_no int, line string, field_count int")
+        return df.where("kind = 'orders'").select("file_id", "line_no", "line", F.col("n_fields").alias("field_count"))

@@ -1,4 +1,4 @@
-"""Column functions: the email check, date parser and status map, and text rules."""
+"""Column functions: emails, dates, statuses, text rules, amounts and CSV lines."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.config import STATUS_SPELLINGS
 from orderlens.functions import (
+    clean_text,
     email_is_valid,
     normalize_email,
     normalize_status,
@@ -27,54 +29,26 @@ def values(spark, column_fn, inputs):
     return [r.out for r in df.collect()]
 
 
-class TestEmailCheck:
-    def test_valid(self, spark):
-        assert values(spark, email_is_valid, ["user@example.com"]) == [True]
+def test_email_flag_needs_both_signs_anywhere(spark):
+    cases = {"maria@shop.pt": True, "@.": True, ".@": True, "kontakt(at)laden.de": False, "root@localhost": False, "@": False, None: False}
+    assert values(spark, email_is_valid, list(cases)) == list(cases.values())
 
-    @pytest.mark.parametrize("text", ["userexample.com", "user@examplecom", None, "", "   "])
-    def test_invalid(self, spark, text):
-        assert values(spark, lambda c: email_is_valid(normalize_email(c)), [text]) == [False]
 
-    def test_position_is_ignored(self, spark):
-        assert values(spark, email_is_valid, ["a.b@", "a@b"]) == [True, False]
+def test_dates_follow_the_layout_that_their_separator_and_first_field_tell(spark):
+    day = datetime.date(2022, 11, 7)
+    assert values(spark, parse_date, ["2022-11-7", "7/11/2022", "11-07-2022", "07/11/2022"]) == [day] * 4
 
 
-class TestDateParser:
-    @pytest.mark.parametrize("text", ["2024-01-15", "15/01/2024", "01-15-2024"])
-    def test_three_layouts(self, spark, text):
-        assert values(spark, parse_date, [text]) == [datetime.date(2024, 1, 15)]
+@pytest.mark.parametrize("text", ["", "soon", "2022/11/07", "7.11.2022", "31-12-2022", "2022-13-01", "30/02/2022", "2022-11-07 ", "7/11/22", "2022-11-07T00:00", "0000-01-01"])
+def test_everything_else_is_no_date(spark, text):
+    assert values(spark, parse_date, [text]) == [None]
 
-    @pytest.mark.parametrize("text", ["invalid-date", None])
-    def test_junk_is_null(self, spark, text):
-        assert values(spark, parse_date, [text]) == [None]
 
-    def test_separator_decides_field_order(self, spark):
-        got = values(spark, parse_date, ["03/04/2024", "03-04-2024", "2024-1-5", "31/02/2024"])
-        assert got == [datetime.date(2024, 4, 3), datetime.date(2024, 3, 4), datetime.date(2024, 1, 5), None]
-
-    @pytest.mark.parametrize(
-        "text", [" 2024-01-15", "2024-01-15 10:00", "24-01-15", "2023-02-29", "2024-001-05", "12024-01-15"]
-    )
-    def test_rejects_padding_times_short_years_and_impossible_dates(self, spark, text):
-        assert values(spark, parse_date, [text]) == [None]
-
-
-class TestStatus:
-    @pytest.mark.parametrize("status,spellings", [
-        ("completed", ["completed", "Complete", "DONE", "done", "COMPLETED"]),
-        ("pending", ["pending", "Pending", "PENDING", "In Progress", "waiting"]),
-        ("cancelled", ["cancelled", "canceled", "Canceled", "CANCELLED", "cancel"]),
-        ("refunded", ["refunded", "Refunded", "REFUNDED", "refund", "money back"]),
-    ])
-    def test_spellings(self, spark, status, spellings):
-        assert values(spark, normalize_status, spellings) == [status] * len(spellings)
-
-    @pytest.mark.parametrize("text", [None, "gibberish", "NaN"])
-    def test_unknown_is_null(self, spark, text):
-        assert values(spark, normalize_status, [text]) == [None]
-
-    def test_padding_and_case_do_not_matter(self, spark):
-        assert values(spark, normalize_status, ["  Money Back\t", "　done "]) == ["refunded", "completed"]
+def test_every_status_spelling_counts_in_any_case_and_padding(spark):
+    for status, spellings in STATUS_SPELLINGS.items():
+        written = [change(text) for text in spellings for change in (str, str.upper, str.title, lambda t: f"\u3000{t}\t")]
+        assert values(spark, normalize_status, written) == [status] * len(written)
+    assert values(spark, normalize_status, ["", "shipped", "complete d", None]) == [None] * 4
 
 
 class TestText:
@@ -91,6 +65,13 @@ class TestText:
                                               "<NA>", " NA", "n/a", "x"])
         assert got == [None] * 10 + [" NA", "n/a", "x"]
 
+    def test_names_emails_and_regions_have_more_missing_tokens(self, spark):
+        tokens = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A", "#N/A N/A", "#NA",
+                  "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+        assert values(spark, region_or_unknown, tokens + ["n/A", "#n/a"]) == ["Unknown"] * len(tokens) + ["n/A", "#n/a"]
+        assert values(spark, clean_text, tokens + ["Nanna"]) == [None] * len(tokens) + ["Nanna"]
+        assert values(spark, normalize_email, tokens + [t.lower() for t in tokens] + [" #Na "]) == [None] * (2 * len(tokens) + 1)
+
     def test_region_fill(self, spark):
         got = values(spark, region_or_unknown, ["NA", "  ", None, " West ", "west", "nan"])
         assert got == ["Unknown", "Unknown", "Unknown", "West", "west", "Unknown"]
@@ -114,3 +95,8 @@ class TestCsvLine:
             split_csv_line(strip_carriage_return("value")).alias("f")
         )
         assert [r.f for r in df.collect()] == [["a", "b, c", "", 'say "hi"', "  d "], [""], ["x"]]
+
+    def test_commas_split_behind_an_even_number_of_quotes(self, spark):
+        lines = {'a,b"x,y"z,c': ["a", 'b"x,y"z', "c"], '"a,b" "c,d"': ['a,b "c,d"'], 'a,"b,c': ["a", '"b,c'], ',"",': ["", "", ""], '"' + "a,b" * 5000 + '",c': ["a,b" * 5000, "c"]}
+        df = one_column(spark, list(lines)).select(split_csv_line("value").alias("f"))
+        assert [r.f for r in df.collect()] == list(lines.values())
