@@ -38,14 +38,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     groups = jaccard_components(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier one has; those with nothing else go."""
-    left = drop_repeated_passages(docs).where("n_words = 0 or n_removed < n_words")
+    own = {name: f"_own_{name}" for name in ("n_words", "n_removed", "kept_sha256") if name in docs.columns}  # names that the result uses too
+    left = drop_repeated_passages(docs.withColumnsRenamed(own)).where("n_words = 0 or n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    left = left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop(*own)
+    return left.withColumnsRenamed({held: name for name, held in own.items()}).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
