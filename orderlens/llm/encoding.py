@@ -16,12 +16,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from orderlens.llm.words import text_buffers
 
 SLICE_BYTES = 1 << 24  # text encoded at once, unless one text is longer
-KNOWN_STRETCHES = 1_000_000  # remembered by a worker process, in about 200 MB; encoded again once forgotten
+KNOWN_STRETCHES = 1_500_000  # remembered by a worker process, in about 60 MB; encoded again once forgotten
+_ENCODED_TOGETHER = 20_000  # the tokenizer's own results take much room
 
 _SPACE = 0x20
 _VISIBLE = np.zeros(256, bool)
@@ -69,20 +71,26 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Start anew: number 0 is the end of a text."""
-        self._numbers: dict[str, int] = {}
+        """Start anew: number 0 is the end of a text, and known stretches count from 1."""
+        self._known = pa.array([], pa.string())
         self._ids, self._lengths = self._end, np.ones(1, np.int64)
 
-    def _numbers_of(self, stretches: list[str]) -> np.ndarray:
-        if len(self._numbers) > KNOWN_STRETCHES:
+    def _numbers_of(self, stretches: pa.StringArray) -> np.ndarray:
+        if len(self._known) > KNOWN_STRETCHES:
             self._forget()
-        new = [s for s in stretches if s not in self._numbers]
-        if new:
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self._numbers.update(zip(new, range(len(self._lengths), len(self._lengths) + len(new))))
-            self._lengths = np.concatenate([self._lengths, np.fromiter(map(len, found), np.int64, len(found))])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        return np.fromiter(map(self._numbers.__getitem__, stretches), np.int64, len(stretches))
+        found = pc.index_in(stretches, value_set=self._known)
+        new = stretches.filter(found.is_null())
+        numbers = found.fill_null(-1).to_numpy().astype(np.int64)
+        numbers[numbers < 0] = np.arange(len(self._known), len(self._known) + len(new))
+        ids, lengths = [self._ids], [self._lengths]
+        for first in range(0, len(new), _ENCODED_TOGETHER):
+            some = self._tokenizer.encode_batch_fast(new[first : first + _ENCODED_TOGETHER].to_pylist(), add_special_tokens=False)
+            of_each = [encoding.ids for encoding in some]
+            ids.append(np.fromiter(chain.from_iterable(of_each), np.uint32))
+            lengths.append(np.fromiter(map(len, of_each), np.int64, len(of_each)))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        return numbers + 1
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids, bounds): row ``first + i`` has ``ids[bounds[i]:bounds[i + 1]]``.
@@ -103,7 +111,7 @@ class TextEncoder:
         places = np.append(starts, len(text)).astype(np.int32)
         stretches = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(text)))
         distinct = stretches.dictionary_encode()
-        numbers = self._numbers_of(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        numbers = self._numbers_of(distinct.dictionary)[distinct.indices.to_numpy()]
         ends = np.searchsorted(starts, rows[1:])  # stretches of this and all rows before it
         numbers = np.insert(numbers, ends, 0)
         lengths = self._lengths[numbers]

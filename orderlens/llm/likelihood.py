@@ -31,7 +31,7 @@ from orderlens.plans import store
 CLASSES, OWN_CLASS = 32, 20  # class 0 stands for the space around a text
 OUTER = 4  # coarser classes of the second word on either side
 SIZE, HIDDEN = 8, 32
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 BACK_OFF = 5.0  # a word's own frequency weighs as much as so many pairs
 UNSEEN = 0.5  # added to every word's count
 _KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # of a hash that is counted
