@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.words import text_buffers
 
-SLICE_BYTES = 1 << 24  # text encoded at once, unless one text is longer
+SLICE_BYTES = 1 << 22  # text encoded at once, unless one text is longer
 KNOWN_STRETCHES = 1_500_000  # remembered by a worker process, in about 60 MB; encoded again once forgotten
 _ENCODED_TOGETHER = 20_000  # the tokenizer's own results take much room
 
@@ -105,6 +105,7 @@ class TextEncoder:
             rows = offsets[first : last + 1] - offsets[first]
             yield first, *self._encoded(data[offsets[first] : offsets[last]], rows)
             first = last
+        pa.default_memory_pool().release_unused()  # the worker process lives on after the task
 
     def _encoded(self, text: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = _cuts(text, rows) if len(text) else np.zeros(0, np.int64)
