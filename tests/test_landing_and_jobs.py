@@ -131,7 +131,7 @@ def test_ingest_is_exactly_once_and_independent_of_grouping(spark):
     assert [r[0] for r in a] == [1, 1, 2]
 
 
-def test_raw_csv_extract_is_read_as_text_as_written(spark):
+def test_raw_csv_extract_is_read_as_text_with_missing_tokens_null(spark):
     # A made-up order extract with quoting, padding and missing tokens.
     folder = store.new_workspace(spark, "test-raw-csv")
     text = (
@@ -144,5 +144,5 @@ def test_raw_csv_extract_is_read_as_text_as_written(spark):
     rows = [tuple(r) for r in df.collect()]
     assert rows == [
         ("O1", "C1", "Desk, oak", "1299.00", "2022-06", "  done "),
-        ("O2", None, "NA", None, "02/10/2024", None),
+        ("O2", None, None, None, "02/10/2024", None),
     ]
