@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import keep_batches_small
 from orderlens.llm.training import Adam
 from orderlens.llm.words import hashed_words, mix
 from orderlens.plans import store
@@ -234,6 +235,7 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     texts have no words, a sum of 0 and no mean.  Texts that the corpus repeats
     support each other.
     """
+    keep_batches_small(docs.sparkSession)  # a batch of blocks holds one, not all of a partition
     blocks = _word_blocks(docs)
     vocabulary = _vocabulary(blocks)
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
