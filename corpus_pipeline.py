@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import mixing, packing
+from orderlens.llm.batches import keep_batches_small
 from orderlens.llm.near_duplicates import jaccard_components
 from orderlens.llm.queries import POSITIVE_FROM
 from orderlens.llm.repeated_passages import drop_repeated_passages
@@ -27,6 +28,7 @@ SOURCE_WEIGHTS = (3, 1, 2)  # repeated over the sources in order of their names
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below ``POSITIVE_FROM``; texts without words stay."""
+    keep_batches_small(spark)
     score = toxicity_scorer(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(score("text") < POSITIVE_FROM)
 
@@ -36,6 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows that repeat a doc_id are one document; rows without a doc_id stay.
     """
+    keep_batches_small(spark)
     groups = jaccard_components(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
@@ -43,6 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier one has; those with nothing else go."""
+    keep_batches_small(spark)
     own = {name: f"_own_{name}" for name in ("n_words", "n_removed", "kept_sha256") if name in docs.columns}  # names that the result uses too
     left = drop_repeated_passages(docs.withColumnsRenamed(own)).where("n_words = 0 or n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
@@ -52,6 +56,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, at most twice; those it does not take go."""
+    keep_batches_small(spark)
     sized = mixing.sized_documents(docs, F.array("source"))
     sizes = mixing.source_sizes(sized)
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -64,6 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all documents, with their ids, and their places in sequences of at most 4096 tokens."""
+    keep_batches_small(spark)
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Documents may occur twice or lack a doc_id, so each piece gets a key of its own.
     pieces = store.staged(pieces.withColumn("_key", F.monotonically_increasing_id()), "packing")
