@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import functions as fx
-from orderlens.operators import churn, cleaning, dashboard, enrich, quality, reports
+from orderlens.operators import buyers, churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
 from orderlens.plans import ingest, jobs, refresh, store
 from orderlens.sources import csv_files, landing, tables
@@ -254,6 +254,24 @@ def churn_as_of_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_as_of_month_ends(orders, completed, months)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers came back in later months, and what they spent."""
+    return buyers.cohort_retention(completed_orders(spark, data_dir))
+
+
+def customer_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue by the region customers had when ordering and the one they have now."""
+    typed = cleaning.customers_before_dedup(tables.raw_customers(spark, data_dir))
+    history = store.staged(buyers.region_history(typed), "region-history")
+    return buyers.revenue_by_past_region(completed_orders(spark, data_dir), history)
+
+
+def rolling_year_buyers(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Distinct buyers in the twelve months up to each month: all, by category and by region."""
+    summaries = store.staged(buyers.buyer_summaries(completed_orders(spark, data_dir)), "buyer-summaries")
+    return buyers.rolling_buyers(summaries, months)
+
+
 # --- quality ---------------------------------------------------------------
 
 

@@ -293,6 +293,62 @@ SELECT order_year_month, buyers, active, buyers - active AS churned FROM (
   FROM month_cutoffs mc)
 ORDER BY order_year_month""")
 
+COHORT_RETENTION_SQL = _with(ENRICHED_CTE + """,
+bought AS (
+  SELECT customer_id, order_year_month, amount FROM completed
+  WHERE customer_id IS NOT NULL AND order_year_month IS NOT NULL
+),
+joined AS (SELECT customer_id, min(order_year_month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM joined GROUP BY cohort_month)""", f"""
+SELECT cohort_month, order_year_month,
+       CAST(date_diff('month', CAST(cohort_month || '-01' AS DATE), CAST(order_year_month || '-01' AS DATE)) AS INTEGER) AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS buyers, count(DISTINCT customer_id) / cohort_size AS retention,
+       {_msum('amount')} AS total_revenue
+FROM bought JOIN joined USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, order_year_month, cohort_size""")
+
+CUSTOMER_REGION_HISTORY_SQL = _with(ENRICHED_CTE + """,
+records AS (
+  SELECT customer_id, region, signup_date,
+         lead(signup_date) OVER (PARTITION BY customer_id ORDER BY signup_date) AS next_date,
+         row_number() OVER (PARTITION BY customer_id ORDER BY signup_date) AS place
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id, signup_date
+      ORDER BY name ASC NULLS LAST, email ASC NULLS LAST, region ASC NULLS LAST) AS rn
+    FROM customers_typed WHERE signup_date IS NOT NULL)
+  WHERE rn = 1
+),
+placed AS (
+  SELECT o.order_id, o.amount, o.region AS region_now,
+         CASE WHEN o.order_date IS NULL THEN o.region ELSE COALESCE(r.region, o.region) END AS region_then
+  FROM completed o LEFT JOIN records r
+    ON o.customer_id IS NOT DISTINCT FROM r.customer_id
+   AND (o.order_date >= r.signup_date OR r.place = 1)
+   AND (r.next_date IS NULL OR o.order_date < r.next_date)
+  WHERE o.region IS NOT NULL
+)""", f"""
+SELECT region_then, region_now, CAST(count(order_id) AS BIGINT) AS num_orders, {_msum('amount')} AS total_revenue
+FROM placed GROUP BY region_then, region_now""")
+
+# Exact counts, to which the query's estimates are compared.
+EXACT_ROLLING_BUYERS_SQL = _with(ENRICHED_CTE + """,
+ends AS (SELECT DISTINCT order_year_month, CAST(order_year_month || '-01' AS DATE) AS month FROM completed WHERE order_year_month IS NOT NULL),
+bought AS (
+  SELECT e.order_year_month, c.customer_id, c.category, c.region
+  FROM ends e JOIN completed c
+    ON c.order_date < e.month + INTERVAL 1 MONTH AND c.order_date >= e.month - INTERVAL 11 MONTH
+  WHERE c.customer_id IS NOT NULL
+)""", """
+SELECT order_year_month, 'all' AS scope, NULL AS value, count(DISTINCT customer_id) AS buyers
+FROM ends LEFT JOIN bought USING (order_year_month) GROUP BY order_year_month
+UNION ALL
+SELECT order_year_month, 'category', category, count(DISTINCT customer_id)
+FROM bought WHERE category IS NOT NULL GROUP BY order_year_month, category
+UNION ALL
+SELECT order_year_month, 'region', region, count(DISTINCT customer_id)
+FROM bought WHERE region IS NOT NULL GROUP BY order_year_month, region""")
+
 _UNMATCHED_BODY = """
 SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM orders_clean o
