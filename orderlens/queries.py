@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens import functions as fx
 from orderlens.operators import buyers, churn, cleaning, dashboard, enrich, quality, reports
 from orderlens.operators import approx, ordering
-from orderlens.plans import ingest, jobs, refresh, store
+from orderlens.plans import ingest, jobs, refresh, restatements, store
 from orderlens.sources import csv_files, landing, tables
 
 
@@ -421,6 +421,13 @@ def current_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.read()
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's landed files changed the revenue of each month."""
+    history = restatements.Restatements(spark, store.new_workspace(spark, "restatements"))
+    history.refresh(_ingested(spark, data_dir))
+    return history.read()
+
+
 def landed_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in every report row before and after all landed files were taken in."""
     root, products = store.new_workspace(spark, "refresh"), tables.products(spark, data_dir)

@@ -494,6 +494,33 @@ SELECT s.order_id, s.customer_id, s.product, s.amount, s.order_date, s.status, p
        s.times_sent, s.file_id, s.line_no
 FROM sent s LEFT JOIN sent p ON p.order_id = s.order_id AND p.back = 2 WHERE s.back = 1""")
 
+REVENUE_RESTATEMENTS_SQL = _with(LANDING_CTE, f"""
+, sent AS (
+  SELECT a.order_id, CAST(f.received_at AS DATE) AS landing_date, COALESCE({_amount('a.amount')}, 0) AS amount,
+         CASE WHEN {_status('a.status')} = 'completed' THEN strftime({_date('a.order_date')}, '%Y-%m') END AS month,
+         row_number() OVER (PARTITION BY a.order_id, CAST(f.received_at AS DATE)
+                            ORDER BY f.received_at DESC, a.file_id DESC, a.line_no DESC) AS back
+  FROM accepted_orders a JOIN landing_files f USING (file_id) WHERE a.order_id IS NOT NULL
+),
+states AS (
+  SELECT landing_date, month, amount, lag(month) OVER w AS old_month, lag(amount) OVER w AS old_amount
+  FROM sent WHERE back = 1 WINDOW w AS (PARTITION BY order_id ORDER BY landing_date)
+),
+moves AS (
+  SELECT landing_date, month, amount, CAST(month IS DISTINCT FROM old_month AS INTEGER) AS added, 0 AS removed
+  FROM states WHERE month IS NOT NULL AND (month IS DISTINCT FROM old_month OR amount <> old_amount)
+  UNION ALL
+  SELECT landing_date, old_month, -old_amount, 0, CAST(month IS DISTINCT FROM old_month AS INTEGER)
+  FROM states WHERE old_month IS NOT NULL AND (month IS DISTINCT FROM old_month OR amount <> old_amount)
+)
+SELECT d.landing_date, d.month AS order_year_month,
+       CAST(sum(m.added) FILTER (WHERE m.landing_date = d.landing_date) AS BIGINT) AS orders_added,
+       CAST(sum(m.removed) FILTER (WHERE m.landing_date = d.landing_date) AS BIGINT) AS orders_removed,
+       {_msum('CASE WHEN m.landing_date = d.landing_date THEN m.amount END')} AS revenue_change,
+       {_msum('m.amount')} AS total_revenue
+FROM (SELECT DISTINCT landing_date, month FROM moves) d JOIN moves m ON m.month = d.month AND m.landing_date <= d.landing_date
+GROUP BY d.landing_date, d.month""")
+
 _REPORT_ROWS = """
 SELECT 'monthly_revenue' AS report, order_year_month AS report_key, total_revenue AS revenue FROM monthly
 UNION ALL SELECT 'top_customers', customer_id, total_spend FROM top
