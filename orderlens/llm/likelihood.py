@@ -41,15 +41,23 @@ _BLOCK = "doc_ids array<long>, lengths binary, words binary, endings binary, tok
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all lowest bytes first, which compresses small or sorted numbers well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers compressed, all lowest bytes first, which suits small ones; their size in bytes comes before them."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    packed = data.as_py()
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """The distances between keys in order, without the bits that no key has; their running sum tells keys apart as well."""
+    return np.diff(keys, prepend=np.uint64(0)) >> np.uint64(16)
+
+
 def _word_blocks(docs: DataFrame) -> DataFrame:
     """The corpus as blocks of whole documents, stored once.
 
@@ -139,12 +147,12 @@ def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
             for i in range(len(batch)):
                 keys, times, _ = Block.read(batch, i, own).keys()
                 cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                split = lambda values: pa.array([_packed(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-                yield pa.record_batch([pa.array([batch["block"][i].as_py()] * (1 << bits), pa.int64()), pa.array(range(1 << bits), pa.int32()), split(keys), split(times)],
+                split = lambda values, form=lambda part: part: pa.array([_packed(form(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+                yield pa.record_batch([pa.array([batch["block"][i].as_py()] * (1 << bits), pa.int64()), pa.array(range(1 << bits), pa.int32()), split(keys, _steps), split(times)],
                                       names=["block", "part", "keys", "times"])
 
     def added(table: pa.Table) -> pa.Table:
-        keys = [_unpacked(k, np.uint64) for k in table["keys"]]
+        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"]]
         times = np.concatenate([_unpacked(t, np.int64) for t in table["times"]])
         number = np.unique(np.concatenate(keys), return_inverse=True)[1]
         totals = np.bincount(number, weights=times).astype(np.int64)[number]
