@@ -109,11 +109,11 @@ class Block(NamedTuple):
     def read(cls, table: pa.RecordBatch | pa.Table, i: int, own: np.ndarray) -> Block:
         """``own`` has the hashes of the words with a class of their own, from class 1 on."""
         lengths, words, endings, tokens = (_unpacked(table[name][i], kind) for name, kind in (("lengths", np.int64), ("words", np.uint64), ("endings", np.uint8), ("tokens", np.uint32)))
-        class_of = endings.astype(np.int64)
+        class_of = endings.astype(np.int32)
         for k, word in enumerate(own):
             class_of[words == word] = k + 1
         places = np.arange(len(tokens)) + 2 * (np.repeat(np.arange(len(lengths)), lengths) + 1)
-        hashes, classes = np.zeros(len(tokens) + 2 * len(lengths) + 2, np.uint64), np.zeros(len(tokens) + 2 * len(lengths) + 2, np.int64)
+        hashes, classes = np.zeros(len(tokens) + 2 * len(lengths) + 2, np.uint64), np.zeros(len(tokens) + 2 * len(lengths) + 2, np.int32)
         hashes[places], classes[places] = words[tokens], class_of[tokens]
         return cls(lengths, words, tokens, places, hashes, classes)
 
@@ -123,19 +123,33 @@ class Block(NamedTuple):
         at = lambda step: self.classes[self.places + step]
         return ((outer(at(-2)) * CLASSES + at(-1)) * CLASSES + at(1)) * OUTER + outer(at(2))
 
-    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes of all that is counted, in order, how often each occurs, and the number of each among them.
+    def counted(self) -> Iterator[np.ndarray]:
+        """Hashes of all that is counted, kind by kind.
 
         These are, for neighbours in the row, both words, the first word and the
-        second's class, the first's class and the second word; then the single words.
+        second's class, the first's class and the second word; then the distinct words.
         """
-        pair = lambda kind, a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(kind))
+        pair = lambda kind, a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(kind)) & _KEPT_BITS
         before, after = self.hashes[:-1], self.hashes[1:]
-        found = [pair(1, before, after), pair(2, before, self.classes[1:]), pair(3, after, self.classes[:-1]), self.words]
-        keys, number = np.unique(np.concatenate(found) & _KEPT_BITS, return_inverse=True)
-        times = np.bincount(number[: 3 * len(before)], minlength=len(keys))
-        times[number[3 * len(before) :]] += np.bincount(self.tokens, minlength=len(self.words))
-        return keys, times, number
+        yield pair(1, before, after)
+        yield pair(2, before, self.classes[1:])
+        yield pair(3, after, self.classes[:-1])
+        yield self.words & _KEPT_BITS
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes among them, in order, and how often each occurs."""
+        keys, times = np.unique(np.concatenate(list(self.counted())), return_counts=True)
+        # Every distinct word stands there once so far.
+        np.add.at(times, np.searchsorted(keys, self.words & _KEPT_BITS), np.bincount(self.tokens, minlength=len(self.words)) - 1)
+        return keys, times
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key; all are among the keys, which are in order."""
+    order = np.argsort(wanted)  # neighbouring searches end close together
+    found = np.empty(len(wanted), values.dtype)
+    found[order] = values[np.searchsorted(keys, wanted[order])]
+    return found
 
 
 def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
@@ -145,7 +159,7 @@ def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
     def asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                keys, times, _ = Block.read(batch, i, own).keys()
+                keys, times = Block.read(batch, i, own).keys()
                 cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 split = lambda values, form=lambda part: part: pa.array([_packed(form(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
                 yield pa.record_batch([pa.array([batch["block"][i].as_py()] * (1 << bits), pa.int64()), pa.array(range(1 << bits), pa.int32()), split(keys, _steps), split(times)],
@@ -153,11 +167,11 @@ def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
 
     def added(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"]]
-        times = np.concatenate([_unpacked(t, np.int64) for t in table["times"]])
-        number = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        totals = np.bincount(number, weights=times).astype(np.int64)[number]
-        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-        return table.select(["block", "part"]).append_column("totals", pa.array([_packed(p) for p in parts], pa.binary()))
+        distinct = np.unique(np.concatenate(keys))
+        places, totals = [np.searchsorted(distinct, k) for k in keys], np.zeros(len(distinct), np.int64)
+        for at, times in zip(places, table["times"]):
+            totals[at] += _unpacked(times, np.int64)  # a block has each key once
+        return table.select(["block", "part"]).append_column("totals", pa.array([_packed(totals[at]) for at in places], pa.binary()))
 
     asked_for = blocks.mapInArrow(asked, "block long, part int, keys binary, times binary")
     return asked_for.groupBy("part").applyInArrow(added, "block long, part int, totals binary")
@@ -261,10 +275,12 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     def scored(held_block: pa.Table, totals: pa.Table) -> pa.Table:
         own, log_p, distinct, places = held.value
         block = Block.read(held_block, 0, own)
-        number, at, kind = block.keys()[2], block.places, block.classes[block.places]
-        total = np.concatenate([_unpacked(t, np.int64) for t in totals.sort_by("part")["totals"]])[number] - 1  # without the place itself
-        pairs, class_after, class_before = total[: 3 * (len(block.hashes) - 1)].reshape(3, -1)
-        alone = (total[3 * len(pairs) :][block.tokens] + UNSEEN) / (places[kind] - 1 + UNSEEN * distinct[kind])
+        at, kind = block.places, block.classes[block.places]
+        keys = np.unique(np.concatenate(list(block.counted())))
+        total = np.concatenate([_unpacked(t, np.int64) for t in totals.sort_by("part")["totals"]]) - 1  # without the place itself
+        pairs, class_after, class_before, alone = (_looked_up(keys, total, wanted) for wanted in block.counted())
+        del keys, total
+        alone = (alone[block.tokens] + UNSEEN) / (places[kind] - 1 + UNSEEN * distinct[kind])
         given = lambda pair, among: (pair + BACK_OFF * alone) / (among + BACK_OFF)
         within = (given(pairs[at - 1], class_after[at - 1]) + given(pairs[at], class_before[at])) / 2
         sums = np.concatenate([[0], np.cumsum(log_p[block.surroundings(), kind] + np.log(within))])
