@@ -63,3 +63,8 @@ REPORT_NAMES: tuple[str, ...] = (
 
 # Largest catalogue, in rows, that joins broadcast; a bigger one shuffles.
 BROADCAST_MAX_ROWS = 200_000
+
+# A join key with this share of the rows is hot: its rows are dealt over so many
+# parts instead of going to one task.
+HOT_SHARE = 1 / 64
+SPREAD = 1024

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderlens.config import MISSING_TOKENS, UNKNOWN_REGION
 from orderlens.functions import email_is_valid, is_missing, parse_date
 from orderlens.functions.money import money_sum
-from orderlens.operators.enrich import spread_null_key
 from orderlens.operators.cleaning import (
     customers_before_dedup,
     dedup_latest,
@@ -154,20 +153,14 @@ def unmatched_audit(orders: DataFrame, customers: DataFrame, products: DataFrame
     """One row: orders with no customer name, and orders with no catalogue product.
 
     The counts equal those of the report joins (an order matching a nameless
-    customer counts as unmatched) but are computed with anti-joins, which
-    carry no payload columns.
+    customer counts as unmatched).  Orders are first counted per key, so a key
+    with very many orders is one row when it is looked up.
     """
     def unmatched(key: str, right: DataFrame, right_key: str) -> F.Column:
-        # Null keys get a salt that matches nothing, so they spread over
-        # reducers; they are then counted only when no right row has a null
-        # key (a null key matches a null key).
-        keyed = orders.select(key, spread_null_key(F.col(key), orders.columns).alias("_key"))
-        rk = right.select(F.col(right_key).alias("_rk"))
-        left_over = keyed.join(rk, keyed["_key"] == rk["_rk"], "left_anti")
-        null_matches = rk.agg(F.count_if(F.col("_rk").isNull()) > 0).scalar()
-        return left_over.agg(
-            F.count_if(F.col(key).isNotNull() | ~null_matches).cast("bigint")
-        ).scalar()
+        counts = orders.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        known = right.select(F.col(right_key).alias("_known"))
+        left_over = counts.join(known, counts["_key"].eqNullSafe(known["_known"]), "left_anti")
+        return left_over.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar()
 
     named = customers.where(F.col("name").isNotNull())
     return orders.sparkSession.range(1).select(
