@@ -1,4 +1,4 @@
-"""How buyers come back, where they moved, and how many there are in a rolling year.
+"""How buyers come back, where they moved, what they buy together, and how many there are in a rolling year.
 
 All functions read the completed enriched rows (see
 :func:`orderlens.operators.enrich.completed_orders`).  Rows are first added up per
@@ -119,3 +119,30 @@ def rolling_buyers(summaries: DataFrame, months: int = 12) -> DataFrame:
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"))
         .orderBy("order_year_month", "scope", "value")
     )
+
+
+def bought_together(completed: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that most of its buyers bought too, at any time.
+
+    Only catalogue products count, and each buyer once.  Ties go to the
+    smaller name.  buyer_share is the part of the product's buyers.
+
+    Buyers of the same products are counted as one basket, which has at most
+    the catalogue's names; counts of pairs are added up before the shuffle.
+    """
+    names = products.select(F.col("product_name").alias("product")).distinct()
+    bought = completed.where("customer_id is not null").select("customer_id", "product").distinct().join(names, "product", "left_semi")
+    baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("basket")).groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    # Each product with itself, which counts its buyers, and with those after it.
+    first = baskets.select("n", "basket", F.posexplode("basket").alias("at", "product"))
+    pairs = first.select("n", "product", F.explode(F.slice("basket", F.col("at") + 1, F.size("basket"))).alias("other_product"))
+    shared = pairs.groupBy("product", "other_product").agg(F.sum("n").alias("shared_buyers"))
+    both = F.array_distinct(F.array(F.struct("product", "other_product"), F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))))
+    # A product itself stands at position 0.
+    ranked = Window.partitionBy("product").orderBy(F.col("product") != F.col("other_product"), F.desc("shared_buyers"), "other_product")
+    return (
+        shared.select("shared_buyers", F.inline(both))
+        .select("product", (F.row_number().over(ranked) - 1).alias("position"), "other_product", "shared_buyers",
+                (F.col("shared_buyers") / F.first("shared_buyers").over(ranked)).alias("buyer_share"))
+        .where(F.col("position").between(1, k))
+    )

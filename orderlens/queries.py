@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import functions as fx
-from orderlens.operators import buyers, churn, cleaning, dashboard, enrich, quality, reports
+from orderlens.operators import buyers, churn, cleaning, dashboard, enrich, linking, quality, reports
 from orderlens.operators import approx, ordering
 from orderlens.plans import ingest, jobs, refresh, restatements, store
 from orderlens.sources import csv_files, landing, tables
@@ -272,9 +272,25 @@ def rolling_year_buyers(spark: SparkSession, data_dir: str, months: int = 12) ->
     return buyers.rolling_buyers(summaries, months)
 
 
+def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product the ten others that most of its buyers bought too."""
+    completed = cleaning.typed_orders(tables.raw_orders(spark, data_dir)).where("status = 'completed'")
+    return buyers.bought_together(completed, tables.products(spark, data_dir), k)
+
+
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that belong to one person, by the email addresses they share."""
+    return linking.linked_customers(cleaning.customers_before_dedup(tables.raw_customers(spark, data_dir)))
+
+
 # --- quality ---------------------------------------------------------------
 
 
+def product_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue product that each unmatched product text most likely means, and the revenue it hides."""
+    return linking.product_name_repairs(clean_orders(spark, data_dir), tables.products(spark, data_dir))
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and per-column nulls before and after cleaning."""
     raw_c = tables.raw_customers(spark, data_dir)

@@ -331,6 +331,50 @@ placed AS (
 SELECT region_then, region_now, CAST(count(order_id) AS BIGINT) AS num_orders, {_msum('amount')} AS total_revenue
 FROM placed GROUP BY region_then, region_now""")
 
+BOUGHT_TOGETHER_SQL = _with(ORDERS_TYPED_CTE + """,
+bought AS (
+  SELECT DISTINCT customer_id, product FROM orders_typed
+  WHERE status = 'completed' AND customer_id IS NOT NULL AND product IN (SELECT product_name FROM products)
+),
+sizes AS (SELECT product, count(*) AS buyers FROM bought GROUP BY product),
+pairs AS (
+  SELECT a.product, b.product AS other_product, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product <> b.product
+  GROUP BY a.product, b.product
+)""", """
+SELECT * FROM (
+  SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY shared_buyers DESC, other_product) AS INTEGER) AS position,
+         other_product, shared_buyers, shared_buyers / buyers AS buyer_share
+  FROM pairs JOIN sizes USING (product))
+WHERE position <= 10""")
+
+LINKED_CUSTOMERS_SQL = "WITH RECURSIVE" + CUSTOMERS_TYPED_CTE + """,
+usable AS (
+  SELECT DISTINCT customer_id, email FROM customers_typed
+  WHERE customer_id IS NOT NULL AND contains(email, '@') AND contains(email, '.') AND NOT ends_with(email, '@')
+),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM usable a JOIN usable b USING (email)),
+reached AS (
+  SELECT customer_id, customer_id AS other FROM customers_typed WHERE customer_id IS NOT NULL
+  UNION
+  SELECT r.customer_id, l.b FROM reached r JOIN links l ON r.other = l.a
+)
+SELECT customer_id, min(other) AS person_id, count(DISTINCT other) AS num_ids FROM reached GROUP BY customer_id"""
+
+PRODUCT_NAME_REPAIRS_SQL = _with(CLEAN_ORDERS_CTE + f""",
+texts AS (
+  SELECT product, count(*) AS num_rows, {_msum("CASE WHEN status = 'completed' THEN amount END")} AS lost_revenue
+  FROM orders_clean WHERE product IS NOT NULL AND product NOT IN (SELECT product_name FROM products WHERE product_name IS NOT NULL)
+  GROUP BY product
+),
+near AS (
+  SELECT product, product_name, CAST(levenshtein(lower({_strip('product')}), lower({_strip('product_name')})) AS INTEGER) AS edits
+  FROM texts, (SELECT DISTINCT product_name FROM products WHERE product_name IS NOT NULL)
+)""", """
+SELECT product, num_rows, lost_revenue, product_name AS suggested_name, edits
+FROM texts LEFT JOIN near USING (product)
+QUALIFY row_number() OVER (PARTITION BY product ORDER BY edits, product_name) = 1""")
+
 # Exact counts, to which the query's estimates are compared.
 EXACT_ROLLING_BUYERS_SQL = _with(ENRICHED_CTE + """,
 ends AS (SELECT DISTINCT order_year_month, CAST(order_year_month || '-01' AS DATE) AS month FROM completed WHERE order_year_month IS NOT NULL),
