@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens import functions as fx
 from orderlens.operators import buyers, churn, cleaning, dashboard, enrich, linking, quality, reports
-from orderlens.operators import approx, ordering
+from orderlens.operators import approx, churn_risk as risk, ordering
 from orderlens.plans import ingest, jobs, refresh, restatements, store
 from orderlens.sources import csv_files, landing, tables
 
@@ -272,6 +272,11 @@ def rolling_year_buyers(spark: SparkSession, data_dir: str, months: int = 12) ->
     return buyers.rolling_buyers(summaries, months)
 
 
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's chance of no completed order in the 90 days from the churn cutoff, and what happened."""
+    return risk.churn_risk(cleaning.typed_orders(tables.raw_orders(spark, data_dir)))
+
+
 def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each product the ten others that most of its buyers bought too."""
     completed = cleaning.typed_orders(tables.raw_orders(spark, data_dir)).where("status = 'completed'")
