@@ -33,7 +33,8 @@ def test_query_matches_reference_sql(spark, small_dir, name):
 
 ODD = ["clean_customers", "clean_orders", "impute_global_median", "join_products", "top_customers",
        "regional_analysis", "revenue_drilldown", "cleaning_counters", "cleaning_report", "churn_as_of_month_ends",
-       "landed_file_ingest", "file_quality", "customer_dimension_upsert"]
+       "landed_file_ingest", "file_quality", "customer_dimension_upsert", "bought_together", "linked_customers",
+       "product_name_repairs", "unmatched_audit"]
 
 
 @pytest.mark.parametrize("name", ODD)
