@@ -138,58 +138,69 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the sum of each one's times, and the number of each key in that order."""
-    distinct, of = np.unique(keys, return_inverse=True)
-    order = np.argsort(of, kind="stable")
-    starts = np.searchsorted(of[order], np.arange(len(distinct)))
-    return distinct, np.add.reduceat(times[order], starts) if len(distinct) else times[:0], of
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in the order in which they come, and the number of each key among them."""
+    named = pa.array(keys).dictionary_encode()
+    return named.dictionary.to_numpy(), named.indices.to_numpy()
 
 
 def _count_phrases(chunks: pa.Table, filters: list[np.ndarray]) -> pa.RecordBatch:
-    """Phrases of len(filters) + 1 words in the chunks, where the filters let all shorter ones inside pass."""
+    """Phrases of len(filters) + 1 words in the chunks, where the filters let all shorter ones inside pass.
+
+    Nothing is sorted: words and phrases get numbers from hash tables and are added up by them.
+    """
     data, offsets = text_buffers(chunks["words"])
     text = data[offsets[0] : offsets[-1]]
     rows = offsets - offsets[0]
-    begins = np.concatenate([rows[:-1], np.flatnonzero(text == 0x20) + 1])
-    begins.sort()
-    row = np.searchsorted(rows, begins, side="right") - 1
-    last = np.append(row[1:] > row[:-1], True)
-    ends = np.append(begins[1:], len(text)) - np.where(last, 0, 1)
-    lengths = ends - begins
-    places = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(places), pa.py_buffer(gathered(text, begins, lengths))).dictionary_encode()
+    starts = np.append(True, text == 0x20)
+    starts[rows] = True
+    begins = np.flatnonzero(starts).astype(np.int32)  # of every word, and the end of the text
+    first = np.searchsorted(begins, rows.astype(np.int32))  # word of every chunk, and the number of words
+    sizes = np.diff(first)
+    last = np.zeros(len(begins) - 1, bool)
+    last[first[1:] - 1] = True
+    lengths = np.diff(begins) - ~last
+    places = np.zeros(len(begins), np.int32)
+    np.cumsum(lengths, out=places[1:])
+    letters = np.ones(len(text), bool)
+    letters[begins[1:][~last] - 1] = False
+    words = pa.StringArray.from_buffers(len(last), pa.py_buffer(places), pa.py_buffer(text[letters])).dictionary_encode()
+    del starts, begins, lengths, places, letters
 
     languages = chunks["lang"].combine_chunks().dictionary_encode()
-    language = languages.indices.to_numpy().astype(np.int64)[row]
-    times = chunks["times"].to_numpy()[row]
-    in_row = np.arange(len(row)) - np.searchsorted(row, np.arange(len(rows) - 1))[row]
-    owned = in_row < chunks["own"].to_numpy()[row]
+    language = np.repeat(languages.indices.to_numpy().astype(np.int64), sizes)
+    owned = np.arange(len(last), dtype=np.int32) < np.repeat((first[:-1] + chunks["own"].to_numpy()).astype(np.int32), sizes)
 
     # A vocabulary entry is a word in one language; phrases are numbered in the same way, level by level.
-    vocabulary, code = np.unique(language << 32 | words.indices.to_numpy(), return_inverse=True)
+    language <<= 32
+    language |= words.indices.to_numpy()
+    vocabulary, code = _numbered(language)
+    del language
     spelled = words.dictionary.take(pa.array(vocabulary & 0xFFFFFFFF))
     in_language = languages.dictionary.take(pa.array(vocabulary >> 32))
-    word_hash = _word_hashes(spelled)
-    number, hashes = code, _longer(_language_hashes(in_language), word_hash)
-    parts, known = [np.arange(len(vocabulary))], np.ones(len(code), bool)  # words of each phrase; places where one starts
+    number, parts, known = code, [np.arange(len(vocabulary))], np.ones(len(code), bool)  # words of each phrase; places where one starts
+    if filters:
+        word_hash = _word_hashes(spelled)
+        hashes = _longer(_language_hashes(in_language), word_hash)
     for bits in filters:
         known &= _passes(bits, hashes)[number]
         both = known & np.append(known[1:] & ~last[:-1], False)
         at = np.flatnonzero(both)
         # The phrase from here and the one from the next word overlap in all but their outer words.
         end = at + len(parts)
-        keys, of = np.unique(number[at] << 32 | code[end], return_inverse=True)
+        keys, of = _numbered(number[at].astype(np.int64) << 32 | code[end])
         before, word = keys >> 32, keys & 0xFFFFFFFF
         parts = [part[before] for part in parts] + [word]
         hashes = _longer(hashes[before], word_hash[word])
-        number, known = np.zeros(len(code), np.int64), both
+        number, known = np.zeros(len(code), np.int32), both
         number[at] = of
     at = np.flatnonzero(known & owned)
-    counted, total, _ = _added_up(number[at], times[at])
+    # Sums of whole numbers are exact in doubles up to 2**53.
+    total = np.bincount(number[at], np.repeat(chunks["times"].to_numpy(), sizes)[at], len(parts[0])).astype(np.int64)
+    counted = np.flatnonzero(total)
     spelled = [spelled.take(pa.array(part[counted])) for part in parts]
     phrase = pc.binary_join_element_wise(*spelled, " ") if len(parts) > 1 else spelled[0]
-    return pa.record_batch([in_language.take(pa.array(parts[0][counted])), phrase, pa.array(total)], names=["lang", "phrase", "f"])
+    return pa.record_batch([in_language.take(pa.array(parts[0][counted])), phrase, pa.array(total[counted])], names=["lang", "phrase", "f"])
 
 
 def count_phrases(dictionary: DataFrame, filters: list[Broadcast]) -> DataFrame:
@@ -205,6 +216,8 @@ def count_phrases(dictionary: DataFrame, filters: list[Broadcast]) -> DataFrame:
                 held, size = [], 0
         if size:
             yield _count_phrases(pa.Table.from_batches(held), bits)
+        held = None
+        pa.default_memory_pool().release_unused()  # the worker process lives on after the task
 
     return dictionary.mapInArrow(counted, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -112,6 +113,18 @@ def test_collocations_equal_plain_counts(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_counting_phrases_takes_little_memory_for_each_word():
+    n = 50_000  # made-up chunks of eight words, of which the last two only end phrases
+    words = np.random.default_rng(3).integers(0, 5000, (n, 8)).astype(str).tolist()
+    chunks = pa.table({"lang": ["en"] * n, "words": [" ".join(w) for w in words], "own": [6] * n, "times": [2] * n})
+    tracemalloc.start()
+    counted = phrases._count_phrases(chunks, [])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(counted["phrase"].to_pylist(), counted["f"].to_pylist())) == {w: 2 * f for w, f in Counter(w for row in words for w in row[:6]).items()}
+    assert peak < 50 * 8 * n
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_001, 9_000_000_000_000_007, 3_000_000_019
     counts = [("en", "x y", a, 2), ("en", "x", left, 1), ("en", "y", right, 1)]
