@@ -3,9 +3,9 @@
 The source is an inbox folder of Parquet files with one row per line of a
 landed file (:data:`INBOX_SCHEMA`; a zero-byte file is one row with null
 line_no and line).  Spark's file source never splits an inbox file across
-micro-batches, so each batch holds whole landed files, and the per-file
-checks of :mod:`orderlens.sources.landing` apply to a batch as they do to a
-table.
+micro-batches, so each batch holds whole landed files where an inbox file does,
+or where a batch takes all files of a delivery.  The per-file checks of
+:mod:`orderlens.sources.landing` then apply to a batch as they do to a table.
 
 Every job is ``readStream`` -> ``foreachBatch``.  The handler turns the
 batch into accepted rows and merges them into the job's outputs as a new
@@ -52,13 +52,12 @@ LANDED_ORDER_COLUMNS = [
 ]
 
 
-def read_inbox(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:
-    """The inbox as a stream; each micro-batch takes up to ``files_per_trigger`` inbox files."""
-    return (
-        spark.readStream.schema(INBOX_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(inbox)
-    )
+def read_inbox(spark: SparkSession, inbox: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The inbox as a stream; each micro-batch takes up to ``files_per_trigger`` inbox files, or with None all new ones."""
+    stream = spark.readStream.schema(INBOX_SCHEMA)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(inbox)
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,11 +105,15 @@ def clean_landed_orders(accepted: DataFrame) -> DataFrame:
 
 
 class LandedBatch:
-    """What one micro-batch of landed files yields, checked against earlier batches."""
+    """What one micro-batch of landed files yields, checked against earlier batches.
+
+    The checks read every line, so their result, one row a file, is written to
+    ``scratch`` once for all outputs of the batch.
+    """
 
-    def __init__(self, batch: DataFrame, registry: DataFrame | None):
+    def __init__(self, batch: DataFrame, registry: DataFrame | None, scratch: store.Scratch):
         files, lines = split_batch(batch)
-        self.summary = mark_against_registry(landing.file_summary(files, lines), registry)
+        self.summary = scratch.staged(mark_against_registry(landing.file_summary(files, lines), registry))
         self.lines = lines
         self.orders, self.order_quarantine = landing.ingest_lines(self.summary, lines, "orders")
         self.customers, self.customer_quarantine = landing.ingest_lines(self.summary, lines, "customers")
@@ -151,12 +154,13 @@ def run_stream(
     inbox: str,
     checkpoint: str,
     handler: Callable[[DataFrame, int], None],
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
 ) -> None:
     """Process everything in the inbox now (an available-now trigger) and stop.
 
     ``checkpoint`` is the stream's checkpoint folder: a later call resumes
-    after the last completed batch.
+    after the last completed batch.  With ``files_per_trigger`` None everything
+    new is one batch.
     """
     query = (
         read_inbox(spark, inbox, files_per_trigger)
@@ -187,11 +191,13 @@ class LandedOrdersJob:
         run = store.sequence_id(batch_id)
         if store.is_committed(self.spark, self.root, run):
             return  # a replayed batch; readers may be using its files
-        landed = LandedBatch(batch, self.registry(batch_id))
+        scratch = store.Scratch("landed-batch")
+        landed = LandedBatch(batch, self.registry(batch_id), scratch)
         store.write_table(landed.accepted_files(), self.root, run, REGISTRY)
         store.write_table(landed.clean_orders(), self.root, run, "orders")
         store.write_table(landed.quarantine(), self.root, run, "quarantine")
         store.commit(self.spark, self.root, run)
+        scratch.drop_all()
 
     def orders(self) -> DataFrame:
         """All committed cleaned rows."""

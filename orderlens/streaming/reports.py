@@ -38,10 +38,11 @@ class StreamingJob:
         self.root = root
         self.products = products
         self._broadcast = None if products is None else enrich.small_enough_to_broadcast(products)
+        self.scratch = store.Scratch("landed-batch")  # tables that a batch reads more than once, until it is committed
 
     def landed(self, batch: DataFrame, batch_id: int) -> LandedBatch:
         registry = _read_runs(self.spark, self.root, REGISTRY, store.sequence_id(batch_id))
-        return LandedBatch(batch, registry)
+        return LandedBatch(batch, registry, self.scratch)
 
     def previous(self, table: str, batch_id: int) -> DataFrame | None:
         return previous_version(self.spark, self.root, table, batch_id)
@@ -60,6 +61,7 @@ class StreamingJob:
         for table, df in self.update(landed, batch_id).items():
             store.write_table(df, self.root, run, table)
         store.commit(self.spark, self.root, run)
+        self.scratch.drop_all()
 
     def update(self, landed: LandedBatch, batch_id: int) -> dict[str, DataFrame]:
         raise NotImplementedError
@@ -152,16 +154,16 @@ class RegionalAnalysisJob(StreamingJob):
         self.customers = store.read_latest(spark, base, "customers")
 
     def update(self, landed, batch_id):
-        rows = enrich.join_customers(self.enriched_completed(landed), self.customers).where(
-            F.col("region").isNotNull()
-        )
+        completed = self.scratch.staged(self.enriched_completed(landed).select("customer_id", "order_id", "amount"))
+        rows = enrich.join_customers(completed, self.customers).where(F.col("region").isNotNull())
+        rows = self.scratch.staged(rows.select("region", *completed.columns))
         sums = rows.groupBy("region").agg(
             F.count("order_id").alias("num_orders"),
             money_parts("amount").alias("total_revenue"),
         )
         pairs = rows.where(F.col("customer_id").isNotNull()).select("region", "customer_id").distinct()
         seen = _read_runs(self.spark, self.root, "new_pairs", store.sequence_id(batch_id))
-        new_pairs = pairs if seen is None else pairs.join(seen, ["region", "customer_id"], "left_anti")
+        new_pairs = self.scratch.staged(pairs if seen is None else pairs.join(seen, ["region", "customer_id"], "left_anti"))
         counts = new_pairs.groupBy("region").agg(F.count(F.lit(1)).alias("num_customers"))
         delta = sums.join(counts, "region", "full").select(
             "region",

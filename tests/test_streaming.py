@@ -71,3 +71,18 @@ def test_orders_and_reports_survive_restart_and_replay(spark):
     cust = {r.customer_id: r for r in upsert.result().collect()}
     assert cust["C2"].name == "Bo New" and cust["C2"].email == "bo@x.io" and cust["C2"].region == "East"
     assert cust["C9"].email is None and cust["C9"].is_valid_email is False
+
+
+def test_a_delivery_spread_over_many_inbox_files_is_one_batch(spark):
+    work = store.new_workspace(spark, "test-delivery")
+    rows = [row for f in (_file(1, 1, FILE_A), _file(2, 2, FILE_B), _file(3, 3, FILE_A)) for row in f]
+    spark.createDataFrame(rows, INBOX_SCHEMA).repartition(5).write.parquet(f"{work}/inbox")
+    cat = products(spark, [("P1", "Lamp", "Home", 1.0), ("P2", "Desk", "Office", 2.0)])
+    people = customers(spark, [("C1", "Ana", None, "East", None), ("C2", "Bo", None, "West", None)])
+    kpi = reports.KpiTotalsJob(spark, f"{work}/kpi", cat)
+    regional = reports.RegionalAnalysisJob(spark, f"{work}/regional", cat, people)
+    for name, job in (("kpi", kpi), ("regional", regional)):
+        run_stream(spark, f"{work}/inbox", f"{work}/{name}-checkpoint", job.handle, files_per_trigger=None)
+        assert len(store.committed_runs(spark, f"{work}/{name}")) == 1
+    assert tuple(kpi.result().first()) == (70.0, 4, 3, 2)
+    assert [tuple(r)[:4] for r in regional.result().collect()] == [("East", 1, 1, 10.0), ("West", 1, 2, 60.0)]
