@@ -196,7 +196,7 @@ class KpiTotalsJob(StreamingJob):
     """Revenue, orders with an id, distinct customers and distinct categories of completed rows."""
 
     def update(self, landed, batch_id):
-        rows = self.enriched_completed(landed)
+        rows = self.scratch.staged(self.enriched_completed(landed).select("customer_id", "order_id", "category", "amount"))
         seen_c = _read_runs(self.spark, self.root, "new_customers", store.sequence_id(batch_id))
         seen_k = _read_runs(self.spark, self.root, "new_categories", store.sequence_id(batch_id))
         customers = rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
@@ -205,6 +205,7 @@ class KpiTotalsJob(StreamingJob):
             customers = customers.join(seen_c, "customer_id", "left_anti")
         if seen_k is not None:
             categories = categories.join(seen_k, "category", "left_anti")
+        customers = self.scratch.staged(customers)
         sums = rows.agg(
             money_parts("amount").alias("total_revenue"),
             F.count("order_id").alias("total_orders"),
