@@ -186,7 +186,8 @@ def amount_medians(counts: DataFrame, keep_ungrouped: bool = False) -> AmountMed
 
     Both are written in one job, as the overall median builds on the others.
     """
-    by_product, overall = group_and_global_medians(counts, "product", keep_ungrouped)
+    few = small_enough_to_broadcast(counts.select("product").distinct())
+    by_product, overall = group_and_global_medians(counts, "product", keep_ungrouped, few)
     by_product = by_product.where("product is not null and group_median is not null").select("product", "group_median")
     medians = staged(by_product.unionByName(overall.select(F.lit(None).cast("string").alias("product"), F.col("global_median").alias("group_median"))), "amount-medians")
     return AmountMedians(medians.where("product is not null"), medians.where("product is null").first()["group_median"])

@@ -95,13 +95,15 @@ def _middle_buckets(bucket_counts: DataFrame, by: Sequence[str]) -> DataFrame:
     ).select(*by, *BUCKET, "_start", "_lo", "_hi", "_missing")
 
 
-def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: str) -> DataFrame:
+def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: str, few: bool = False) -> DataFrame:
     """Mean of the lower and upper middle values, ranking only the chosen buckets' values.
 
-    Returns ``by``, ``out`` and the group's ``_missing`` count.
+    With ``few`` the chosen buckets, at most two a group, are broadcast and the
+    values not shuffled.  Returns ``by``, ``out`` and the group's ``_missing`` count.
     """
     keys = [*by, *BUCKET]
     c = chosen.select(*[F.col(k).alias(f"_c{k}") for k in keys], "_start", "_lo", "_hi", "_missing")
+    c = F.broadcast(c) if few else c
     cond = None
     for k in keys:
         e = values[k].eqNullSafe(c[f"_c{k}"])
@@ -140,7 +142,7 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
 
 
 def group_and_global_medians(
-    hist: DataFrame, group: str, keep_ungrouped: bool
+    hist: DataFrame, group: str, keep_ungrouped: bool, few_groups: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Per-group medians and the one-row median after the group fill.
 
@@ -150,10 +152,11 @@ def group_and_global_medians(
     with ``keep_ungrouped``) plus, for each group with a median, its median
     counted once per missing value.  The per-group table has columns
     ``group``, ``group_median`` and ``_missing``; it may hold a row for the
-    null group, which callers ignore.
+    null group, which callers ignore.  ``few_groups`` says that two rows a group
+    are small enough to broadcast.
     """
     counts = hist.groupBy(group, *BUCKET).agg(F.sum(COUNT).alias("_bn"))
-    group_median = _pick_middle(hist, _middle_buckets(counts, [group]), [group], "group_median")
+    group_median = _pick_middle(hist, _middle_buckets(counts, [group]), [group], "group_median", few_groups)
 
     # A null group is no group: its missing values take the global median, so
     # they add no fill values.
@@ -176,5 +179,5 @@ def group_and_global_medians(
         VALUE, F.when(in_global, F.col(COUNT)).alias(COUNT), *BUCKET
     ).unionByName(fills)
     # A global aggregate: exactly one row, null when there are no values.
-    global_median = _pick_middle(global_values, chosen, [], "global_median").drop("_missing")
+    global_median = _pick_middle(global_values, chosen, [], "global_median", few=True).drop("_missing")
     return group_median, global_median
