@@ -65,7 +65,9 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
     ingested = ingested.select(*fingerprint).distinct().withColumn("_ingested", F.lit(True))
     marked = landing.mark_redeliveries(summary, new_lines).join(ingested, fingerprint, "left")
     again = F.col("resend") | ((F.col("verdict") == "ok") & F.coalesce("_ingested", F.lit(False)))
-    marked = marked.withColumn("resend", again).select(*summary.columns, "resend")
+    # The checks read and compare lines; their result, one row a file, is written once for all four tables.
+    scratch = store.Scratch("landed-files")
+    marked = scratch.staged(marked.withColumn("resend", again).select(*summary.columns, "resend"))
 
     run = store.new_run_id()
     orders, order_q = landing.ingest_lines(marked, new_lines, "orders")
@@ -78,4 +80,5 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
         root, run, REGISTRY,
     )
     store.commit(spark, root, run)
+    scratch.drop_all()
     return run

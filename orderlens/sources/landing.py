@@ -105,7 +105,8 @@ def mark_redeliveries(summary: DataFrame, lines: DataFrame) -> DataFrame:
     cand_lines = lines.join(candidates.select("file_id", "original_id"), "file_id").select(
         "file_id", "original_id", "line_no", F.col("line").alias("_cand_line")
     )
-    orig_lines = lines.select(
+    originals = candidates.select(F.col("original_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("original_id"), "line_no", F.col("line").alias("_orig_line")
     )
     compared = cand_lines.join(orig_lines, ["original_id", "line_no"], "left")
