@@ -135,9 +135,12 @@ def latest_run(spark: SparkSession, root: str, before: str | None = None) -> str
 
 
 def write_table(df: DataFrame, root: str, run_id: str, table: str) -> str:
-    """Write ``df`` as Parquet into the run's folder, replacing an earlier attempt."""
+    """Write ``df`` as Parquet into the run's folder, replacing an earlier attempt.
+
+    Tables are kept for long and read often, so they are compressed more tightly than by default.
+    """
     path = run_path(root, run_id, table)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return path
 
 

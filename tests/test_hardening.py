@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def test_median_buckets_of_tiny_amounts(spark):
     assert medians.with_buckets(rows).count() == 3 and medians.with_buckets(rows).collect()
 
 
+def test_published_tables_are_compressed_tightly(spark, tmp_path):
+    path = store.write_table(spark.range(5), str(tmp_path), "1", "numbers")
+    assert [name for name in os.listdir(path) if name.endswith(".parquet")] == [name for name in os.listdir(path) if name.endswith(".zstd.parquet")] != []
+    assert store.read_table(spark, str(tmp_path), "1", "numbers").count() == 5
+
+
 @pytest.mark.parametrize("order", [[1, 2], [2, 1], [(1, 2)]])
 def test_redelivery_in_any_order_of_ingest(spark, tmp_path, order):
     header = "order_id,customer_id,product,amount,order_date,status"
