@@ -6,7 +6,7 @@ runs on a histogram of distinct values with their counts, which Spark builds
 with map-side partial aggregation:
 
 1. Values are put into coarse, order-preserving buckets (sign, decade and the
-   first four significant digits).  Bucket counts are small; a running count
+   first two significant digits).  Bucket counts are small; a running count
    over them per group finds the one or two buckets holding the middle ranks.
 2. Only the distinct values of those buckets are ranked, again per group,
    to pick the middle values exactly.
@@ -48,7 +48,7 @@ def with_buckets(hist: DataFrame) -> DataFrame:
     a = F.abs(v)
     sign = F.signum(v).cast("int")
     decade = F.when(a > 0, F.greatest(F.floor(F.log10(a)), F.lit(-300)))  # smaller powers of ten round to zero
-    lead = F.floor(a / F.pow(F.lit(10.0), decade - 3))
+    lead = F.floor(a / F.pow(F.lit(10.0), decade - 1))
     return hist.select(
         "*",
         sign.alias("_b1"),
@@ -111,6 +111,8 @@ def _pick_middle(values: DataFrame, chosen: DataFrame, by: Sequence[str], out: s
     joined = values.join(c, cond, "inner").select(
         *keys, VALUE, COUNT, "_start", "_lo", "_hi", "_missing"
     )
+    if not by:  # groups share values, which are added up before one task ranks them
+        joined = joined.groupBy(*[name for name in joined.columns if name != COUNT]).agg(F.sum(COUNT).alias(COUNT))
     within = Window.partitionBy(*keys).orderBy(VALUE).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -51,6 +51,16 @@ def test_median_buckets_of_tiny_amounts(spark):
     assert medians.with_buckets(rows).count() == 3 and medians.with_buckets(rows).collect()
 
 
+def test_median_buckets_are_far_fewer_than_amounts(spark):
+    amounts = spark.range(1, 100_000).select((F.col("id") / 100).alias("amount"), (F.col("id") % 3).cast("string").alias("product"))
+    counts = medians.value_histogram(amounts, "amount", ["product"])
+    assert counts.select(*medians.BUCKET).distinct().count() < 500
+    assert medians.exact_median(amounts, "amount").first()[0] == 500.0
+    by_product, overall = medians.group_and_global_medians(counts, "product", False)
+    assert overall.first()[0] == 500.0
+    assert {row["product"]: row["group_median"] for row in by_product.collect()} == {"0": 500.01, "1": 499.99, "2": 500.0}
+
+
 def test_published_tables_are_compressed_tightly(spark, tmp_path):
     path = store.write_table(spark.range(5), str(tmp_path), "1", "numbers")
     assert [name for name in os.listdir(path) if name.endswith(".parquet")] == [name for name in os.listdir(path) if name.endswith(".zstd.parquet")] != []
