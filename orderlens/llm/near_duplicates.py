@@ -70,8 +70,10 @@ def _frequent_shingles(texts: DataFrame, ngram: int) -> Broadcast:
         held, n = [], 0
 
         def counted() -> pa.RecordBatch:
-            hashes = np.sort(np.concatenate(held))
-            starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            hashes = np.concatenate(held)
+            held.clear()  # the hashes are many, so no second copy stays
+            hashes.sort()
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
             counts = np.diff(starts, append=len(hashes))
             often = counts >= _FREQUENT_HERE
             return pa.record_batch([hashes[starts][often].astype(np.int64), counts[often]], names=["shingle", "n"])
@@ -82,7 +84,7 @@ def _frequent_shingles(texts: DataFrame, ngram: int) -> Broadcast:
                 n += len(held[-1])
                 if n > 1 << 22:
                     yield counted()
-                    held, n = [], 0
+                    n = 0
         if n:
             yield counted()
 

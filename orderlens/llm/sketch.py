@@ -23,9 +23,11 @@ _FLUSH = 1 << 22  # hashes gathered before a partition emits its share of the sk
 _PART = pa.schema([("block", pa.int32()), ("cells", pa.binary())])
 
 
-def _emit(hashes: list[np.ndarray], cell_bits: int) -> pa.RecordBatch:
-    """One row per block of cells touched: the cells' places in it, a repeated cell twice."""
-    cells = np.sort(np.concatenate(hashes) >> np.uint64(64 - cell_bits)).astype(np.uint32)
+def _emit(held: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per block of cells touched: the cells' places in it, a repeated cell twice.  Empties ``held``."""
+    cells = np.concatenate(held)
+    held.clear()
+    cells.sort()
     again = np.zeros(len(cells), dtype=bool)
     again[2:] = cells[2:] == cells[:-2]
     cells = cells[~again]  # counters stop at two
@@ -65,13 +67,13 @@ def repeated_cells(
         held, n = [], 0
         for batch in batches:
             for hashes in hashes_of(batch):
-                held.append(hashes)
+                held.append((hashes >> np.uint64(64 - cell_bits)).astype(np.uint32))
                 n += len(hashes)
                 if n >= _FLUSH:
-                    yield _emit(held, cell_bits)
-                    held, n = [], 0
+                    yield _emit(held)
+                    n = 0
         if n:
-            yield _emit(held, cell_bits)
+            yield _emit(held)
 
     merged = df.mapInArrow(share, "block int, cells binary").repartition("block").mapInArrow(_merge, "block int, cells binary")
     bits = np.zeros((1 << (cell_bits - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
@@ -86,34 +88,41 @@ def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[cells >> np.uint64(3)] >> (np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-MEMBER_BITS = 24
+MEMBER_BITS = 24  # of the largest filter, which takes 2 MB
+_BITS_A_KEY = 16
 
 
-def _members(places: DataFrame) -> Broadcast:
-    """A 2 MB filter of the bits, counted from 1, that a table's one column holds."""
+def _members(places: DataFrame) -> tuple[Column, int]:
+    """A filter of the bits, counted from 1, that a table's one column holds: 64-bit words, and the number of bits.
+
+    Bits whose places differ by a multiple of that number are one, so few keys have a short filter.
+    """
     parts = places.toDF("place").groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     held = np.zeros(((1 << MEMBER_BITS) // 32768, 4096), np.uint8)
     for row in parts.collect():  # at most 512 rows
         held[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return places.sparkSession.sparkContext.broadcast(held.reshape(-1))
+    words = held.reshape(-1).view(np.int64)
+    keys = int(np.bitwise_count(words.view(np.uint64)).sum())
+    while len(words) > 64 and len(words) * 32 >= keys * _BITS_A_KEY:
+        words = words[: len(words) // 2] | words[len(words) // 2 :]
+    table = pa.table({"words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words))})
+    return places.sparkSession.createDataFrame(table).scalar(), len(words) * 64
 
 
 def may_occur(keys: list[Column], wanted: DataFrame) -> Column:
-    """False where ``keys`` are certainly no row of ``wanted``, which has the same types; never null."""
+    """False where ``keys`` are certainly no row of ``wanted``, which has the same types; never null.
 
-    def place(columns: list[Column]) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(1 << MEMBER_BITS)) + 1
-
-    bits = _members(wanted.select(place([F.col(name) for name in wanted.columns])))
+    Spark tests the filter itself, so no task needs a second Python process for it.
+    """
 
-    @F.arrow_udf("boolean")
-    def found(places: pa.Array) -> pa.Array:
-        at = places.to_numpy() - 1
-        return pa.array((bits.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def place(columns: list[Column], bits: int) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(bits))
 
-    return found(place(keys))
+    words, bits = _members(wanted.select(place([F.col(name) for name in wanted.columns], 1 << MEMBER_BITS) + 1))
+    at = place(keys, bits)
+    return F.coalesce(F.getbit(F.get(words, F.shiftright(at, 6).cast("int")), at.bitwiseAND(63).cast("int")) == 1, F.lit(False))
 
 
 def maybe_among(df: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, mixing, neighbours, packing, sharding
+from orderlens.llm import fingerprints, mixing, neighbours, packing, sharding, sketch
 from orderlens.llm.likelihood import score_likelihood
 from orderlens.llm.near_duplicates import jaccard_components
 from orderlens.llm.quality import quality_scorer
@@ -213,6 +213,16 @@ def test_likelihood_knows_which_word_follows(spark):
     assert len(found) == 61 and found[0] > found[99] + 1
 
 
+def test_filter_before_a_join_needs_no_python(spark):
+    """A task that also runs a Python function would otherwise hold two Python processes."""
+    rows = spark.range(-5, 5_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7).alias("u"))
+    wanted = rows.where("doc_id % 50 = 0")
+    kept = sketch.maybe_among(rows, wanted, ["doc_id", "u"])
+    assert "Python" not in kept._jdf.queryExecution().executedPlan().toString()
+    found = {row.doc_id for row in kept.collect()}
+    assert {row.doc_id for row in wanted.collect()} <= found and len(found) < 600
+
+
 def test_word_counts():
     column = pa.array(["a b", None, "", " c\x0bd e ", "f"])
     assert count_words(column).to_pylist() == [2, 0, 0, 2, 1] and count_words(column.slice(3)).to_pylist() == [2, 1]
