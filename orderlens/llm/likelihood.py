@@ -62,17 +62,21 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
     """The corpus as blocks of whole documents, stored once.
 
     A block has its documents' ids and numbers of words, its distinct words'
-    hashes in order, the class each would share by its ending, and for every
-    place the number of its word among them.
+    hashes, the most frequent ones first, the class each would share by its
+    ending, and for every place the number of its word among them.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, lengths, hashes, endings, held = [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            words, first, tokens = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            words, first, tokens, times = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")  # frequent words get small numbers, which take less room
+            number = np.empty(len(order), np.uint32)
+            number[order] = np.arange(len(order), dtype=np.uint32)
+            words, first, tokens = words[order], first[order], number[tokens]
             doc_ids = pa.concat_arrays(ids)
-            columns = [np.concatenate(lengths).astype(np.int64), words, np.concatenate(endings)[first], tokens.astype(np.uint32)]
+            columns = [np.concatenate(lengths).astype(np.int64), words, np.concatenate(endings)[first], tokens]
             return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids), *(pa.array([_packed(c)], pa.binary()) for c in columns)],
                                    names=["doc_ids", "lengths", "words", "endings", "tokens"])
 
@@ -177,8 +181,11 @@ def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
     return asked_for.groupBy("part").applyInArrow(added, "block long, part int, totals binary")
 
 
-def _vocabulary(blocks: DataFrame) -> DataFrame:
-    """(word, ending, n): every distinct word's hash, the class of its ending and how often it occurs."""
+def _vocabulary(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the most frequent words, and each class's number of distinct words and of places.
+
+    Every distinct word is counted over the corpus, but only these sums leave the tasks.
+    """
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +194,26 @@ def _vocabulary(blocks: DataFrame) -> DataFrame:
                 n = np.bincount(_unpacked(tokens, np.uint32), minlength=len(words))
                 yield pa.record_batch([pa.array(words), pa.array(_unpacked(endings, np.uint8).astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
 
+    def most_frequent(found: np.ndarray) -> np.ndarray:
+        return found[np.lexsort((found[:, 0], -found[:, 2]))[:OWN_CLASS]]
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, sums = np.zeros((0, 3), np.int64), np.zeros((2, CLASSES), np.int64)
+        for batch in batches:
+            rows = np.stack([batch[name].to_numpy().astype(np.int64) for name in ("word", "ending", "n")], axis=1)
+            np.add.at(sums[0], rows[:, 1], 1)
+            np.add.at(sums[1], rows[:, 1], rows[:, 2])
+            frequent = most_frequent(np.concatenate([frequent, rows]))
+        yield pa.record_batch([pa.array([frequent.tobytes()], pa.binary()), pa.array([sums.tobytes()], pa.binary())], names=["frequent", "sums"])
+
     counts = blocks.select("words", "endings", "tokens").mapInArrow(counted, "word long, ending int, n long")
-    return store.staged(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "likelihood")
+    parts = counts.groupBy("word", "ending").agg(F.sum("n").alias("n")).mapInArrow(summed, "frequent binary, sums binary").collect()  # one short row a task
+    frequent = most_frequent(np.concatenate([np.zeros((0, 3), np.int64), *(np.frombuffer(row.frequent, np.int64).reshape(-1, 3) for row in parts)]))
+    distinct, places = sum((np.frombuffer(row.sums, np.int64).reshape(2, -1) for row in parts), np.zeros((2, CLASSES)))
+    for k, (_, ending, n) in enumerate(frequent):
+        distinct[[k + 1, ending]] += 1, -1
+        places[[k + 1, ending]] += n, -n
+    return frequent[:, 0].copy().view(np.uint64), distinct, places
 
 
 def _class_counts(blocks: DataFrame, own: np.ndarray) -> np.ndarray:
@@ -202,13 +227,13 @@ def _class_counts(blocks: DataFrame, own: np.ndarray) -> np.ndarray:
                 block = Block.read(batch, i, own)
                 total += np.bincount(block.surroundings() * CLASSES + block.classes[block.places], minlength=size)
         parts = total.reshape(-1, _GROUP)
-        yield pa.record_batch([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
+        yield pa.record_batch([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([_packed(p) for p in parts], pa.binary())], names=["part", "counts"])
 
     def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                totals[part] = totals.get(part, 0) + _unpacked(counts, np.int64)
         for part, counts in totals.items():
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["part", "counts"])
 
@@ -259,16 +284,7 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     """
     keep_batches_small(docs.sparkSession)  # a batch of blocks holds one, not all of a partition
     blocks = _word_blocks(docs)
-    vocabulary = _vocabulary(blocks)
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
-    own = np.array([row.word for row in frequent], np.int64).view(np.uint64)
-    # Distinct words and places of each class.
-    distinct, places = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in vocabulary.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
-        distinct[row.ending], places[row.ending] = row.words, row.n
-    for k, row in enumerate(frequent):
-        distinct[[k + 1, row.ending]] += 1, -1
-        places[[k + 1, row.ending]] += row.n, -row.n
+    own, distinct, places = _vocabulary(blocks)
     log_p = train_window_network(_class_counts(blocks, own)).astype(np.float32)
     held = docs.sparkSession.sparkContext.broadcast((own, log_p, distinct, places))
 

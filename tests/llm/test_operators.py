@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import fingerprints, mixing, neighbours, packing, sharding, sketch
-from orderlens.llm.likelihood import score_likelihood
+from orderlens.llm.likelihood import _packed, _vocabulary, _word_blocks, score_likelihood
 from orderlens.llm.near_duplicates import jaccard_components
 from orderlens.llm.quality import quality_scorer
 from orderlens.llm.repeated_passages import drop_repeated_passages
@@ -223,6 +223,14 @@ def test_filter_before_a_join_needs_no_python(spark):
     assert {row.doc_id for row in wanted.collect()} <= found and len(found) < 600
 
 
+def test_blocks_number_frequent_words_first(spark):
+    text = " ".join(["rare", *["often"] * 9, *["some"] * 4])
+    blocks = _word_blocks(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
+    assert bytes(blocks.first()["tokens"]) == _packed(np.array([2, *[0] * 9, *[1] * 4], np.uint32))
+    own, distinct, places = _vocabulary(blocks)
+    assert len(own) == 3 and distinct.sum() == 3 and places[1:4].tolist() == [9, 4, 1]
+
+
 def test_word_counts():
     column = pa.array(["a b", None, "", " c\x0bd e ", "f"])
     assert count_words(column).to_pylist() == [2, 0, 0, 2, 1] and count_words(column.slice(3)).to_pylist() == [2, 1]
