@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +106,9 @@ def mix_documents(sized: DataFrame, quotas: Mapping[str | None, float], most_use
     spark = sized.sparkSession
     supply = {tuple(row["members"]): row["size"] for row in sized.groupBy("members").agg(F.sum("size").alias("size")).where("members is not null").collect()}
     taken = min_cost_flow(supply, quotas, most_uses)
-    plan = [(list(members), taken[members] // max(size, 1), taken[members] % max(size, 1)) for members, size in supply.items()]
-    amounts = spark.createDataFrame(plan, "members array<string>, uses long, rest long")
+    plan = [{"members": list(members), "uses": taken[members] // max(size, 1), "rest": taken[members] % max(size, 1)} for members, size in supply.items()]
+    # From an Arrow table, which executors read without Python processes; those would stay and keep their memory.
+    amounts = spark.createDataFrame(pa.Table.from_pylist(plan, pa.schema([("members", pa.list_(pa.string())), ("uses", pa.int64()), ("rest", pa.int64())])))
 
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = sized.withColumn("_order", order).withColumn("_bucket", F.pmod(F.shiftright("_order", 40), F.lit(_ORDER_BUCKETS)))

@@ -119,7 +119,8 @@ def _cut(window: int):
             names=["text", "n_words", "n_removed", "kept_sha256"],
         )
 
-    return cut
+    # A filter on the result would otherwise be moved ahead and cut every text again, in Python processes of its own.
+    return cut.asNondeterministic()
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.test_operators import prose
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
+mixing = pytest.importorskip("orderlens.llm.mixing")
 SCHEMA = "n_words string, text string, source string, doc_id long, lang string, n_chars long"
 
 
@@ -34,6 +36,18 @@ def test_repeated_passages_go_and_other_columns_stay(spark):
     assert {(r.doc_id, r.text, r.n_words, r.n_chars) for r in left.collect()} == {(1, passage, "w0", len(passage)), (2, tail, "w1", len(tail)), (4, None, "w3", 0)}
 
 
+def test_a_filter_on_what_is_left_cuts_each_text_once(spark):
+    docs = table(spark, [(1, " ".join(prose(3, 60))), (2, " ".join(prose(3, 60)))])
+    left = corpus_pipeline.drop_repeats(spark, docs, "")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_the_mix_takes_its_amounts_without_python_processes(spark):
+    sized = mixing.sized_documents(table(spark, [(k, " ".join(prose(k, 20))) for k in range(6)]), F.array("source"))
+    mixed = mixing.mix_documents(sized, {"a": 30, None: 10})
+    assert "ExistingRDD" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_whole_pipeline_and_an_empty_one(spark, tmp_path):
     texts = [(k, " ".join(prose(k + 10, 80))) for k in range(60)]
     for name, docs in (("some", table(spark, texts + [(100, texts[0][1]), (None, "no id here")])), ("none", table(spark, texts).limit(0))):
