@@ -53,6 +53,12 @@ def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; sorting hashes is many times as fast as what ``np.unique`` does when asked for no more."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 def _steps(keys: np.ndarray) -> np.ndarray:
     """The distances between keys in order, without the bits that no key has; their running sum tells keys apart as well."""
     return np.diff(keys, prepend=np.uint64(0)) >> np.uint64(16)
@@ -76,7 +82,8 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             number[order] = np.arange(len(order), dtype=np.uint32)
             words, first, tokens = words[order], first[order], number[tokens]
             doc_ids = pa.concat_arrays(ids)
-            columns = [np.concatenate(lengths).astype(np.int64), words, np.concatenate(endings)[first], tokens]
+            # Words of one frequency stand in order of their hashes, so their distances take less room.
+            columns = [np.concatenate(lengths).astype(np.int64), np.diff(words, prepend=np.uint64(0)), np.concatenate(endings)[first], tokens]
             return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids), *(pa.array([_packed(c)], pa.binary()) for c in columns)],
                                    names=["doc_ids", "lengths", "words", "endings", "tokens"])
 
@@ -99,6 +106,11 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
     return store.staged(blocks.withColumn("block", F.monotonically_increasing_id()), "likelihood")
 
 
+def _stored_words(data: pa.Scalar) -> np.ndarray:
+    """The hashes of a stored block's distinct words."""
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 class Block(NamedTuple):
     """A block's words in a row, with two empty places before, between and after its documents."""
 
@@ -112,7 +124,8 @@ class Block(NamedTuple):
     @classmethod
     def read(cls, table: pa.RecordBatch | pa.Table, i: int, own: np.ndarray) -> Block:
         """``own`` has the hashes of the words with a class of their own, from class 1 on."""
-        lengths, words, endings, tokens = (_unpacked(table[name][i], kind) for name, kind in (("lengths", np.int64), ("words", np.uint64), ("endings", np.uint8), ("tokens", np.uint32)))
+        lengths, endings, tokens = (_unpacked(table[name][i], kind) for name, kind in (("lengths", np.int64), ("endings", np.uint8), ("tokens", np.uint32)))
+        words = _stored_words(table["words"][i])
         class_of = endings.astype(np.int32)
         for k, word in enumerate(own):
             class_of[words == word] = k + 1
@@ -171,7 +184,7 @@ def _corpus_totals(blocks: DataFrame, own: np.ndarray) -> DataFrame:
 
     def added(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"]]
-        distinct = np.unique(np.concatenate(keys))
+        distinct = _distinct(np.concatenate(keys))
         places, totals = [np.searchsorted(distinct, k) for k in keys], np.zeros(len(distinct), np.int64)
         for at, times in zip(places, table["times"]):
             totals[at] += _unpacked(times, np.int64)  # a block has each key once
@@ -190,7 +203,7 @@ def _vocabulary(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, endings, tokens in zip(batch["words"], batch["endings"], batch["tokens"]):
-                words = _unpacked(words, np.int64)
+                words = _stored_words(words).view(np.int64)
                 n = np.bincount(_unpacked(tokens, np.uint32), minlength=len(words))
                 yield pa.record_batch([pa.array(words), pa.array(_unpacked(endings, np.uint8).astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
 
@@ -292,7 +305,7 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
         own, log_p, distinct, places = held.value
         block = Block.read(held_block, 0, own)
         at, kind = block.places, block.classes[block.places]
-        keys = np.unique(np.concatenate(list(block.counted())))
+        keys = _distinct(np.concatenate(list(block.counted())))
         total = np.concatenate([_unpacked(t, np.int64) for t in totals.sort_by("part")["totals"]]) - 1  # without the place itself
         pairs, class_after, class_before, alone = (_looked_up(keys, total, wanted) for wanted in block.counted())
         del keys, total

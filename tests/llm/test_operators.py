@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import fingerprints, mixing, neighbours, packing, sharding, sketch
-from orderlens.llm.likelihood import _packed, _vocabulary, _word_blocks, score_likelihood
+from orderlens.llm.likelihood import _distinct, _packed, _vocabulary, _word_blocks, score_likelihood
 from orderlens.llm.near_duplicates import jaccard_components
 from orderlens.llm.quality import quality_scorer
 from orderlens.llm.repeated_passages import drop_repeated_passages
@@ -204,6 +204,11 @@ def test_likelihood_prefers_the_corpus_order(spark, docs):
     assert found[0].log_likelihood > found[99].log_likelihood and found[100].mean_log_likelihood is None and found[100].n_words == 0
 
 
+def test_likelihood_sorts_hashes_to_tell_them_apart():
+    hashes = np.random.default_rng(3).integers(0, 1 << 20, 5_000).astype(np.uint64) << np.uint64(16)
+    assert _distinct(hashes).tolist() == sorted(set(hashes.tolist())) and len(_distinct(hashes[:0])) == 0
+
+
 def test_likelihood_knows_which_word_follows(spark):
     first, second = ([f"{stem}{k}{end}" for k in range(60)] for stem, end in (("a", "xx"), ("b", "yy")))
     draw, frequent = random.Random(1), " ".join(f"often{k}" for k in range(25)) + " "
