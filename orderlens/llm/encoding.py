@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from orderlens.llm.words import text_buffers
 
 SLICE_BYTES = 1 << 22  # text encoded at once, unless one text is longer
 KNOWN_STRETCHES = 1_500_000  # remembered by a worker process, in about 60 MB; encoded again once forgotten
+_SLICES_TOGETHER = 5  # known stretches are looked up once for so many slices, as each time takes a pass over all that are known
 _ENCODED_TOGETHER = 20_000  # the tokenizer's own results take much room
 
 _SPACE = 0x20
@@ -97,28 +98,36 @@ class TextEncoder:
 
         A null or empty text has the end id only.
         """
+        for slices in batched(self._slices(texts), _SLICES_TOGETHER):
+            distinct = pa.chunked_array([stretches for *_, stretches in slices]).dictionary_encode().combine_chunks()
+            numbers, indices = self._numbers_of(distinct.dictionary), distinct.indices.to_numpy()
+            places, at = np.cumsum(self._lengths) - self._lengths, 0
+            for first, ends, stretches in slices:
+                yield first, *self._put_together(numbers[indices[at : at + len(stretches)]], ends, places)
+                at += len(stretches)
+        pa.default_memory_pool().release_unused()  # the worker process lives on after the task
+
+    @staticmethod
+    def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.StringArray]]:
+        """Runs of rows: the first row, how many stretches each row and all before it have, and the stretches."""
         data, offsets = text_buffers(texts)
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
             last = min(max(last, first + 1), len(texts))
-            rows = offsets[first : last + 1] - offsets[first]
-            yield first, *self._encoded(data[offsets[first] : offsets[last]], rows)
+            rows, text = offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
+            starts = _cuts(text, rows) if len(text) else np.zeros(0, np.int64)
+            places = np.append(starts, len(text)).astype(np.int32)
+            stretches = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(text)))
+            yield first, np.searchsorted(starts, rows[1:]), stretches
             first = last
-        pa.default_memory_pool().release_unused()  # the worker process lives on after the task
 
-    def _encoded(self, text: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = _cuts(text, rows) if len(text) else np.zeros(0, np.int64)
-        places = np.append(starts, len(text)).astype(np.int32)
-        stretches = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(text)))
-        distinct = stretches.dictionary_encode()
-        numbers = self._numbers_of(distinct.dictionary)[distinct.indices.to_numpy()]
-        ends = np.searchsorted(starts, rows[1:])  # stretches of this and all rows before it
+    def _put_together(self, numbers: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a run of rows and where each row's start; ``places`` tells where each stretch has its ids."""
         numbers = np.insert(numbers, ends, 0)
         lengths = self._lengths[numbers]
-        ids = gathered(self._ids, (np.cumsum(self._lengths) - self._lengths)[numbers], lengths)
         after = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, after[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+        return gathered(self._ids, places[numbers], lengths), after[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
 @cache

@@ -36,6 +36,11 @@ _SHARD = pa.schema([
 SHARD_SCHEMA = "part int, number int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ones_before array<binary>"
 
 
+def _narrow(digits: int) -> type:
+    """The smallest type used for numbers of so many binary digits."""
+    return np.uint16 if digits <= 16 else np.uint32 if digits <= 32 else np.uint64
+
+
 class WaveletMatrix:
     """A sequence of non-negative integers as planes of bits with rank and select."""
 
@@ -45,14 +50,17 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray) -> WaveletMatrix:
         planes, counts = [], []
-        for digit in range(int(values.max(initial=1)).bit_length() - 1, -1, -1):
-            ones = (values >> digit & 1).astype(bool)
+        digits = int(values.max(initial=1)).bit_length()
+        values = values.astype(_narrow(digits))
+        for digit in range(digits - 1, -1, -1):
+            ones = (values & values.dtype.type(1 << digit)) != 0
             plane = np.packbits(ones, bitorder="little")
             plane = np.pad(plane, (0, -len(plane) % _BLOCK))
             in_block = np.bitwise_count(plane.view(np.uint64)).reshape(-1, _BLOCK // 8).sum(axis=1)
             planes.append(plane)
             counts.append(np.concatenate([[0], np.cumsum(in_block)]).astype(np.uint32))
-            values = np.concatenate([values[~ones], values[ones]])
+            # Taking places is faster than selecting by mixed truth values.
+            values = np.concatenate([values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))])
         return cls(len(values), planes, counts)
 
     def _digits(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -127,18 +135,18 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, merged upwards from the last plane."""
-        values = np.zeros(self.n, np.uint32)
         last = len(self.planes) - 1
+        values = np.zeros(self.n, _narrow(len(self.planes)))
         # Below the last plane the values stand sorted by all their digits; each
         # plane tells which of them came from its zeros and which from its ones.
         for k in range(last, -1, -1):
-            ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").astype(bool)
-            merged = np.empty(self.n, np.uint32)
+            ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").view(bool)
+            merged = np.empty_like(values)
             zeros = self.n - int(self.ones_before[k][-1])
-            merged[~ones] = values[:zeros]
-            merged[ones] = values[zeros:] | np.uint32(1 << (last - k))
+            merged[np.flatnonzero(~ones)] = values[:zeros]
+            merged[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << (last - k))
             values = merged
-        return values
+        return values.astype(np.uint32)
 
 
 def write_token_index(

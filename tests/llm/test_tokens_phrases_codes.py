@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import phrases, token_index, vector_codes
+from orderlens.llm import encoding, phrases, token_index, vector_codes
 from orderlens.llm.encoding import TextEncoder
 from orderlens.llm.token_index import WaveletMatrix
 from orderlens.plans import store
@@ -39,6 +39,18 @@ def test_stretches_give_the_ids_of_whole_texts(name, end_id):
             assert ids[bounds[k] : bounds[k + 1]].tolist() == expected, texts[first + k]
 
 
+def test_known_stretches_are_looked_up_once_for_several_slices(monkeypatch):
+    monkeypatch.setattr(encoding, "SLICE_BYTES", 40)
+    encoder, looked_up = TextEncoder(tokenizer_path("byte_bpe_50k.json"), 0), []
+    monkeypatch.setattr(encoder, "_numbers_of", lambda stretches, find=encoder._numbers_of: looked_up.append(len(stretches)) or find(stretches))
+    texts = ["the cat, the dog", None, "the dog and a cat", "the end", "", "a cat", *[""] * 50] * 2
+    runs = list(encoder.encode(pa.array(texts)))
+    assert len(runs) > 2 * len(looked_up)
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    found = [ids[a:b].tolist() for _, ids, bounds in runs for a, b in zip(bounds[:-1], bounds[1:])]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+
+
 @pytest.mark.parametrize("n", [1, 511, 512, 513, 3000])
 @pytest.mark.parametrize("top", [1, 2, 50_257])
 def test_wavelet_matrix_answers_like_the_plain_sequence(n, top):
