@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.words import text_buffers
 
-SLICE_BYTES = 1 << 22  # text encoded at once, unless one text is longer
+SLICE_BYTES = 1 << 20  # text encoded at once, unless one text is longer
 KNOWN_STRETCHES = 1_500_000  # remembered by a worker process, in about 60 MB; encoded again once forgotten
-_SLICES_TOGETHER = 5  # known stretches are looked up once for so many slices, as each time takes a pass over all that are known
-_ENCODED_TOGETHER = 20_000  # the tokenizer's own results take much room
+_SLICES_TOGETHER = 20  # known stretches are looked up once for so many slices, as each time takes a pass over all that are known
+_ENCODED_TOGETHER = 5_000  # the tokenizer's own results take much room
 
 _SPACE = 0x20
 _VISIBLE = np.zeros(256, bool)
@@ -74,23 +74,26 @@ class TextEncoder:
     def _forget(self) -> None:
         """Start anew: number 0 is the end of a text, and known stretches count from 1."""
         self._known = pa.array([], pa.string())
-        self._ids, self._lengths = self._end, np.ones(1, np.int64)
+        self._ids, self._bounds = self._end, np.array([0, 1])
 
     def _numbers_of(self, stretches: pa.StringArray) -> np.ndarray:
         if len(self._known) > KNOWN_STRETCHES:
             self._forget()
-        found = pc.index_in(stretches, value_set=self._known)
-        new = stretches.filter(found.is_null())
-        numbers = found.fill_null(-1).to_numpy().astype(np.int64)
+        # The known are looked up among the given, which are fewer: their hash table is all the room that this takes.
+        place = pc.index_in(self._known, value_set=stretches)
+        numbers = np.full(len(stretches), -1)
+        numbers[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid())
+        new = stretches.filter(pa.array(numbers < 0))
         numbers[numbers < 0] = np.arange(len(self._known), len(self._known) + len(new))
-        ids, lengths = [self._ids], [self._lengths]
+        ids, lengths = [self._ids], [np.zeros(0, np.int64)]
         for first in range(0, len(new), _ENCODED_TOGETHER):
             some = self._tokenizer.encode_batch_fast(new[first : first + _ENCODED_TOGETHER].to_pylist(), add_special_tokens=False)
             of_each = [encoding.ids for encoding in some]
             ids.append(np.fromiter(chain.from_iterable(of_each), np.uint32))
             lengths.append(np.fromiter(map(len, of_each), np.int64, len(of_each)))
         self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._ids = np.concatenate(ids)
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(lengths))])
         return numbers + 1
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,9 +104,9 @@ class TextEncoder:
         for slices in batched(self._slices(texts), _SLICES_TOGETHER):
             distinct = pa.chunked_array([stretches for *_, stretches in slices]).dictionary_encode().combine_chunks()
             numbers, indices = self._numbers_of(distinct.dictionary), distinct.indices.to_numpy()
-            places, at = np.cumsum(self._lengths) - self._lengths, 0
+            at = 0
             for first, ends, stretches in slices:
-                yield first, *self._put_together(numbers[indices[at : at + len(stretches)]], ends, places)
+                yield first, *self._put_together(numbers[indices[at : at + len(stretches)]], ends)
                 at += len(stretches)
         pa.default_memory_pool().release_unused()  # the worker process lives on after the task
 
@@ -122,12 +125,13 @@ class TextEncoder:
             yield first, np.searchsorted(starts, rows[1:]), stretches
             first = last
 
-    def _put_together(self, numbers: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a run of rows and where each row's start; ``places`` tells where each stretch has its ids."""
+    def _put_together(self, numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a run of rows and where each row's start."""
         numbers = np.insert(numbers, ends, 0)
-        lengths = self._lengths[numbers]
+        places = self._bounds[numbers]
+        lengths = self._bounds[numbers + 1] - places
         after = np.concatenate([[0], np.cumsum(lengths)])
-        return gathered(self._ids, places[numbers], lengths), after[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+        return gathered(self._ids, places, lengths), after[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
 @cache

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.encoding import text_encoder
+from orderlens.llm.memory import return_unused
 
 CAPACITY = 4096
 END_ID = 1
@@ -50,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     parts = pa.BinaryArray.from_buffers(pa.binary(), to - at, [None, pa.py_buffer((4 * (places[at : to + 1] - places[at])).astype(np.int32)), some])
                     columns = [batch["doc_id"].take(pa.array(first + doc[at:to])), pa.array(piece[at:to].astype(np.int32)), pa.array(piece[at:to] * capacity), pa.array(length[at:to]), parts]
                     yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+        return_unused()  # once a task, as it takes time
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"

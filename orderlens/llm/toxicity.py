@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.memory import return_unused
 from orderlens.llm.training import Adam, labelled_sample, sigmoid
 from orderlens.llm.words import Words, hashed_words, mix
 
@@ -242,6 +243,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
     """
     sample = labelled_sample(docs, labels, "toxic", most).orderBy("doc_id", "text").toArrow()
     network = train_network(sample["text"], sample["label"].to_numpy().astype(np.int64))
+    del sample
+    return_unused()
     held = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")

@@ -10,6 +10,7 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from orderlens.llm import encoding, phrases, token_index, vector_codes
 from orderlens.llm.encoding import TextEncoder
+from orderlens.llm.memory import return_unused
 from orderlens.llm.token_index import WaveletMatrix
 from orderlens.plans import store
 
@@ -51,6 +53,31 @@ def test_known_stretches_are_looked_up_once_for_several_slices(monkeypatch):
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
 
 
+def test_looking_up_few_stretches_takes_little_room_however_many_are_known():
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"), 1)
+    list(encoder.encode(pa.array([" ".join(map(str, range(200_000)))])))
+    usual = pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    try:
+        (_, ids, _), = encoder.encode(pa.array(["17 4 199999"]))
+    finally:
+        pa.set_memory_pool(usual)
+    assert ids.tolist() == [*Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")).encode("17 4 199999", add_special_tokens=False).ids, 1]
+    assert watched.max_memory() < 5 << 20  # a hash table of all that are known takes more
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def held() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    blocks = [np.ones(1 << 13) for _ in range(2000)]  # 125 MB in pieces too small to be mapped one by one
+    last, full = blocks[-1], held()
+    del blocks
+    return_unused()
+    assert held() < full - 100_000 and last.all()
+
+
 @pytest.mark.parametrize("n", [1, 511, 512, 513, 3000])
 @pytest.mark.parametrize("top", [1, 2, 50_257])
 def test_wavelet_matrix_answers_like_the_plain_sequence(n, top):
